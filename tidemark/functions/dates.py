@@ -27,7 +27,8 @@ def _col(c: Column | str) -> Column:
 
 def local_date(ts: Column | str, zone: str) -> Column:
     """Calendar date of an instant as seen in ``zone``."""
-    wall = F.convert_timezone(F.lit(zone), _col(ts).cast("timestamp_ntz"))
+    # wall time in the session zone, then moved to ``zone``
+    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts).cast("timestamp_ntz"))
     return F.to_date(wall)
 
 
@@ -38,7 +39,7 @@ def utc_date(ts: Column | str) -> Column:
 
 def iso_date(c: Column | str) -> Column:
     """Date from ISO ``YYYY-MM-DD`` text (surrounding blanks allowed); else NULL."""
-    return F.try_to_date(F.trim(_col(c)), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.trim(_col(c)), "yyyy-MM-dd")
 
 
 def instant(c: Column | str) -> Column:
