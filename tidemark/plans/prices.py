@@ -395,13 +395,18 @@ def load_prices_for(
     """Register the universe, then load bars of listed symbols only."""
     if equities is not None:
         register_equities(wh, equities, lt.symbol_meta)
-        feed = lt.bar_feed.join(equities, P.clean_symbol(lt.bar_feed["symbol"]) == equities["symbol"], "left_semi")
-        fb = lt.bar_fallback.join(equities, P.clean_symbol(lt.bar_fallback["symbol"]) == equities["symbol"], "left_semi")
-        merge_equity_bars(wh, feed, fb, lt.calendar_days)
+        merge_equity_bars(wh, _listed(lt.bar_feed, "symbol", equities), _listed(lt.bar_fallback, "symbol", equities),
+                          lt.calendar_days)
     if cryptos is not None:
         register_crypto(wh, cryptos)
-        cf = lt.crypto_feed.join(cryptos, P.clean_symbol(lt.crypto_feed["ticker"]) == cryptos["symbol"], "left_semi")
-        merge_crypto_bars(wh, cf)
+        merge_crypto_bars(wh, _listed(lt.crypto_feed, "ticker", cryptos))
+
+
+def _listed(landed_rows: DataFrame, symbol_col: str, universe: DataFrame) -> DataFrame:
+    """Landed rows whose cleaned symbol is in the universe (a semi join; the
+    universe is a symbol list that adaptive execution broadcasts when small)."""
+    u = universe.select(F.col("symbol").alias("_u"))
+    return landed_rows.join(u, P.clean_symbol(landed_rows[symbol_col]) == u["_u"], "left_semi")
 
 
 def refresh_prices(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
