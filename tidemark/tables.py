@@ -120,6 +120,8 @@ RELEASE_DATA = TableSpec(
     _schema(("release_id", L, False), ("release_name", S, False), ("series_name", S, False),
             ("release_date", DT, False), ("reference_date", DT, False), ("value", D, True)),
     ("release_name", "series_name", "reference_date"),
+    (),
+    _prov(("series_id", S)),
 )
 INDICES = TableSpec(
     "market_indices.indices",
