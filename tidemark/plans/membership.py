@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import is_ticker
+from tidemark.functions import NEW_YORK, is_ticker, local_date
 from tidemark.operators import membership as M
+from tidemark.operators import prices as P
 from tidemark.operators.merge import first_by
 from tidemark.plans.common import as_date, landed, log, warehouse
+from tidemark.plans.prices import REFRESH_EQUITY_BARS_SQL
 from tidemark.session import cut_lineage
 from tidemark.tables import CHANGE_LOG, CONSTITUENTS, SNAPSHOTS, SOURCES, UNIVERSE
 
@@ -457,6 +459,45 @@ ORDER BY symbol
 """
 
 
+def member_bar_panel(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Survivorship-free price panel: every stored equity bar of a symbol on
+    the New York trade dates it belonged to each index.
+
+    The intervals of each (index, symbol) are first packed into disjoint
+    islands, so the containment join never repeats a bar and needs no
+    distinct afterwards.  The join is an equi join on symbol with the date
+    range as a residual condition: the packed intervals are small (a few per
+    index and symbol) and adaptive execution broadcasts them when their
+    measured size allows; otherwise the skew handling of the sort-merge join
+    splits a hot symbol's bars across tasks.
+    """
+    lt = landed(spark, landed_dir)
+    bars = P.equity_bars(lt.bar_feed, lt.bar_fallback, lt.calendar_days).select(
+        "symbol", local_date("ts", NEW_YORK).alias("trade_date"), "close", "adj_close"
+    )
+    islands = M.pack_intervals(_intervals(spark, landed_dir, warehouse_root))
+    on = (
+        (bars["symbol"] == islands["symbol"])
+        & (islands["start_date"] <= bars["trade_date"])
+        & (islands["end_date"].isNull() | (bars["trade_date"] < islands["end_date"]))
+    )
+    return bars.join(islands, on, "inner").select(
+        islands["index_code"], bars["symbol"], bars["trade_date"], bars["close"], bars["adj_close"]
+    )
+
+
+def _member_bar_panel_sql() -> str:
+    return f"""
+WITH b AS ({REFRESH_EQUITY_BARS_SQL}),
+i AS ({REBUILD_MEMBERSHIP_SQL})
+SELECT DISTINCT i.index_code, b.symbol, CAST(timezone('America/New_York', b.ts) AS DATE) AS trade_date,
+       b.close, b.adj_close
+FROM b JOIN i ON b.symbol = i.symbol
+ AND i.start_date <= CAST(timezone('America/New_York', b.ts) AS DATE)
+ AND (i.end_date IS NULL OR CAST(timezone('America/New_York', b.ts) AS DATE) < i.end_date)
+"""
+
+
 # -- snapshots applied to intervals -------------------------------------------
 
 def apply_snapshot_rows(
@@ -552,3 +593,6 @@ def snapshot_intervals(members: DataFrame, min_size: int = 80, ratio: float = 0.
     verdict = M.gate_snapshots(M.snapshot_sizes(members), min_size, ratio)
     accepted = verdict.filter("accepted").select("index_code", "as_of_date")
     return M.apply_snapshots(members, accepted).drop("change")
+
+
+MEMBER_BAR_PANEL_SQL = _member_bar_panel_sql()
