@@ -11,8 +11,13 @@ from tidemark.functions.text import strip_ws
 def parse_double(c: Column | str) -> Column:
     """Trimmed text as a double; empty, 'n/a', 'NaN', '.' or bad text give NULL."""
     raw = F.col(c) if isinstance(c, str) else c
-    v = strip_ws(raw).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    # The plain cast already ignores ASCII blanks at the ends; the Unicode
+    # white-space strip (a regular expression) runs only for the few values
+    # the plain cast rejects.
+    v = F.coalesce(raw.try_cast("double"), strip_ws(raw).try_cast("double"))
+    # nanvl names ``v`` once; a CASE WHEN repeating it doubles the generated
+    # code of wide projections, past the size the JIT compiles.
+    return F.nanvl(v, F.lit(None).cast("double"))
 
 
 def parse_whole(c: Column | str) -> Column:

@@ -58,11 +58,16 @@ def new_run_root(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the reliable checkpoint folder and return it.
+    """Materialise ``df`` as a Parquet table in the reliable checkpoint
+    folder and return the rows read back from it.
 
     Used before a table is overwritten with rows computed from its own files,
-    and to keep long streaming lineages short.  Reliable checkpoints survive
-    the loss of executors, unlike local checkpoints.
+    and to keep long streaming lineages short.  The rows are computed once
+    and stored columnar on the shared folder named by ``spark.checkpoint.dir``,
+    so they survive the loss of executors (unlike local checkpoints) and a
+    retried task reads the same rows.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
