@@ -23,6 +23,21 @@ def coverage(calendar: DataFrame) -> DataFrame:
     return calendar.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
+def coverage_bounds(calendar: DataFrame):
+    """First and last covered day as Python dates (one aggregated row of the
+    calendar dimension; NULLs when the calendar is empty)."""
+    row = coverage(calendar).first()
+    return row["first_day"], row["last_day"]
+
+
+def outside_coverage(day_col: str, bounds) -> "F.Column":
+    """True when the date lies before the first or after the last covered day."""
+    first_day, last_day = bounds
+    if first_day is None:
+        return F.col(day_col).isNotNull()
+    return (F.col(day_col) < F.lit(first_day)) | (F.col(day_col) > F.lit(last_day))
+
+
 def align_to_close(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """Stamp each bar with its session's closing instant (``ts``).
 

@@ -10,6 +10,7 @@ from tidemark.operators import calendars as C
 from tidemark.operators import prices as P
 from tidemark.operators.merge import last_by
 from tidemark.plans.common import as_date, landed, log, warehouse
+from tidemark.session import cut_lineage
 from tidemark.storage import Warehouse
 from tidemark.tables import CRYPTO, CRYPTO_BARS, EQUITIES, EQUITY_BARS, PRIMARY_SYMBOLS
 
@@ -31,34 +32,48 @@ def merge_equity_bars(wh: Warehouse, bar_feed: DataFrame, bar_fallback: DataFram
     * Source choice per symbol over everything ever landed: symbols in the
       primary registry or in the new primary rows take no fallback rows, and
       their stored fallback rows are dropped.
+    * The landed rows are parsed and the source chosen once; the staged rows
+      feed the merge, the registry update and the coverage report, so the
+      landed files are read and cleaned a single time.
     * Per (symbol, ts) the latest landing wins, NULL measures included, so
       a replayed or repeated landing changes nothing.
     * Only the year partitions touched by new rows (or holding superseded
       fallback rows) are read and rewritten.
     """
-    primary = P.primary_bars(bar_feed)
-    fallback = P.fallback_bars(bar_fallback)
-    new_primary_syms = P.primary_symbols(primary)
     registry = wh.read(PRIMARY_SYMBOLS).select("symbol")
-    all_primary = registry.unionByName(new_primary_syms).distinct()
+    chosen = cut_lineage(P.choose_source(P.primary_bars(bar_feed), P.fallback_bars(bar_fallback), registry))
+    new_primary_syms = P.primary_symbols(chosen.filter(F.col("source") == "primary"))
+    _report_uncovered(chosen, calendar)
 
-    chosen = primary.unionByName(fallback.join(all_primary, "symbol", "left_anti"))
     new_rows = P.clean_aligned(chosen, calendar).drop("trade_date")
     new_rows = new_rows.withColumn("year", F.year(utc_date("ts")))
-
-    stored = wh.read(EQUITY_BARS)
-    superseded = stored.filter(F.col("source") == "fallback").join(new_primary_syms, "symbol", "left_semi")
-    touched = new_rows.select("year").unionByName(superseded.select("year")).distinct()
-    old = stored.join(touched, "year", "left_semi")
-    old = old.filter(F.col("source") == "primary").unionByName(
-        old.filter(F.col("source") == "fallback").join(all_primary, "symbol", "left_anti")
-    )
-    merged = P.latest_landing(old.unionByName(new_rows))
+    if wh.exists(EQUITY_BARS):
+        all_primary = registry.unionByName(new_primary_syms).distinct()
+        stored = wh.read(EQUITY_BARS)
+        superseded = stored.filter(F.col("source") == "fallback").join(new_primary_syms, "symbol", "left_semi")
+        touched = new_rows.select("year").unionByName(superseded.select("year")).distinct()
+        old = stored.join(touched, "year", "left_semi")
+        old = old.filter(F.col("source") == "primary").unionByName(
+            old.filter(F.col("source") == "fallback").join(all_primary, "symbol", "left_anti")
+        )
+        merged = P.latest_landing(old.unionByName(new_rows))
+    else:
+        merged = P.latest_landing(new_rows)
     written = wh.replace_from_self(EQUITY_BARS, merged)
     wh.insert_missing(PRIMARY_SYMBOLS, new_primary_syms)
     return written
 
 
+def _report_uncovered(chosen: DataFrame, calendar: DataFrame) -> int:
+    """Count and log chosen rows dated outside the calendar's coverage,
+    which the close alignment would otherwise drop silently."""
+    outside = chosen.filter(C.outside_coverage("trade_date", C.coverage_bounds(calendar)))
+    n = outside.count()
+    if n:
+        log.warning("equity bars: %d landed rows are dated outside the calendar", n)
+    return n
+
+
 def merge_crypto_bars(wh: Warehouse, crypto_feed: DataFrame) -> DataFrame:
     """Merge newly landed crypto payloads; per (symbol, date) the latest
     landing wins, then the later list position."""
@@ -68,11 +83,6 @@ def merge_crypto_bars(wh: Warehouse, crypto_feed: DataFrame) -> DataFrame:
     return wh.replace_from_self(CRYPTO_BARS, merged)
 
 
-def _uncovered_count(bar_feed: DataFrame, bar_fallback: DataFrame, calendar: DataFrame) -> int:
-    rep = outside_calendar(bar_feed, bar_fallback, calendar)
-    return rep.filter(F.col("reason") == "uncovered").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-
-
 def refresh_equity_bars(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Load landed primary and fallback equity bars into the keyed bar table,
     stamped at each session's close; the latest landing wins.  Rows dated
@@ -80,9 +90,6 @@ def refresh_equity_bars(spark: SparkSession, landed_dir: str, warehouse_root: st
     wh = warehouse(spark, warehouse_root, "refresh_equity_bars")
     lt = landed(spark, landed_dir)
     merge_equity_bars(wh, lt.bar_feed, lt.bar_fallback, lt.calendar_days)
-    uncovered = _uncovered_count(lt.bar_feed, lt.bar_fallback, lt.calendar_days)
-    if uncovered:
-        log.warning("refresh_equity_bars: %d landed rows are dated outside the calendar", uncovered)
     return read_equity_bars(wh).select(*P.BAR_COLUMNS)
 
 
@@ -181,13 +188,12 @@ def bars_outside_calendar(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def outside_calendar(bar_feed: DataFrame, bar_fallback: DataFrame, calendar: DataFrame) -> DataFrame:
     rows = P.primary_bars(bar_feed).unionByName(P.fallback_bars(bar_fallback)).select("source", "symbol", "trade_date")
-    # the coverage is one row; the calendar is bounded by its days
-    cover = F.broadcast(C.coverage(calendar))
+    # the calendar is a dimension bounded by its days, so it is broadcast
     days = F.broadcast(calendar.select(F.col("day").alias("trade_date"), "is_session"))
-    j = rows.crossJoin(cover).join(days, "trade_date", "left")
+    j = rows.join(days, "trade_date", "left")
     reason = (
         F.when(F.col("trade_date").isNull(), "unparsed")
-        .when((F.col("trade_date") < F.col("first_day")) | (F.col("trade_date") > F.col("last_day")), "uncovered")
+        .when(C.outside_coverage("trade_date", C.coverage_bounds(calendar)), "uncovered")
         .when(~F.coalesce(F.col("is_session"), F.lit(False)), "closed")
     )
     out = j.withColumn("reason", reason).filter(F.col("reason").isNotNull())
