@@ -15,6 +15,9 @@ CASES = [
     (PP.register_equity_symbols, PP.REGISTER_EQUITY_SYMBOLS_SQL),
     (PP.register_crypto_symbols, PP.REGISTER_CRYPTO_SYMBOLS_SQL),
     (PP.find_unregistered, PP.FIND_UNREGISTERED_SQL),
+    (PP.new_equity_rows_since_mark, PP.NEW_EQUITY_ROWS_SINCE_MARK_SQL),
+    (PP.refresh_prices, PP.REFRESH_PRICES_SQL),
+    (PP.check_references, PP.CHECK_REFERENCES_SQL),
 ]
 
 

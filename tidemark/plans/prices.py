@@ -106,7 +106,10 @@ def _num(c: str) -> str:
     return _NUM.format(c=c)
 
 
-_BARS_SQL = f"""
+def _bars_sql(landings: str = "TRUE") -> str:
+    """Cleaned, chosen and aligned bars of the landings matching ``landings``
+    (a condition on landed_at), ranked per (symbol, ts) latest landing first."""
+    return f"""
 WITH p AS (
   SELECT upper(nullif(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'), '')) AS symbol,
          CAST(try_cast(trim(date) AS TIMESTAMPTZ) AS DATE) AS trade_date,
@@ -114,7 +117,7 @@ WITH p AS (
          CAST(trunc({_num('volume')}) AS BIGINT) AS volume,
          CASE WHEN adj_key IS NOT NULL THEN {_num('adj_close')} ELSE {_num('close')} END AS adj_close,
          landed_at, landing_id
-  FROM bar_feed),
+  FROM bar_feed WHERE {landings}),
 f AS (
   SELECT upper(nullif(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'), '')) AS symbol,
          try_strptime(substr(trim(date_text), 1, 10), '%Y-%m-%d')::DATE AS trade_date,
@@ -122,7 +125,7 @@ f AS (
          CAST(trunc({_num('volume')}) AS BIGINT) AS volume,
          CASE WHEN has_adj THEN {_num('adj_close')} ELSE {_num('close')} END AS adj_close,
          landed_at, landing_id
-  FROM bar_fallback),
+  FROM bar_fallback WHERE {landings}),
 chosen AS (
   SELECT * FROM p WHERE symbol IS NOT NULL
   UNION ALL
@@ -137,6 +140,9 @@ ranked AS (
   FROM aligned)
 """
 
+
+_BARS_SQL = _bars_sql()
+
 REFRESH_EQUITY_BARS_SQL = _BARS_SQL + """
 SELECT symbol, ts, open, high, low, close, volume, adj_close FROM ranked WHERE rn = 1
 """
@@ -180,6 +186,22 @@ def new_equity_rows_since_mark(
     return one.select("symbol", "ts", "landing_id", *P.MEASURES)
 
 
+NEW_EQUITY_ROWS_SINCE_MARK_SQL = f"""
+WITH old AS ({_bars_sql("landed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'")}
+             SELECT symbol, ts FROM ranked WHERE rn = 1),
+marks AS (SELECT symbol, CAST(timezone('America/New_York', max(ts)) AS DATE) AS mark FROM old GROUP BY symbol),
+new AS ({_bars_sql("landed_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'")}
+        SELECT * FROM aligned),
+kept AS (
+  SELECT n.*, row_number() OVER (PARTITION BY n.symbol, n.ts, n.landing_id
+           ORDER BY n.landed_at DESC, n.open DESC NULLS LAST, n.high DESC NULLS LAST, n.low DESC NULLS LAST,
+                    n.close DESC NULLS LAST, n.volume DESC NULLS LAST, n.adj_close DESC NULLS LAST) AS k
+  FROM new n LEFT JOIN marks m ON n.symbol = m.symbol
+  WHERE m.mark IS NULL OR n.trade_date >= m.mark)
+SELECT symbol, ts, landing_id, open, high, low, close, volume, adj_close FROM kept WHERE k = 1
+"""
+
+
 def bars_outside_calendar(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Landed equity bar rows the close alignment would drop, with the reason."""
     lt = landed(spark, landed_dir)
@@ -453,6 +475,33 @@ def refresh_member_prices(
     return _bar_stats(read_equity_bars(wh), universe, utc_date("ts"))
 
 
+_UNIVERSE_SQL = r"""
+SELECT DISTINCT upper(nullif(regexp_replace(symbol, '^\s+|\s+$', '', 'g'), '')) AS symbol FROM watchlist
+WHERE asset_type = '{asset_type}' AND nullif(regexp_replace(symbol, '^\s+|\s+$', '', 'g'), '') IS NOT NULL
+"""
+
+REFRESH_PRICES_SQL = f"""
+WITH eq AS ({_UNIVERSE_SQL.format(asset_type="equity")}),
+cr AS ({_UNIVERSE_SQL.format(asset_type="crypto")}),
+eb AS ({REFRESH_EQUITY_BARS_SQL}),
+cb AS ({REFRESH_CRYPTO_BARS_SQL})
+SELECT u.symbol, 'equity' AS asset_type, count(b.symbol) AS bars,
+       min(CAST(timezone('UTC', b.ts) AS DATE)) AS first_bar, max(CAST(timezone('UTC', b.ts) AS DATE)) AS last_bar
+FROM eq u LEFT JOIN eb b ON b.symbol = u.symbol GROUP BY u.symbol
+UNION ALL
+SELECT u.symbol, 'crypto', count(b.symbol), min(b.date), max(b.date)
+FROM cr u LEFT JOIN cb b ON b.symbol = u.symbol GROUP BY u.symbol
+"""
+
+CHECK_REFERENCES_SQL = f"""
+SELECT 'equity' AS asset_type, symbol, count(*) AS bars FROM ({REFRESH_EQUITY_BARS_SQL})
+WHERE symbol NOT IN ({_UNIVERSE_SQL.format(asset_type="equity")}) GROUP BY symbol
+UNION ALL
+SELECT 'crypto', symbol, count(*) FROM ({REFRESH_CRYPTO_BARS_SQL})
+WHERE symbol NOT IN ({_UNIVERSE_SQL.format(asset_type="crypto")}) GROUP BY symbol
+"""
+
+
 def check_references(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Stored bars whose symbol has no metadata row, per asset type."""
     lt = landed(spark, landed_dir)
