@@ -52,7 +52,9 @@ def merge_equity_bars(wh: Warehouse, bar_feed: DataFrame, bar_fallback: DataFram
         stored = wh.read(EQUITY_BARS)
         superseded = stored.filter(F.col("source") == "fallback").join(new_primary_syms, "symbol", "left_semi")
         touched = new_rows.select("year").unionByName(superseded.select("year")).distinct()
-        old = stored.join(touched, "year", "left_semi")
+        # the semi join prunes year partitions at run time; bars of a session
+        # without a closing instant sit in the NULL partition, always merged
+        old = stored.join(touched, "year", "left_semi").unionByName(stored.filter(F.col("year").isNull()))
         old = old.filter(F.col("source") == "primary").unionByName(
             old.filter(F.col("source") == "fallback").join(all_primary, "symbol", "left_anti")
         )

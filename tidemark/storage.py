@@ -106,7 +106,12 @@ class Warehouse:
         if not spec.partition_by:
             return stored
         touched = new_rows.select(*spec.partition_by).distinct()
-        return stored.join(touched, list(spec.partition_by), "left_semi")
+        # rows of a NULL partition value are always merged: an equi join
+        # would skip them, and a null-safe one would defeat the pruning
+        no_value = F.lit(False)
+        for c in spec.partition_by:
+            no_value = no_value | F.col(c).isNull()
+        return stored.join(touched, list(spec.partition_by), "left_semi").unionByName(stored.filter(no_value))
 
     def insert_missing(self, spec: TableSpec, new_rows: DataFrame, key: Iterable[str] | None = None) -> DataFrame:
         """First write wins: append rows whose key is not stored yet.
