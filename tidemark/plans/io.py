@@ -79,11 +79,12 @@ def register_views(spark: SparkSession, landed_dir: str, warehouse_root: str | N
 
 
 DEFAULT_QUERY = """
-SELECT upper(trim(symbol)) AS symbol, count(*) AS landed_rows, min(landed_at) AS first_landed,
-       max(landed_at) AS last_landed
-FROM bar_feed
-WHERE upper(trim(symbol)) IN ({symbols}) AND landed_at >= :since
-GROUP BY upper(trim(symbol))
+SELECT upper(trim(b.symbol)) AS symbol, count(*) AS landed_rows, min(b.landed_at) AS first_landed,
+       max(b.landed_at) AS last_landed
+FROM bar_feed b
+WHERE upper(trim(b.symbol)) IN (SELECT upper(trim(w.symbol)) FROM watchlist w WHERE w.asset_type IN ({types}))
+  AND b.landed_at >= :since
+GROUP BY upper(trim(b.symbol))
 """
 
 
@@ -98,15 +99,14 @@ def query_tables(
 
     Parameters are bound by Spark (``:name`` markers), never pasted into the
     text; ``in_list`` expands an IN list into one marker per value.  The
-    default query counts landed bars of the watchlist equities since 2020.
+    default query counts landed bars since 2020 of the watchlist symbols of
+    the asset types bound to its IN list; the universe itself is a subquery,
+    so no symbol list passes through the driver.
     """
     register_views(spark, landed_dir, warehouse_root)
     if query is None:
-        wl = landed(spark, landed_dir).watchlist
-        syms = [r[0] for r in wl.filter(F.col("asset_type") == "equity")
-                .select(F.upper(F.trim("symbol"))).distinct().orderBy(1).collect()]
-        placeholders, list_args = in_list("sym", syms or [""])
-        query = DEFAULT_QUERY.format(symbols=placeholders)
+        placeholders, list_args = in_list("type", ["equity"])
+        query = DEFAULT_QUERY.format(types=placeholders)
         args = {**list_args, "since": dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)}
     return spark.sql(query, args=args or {})
 
