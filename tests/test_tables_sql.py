@@ -1,6 +1,5 @@
 """Parameterised SQL over registered tables, and table creation."""
 
-
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 from tidemark.plans import io as IO
