@@ -250,7 +250,7 @@ def rebuild_membership(spark: SparkSession, landed_dir: str, warehouse_root: str
     stored_log = wh.read(CHANGE_LOG).join(indexes, "index_code", "left_semi")
     intervals = M.rebuild_intervals(stored_log, seed.join(indexes, "index_code", "left_semi"))
     written = wh.replace_from_self(CONSTITUENTS, intervals)
-    return written.select(*INTERVAL_COLUMNS)
+    return written.join(indexes, "index_code", "left_semi").select(*INTERVAL_COLUMNS)
 
 
 def _intervals(spark: SparkSession, landed_dir: str, warehouse_root: str | None) -> DataFrame:

@@ -86,15 +86,27 @@ class Warehouse:
         if not self.exists(spec):
             self.overwrite(spec, self.spark.createDataFrame([], spec.stored_schema), partitions_only=False)
 
+    def reads_from(self, df: DataFrame, spec: TableSpec) -> bool:
+        """Whether computing ``df`` reads files of the stored table (from the
+        plan's file listing; no data is read)."""
+        root = self.path(spec).removeprefix("file:").rstrip("/") + "/"
+        return any(f.removeprefix("file:").startswith(root) for f in df.inputFiles())
+
     def replace_from_self(self, spec: TableSpec, df: DataFrame, partitions_only: bool = True) -> DataFrame:
-        """Overwrite a table with rows that were computed from its own files.
+        """Overwrite a table with rows that may be computed from its own files.
 
-        The rows are checkpointed first, so the write never reads the files
-        it replaces.  Returns the checkpointed rows.
+        Rows that read the table are staged first, so the write never reads
+        the files it replaces; rows computed from other inputs are written
+        directly.  Returns the staged rows, or else the rewritten table as
+        read back (partitions this write left alone included).
         """
-        frozen = cut_lineage(self._conform(spec, df))
-        self.overwrite(spec, frozen, partitions_only=partitions_only)
-        return frozen
+        out = self._conform(spec, df)
+        if self.reads_from(out, spec):
+            frozen = cut_lineage(out)
+            self.overwrite(spec, frozen, partitions_only=partitions_only)
+            return frozen
+        self.overwrite(spec, out, partitions_only=partitions_only)
+        return self.read(spec)
 
     def stored_in_partitions(self, spec: TableSpec, new_rows: DataFrame) -> DataFrame:
         """Stored rows in the partitions that ``new_rows`` touch.
@@ -124,6 +136,9 @@ class Warehouse:
             fresh = new_rows.join(self.read(spec).select(*key), key, "left_anti")
         else:
             fresh = new_rows
-        frozen = cut_lineage(self._conform(spec, fresh))
+        out = self._conform(spec, fresh)
+        # rows checked against the table are staged: once appended, the
+        # check would see them and return nothing
+        frozen = cut_lineage(out) if self.exists(spec) else out
         self.append(spec, frozen)
         return frozen
