@@ -316,7 +316,9 @@ def gate_snapshots(
     The rule depends on the last *accepted* size, so it is a fold in date
     order.  The fold runs with ``aggregate`` over each index's array of
     (date, size) pairs: one small element per snapshot date, never the
-    member rows.  ``prior`` (index_code, size) gives the last accepted size
+    member rows, so an index's array is bounded by its number of snapshot
+    dates (at most one per session, about 252 a year) whatever the size of
+    the holdings.  ``prior`` (index_code, size) gives the last accepted size
     already stored, for incremental runs.
     """
     per_index = sizes.groupBy("index_code").agg(
