@@ -19,6 +19,8 @@ CASES = [
     (PM.all_time_members, PM.ALL_TIME_MEMBERS_SQL),
     (PM.interval_mismatches, PM.INTERVAL_MISMATCHES_SQL),
     (PM.build_universe, PM.BUILD_UNIVERSE_SQL),
+    (PM.member_bar_panel, PM.MEMBER_BAR_PANEL_SQL),
+    (PM.member_coverage, PM.MEMBER_COVERAGE_SQL),
 ]
 
 
