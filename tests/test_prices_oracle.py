@@ -18,6 +18,7 @@ CASES = [
     (PP.new_equity_rows_since_mark, PP.NEW_EQUITY_ROWS_SINCE_MARK_SQL),
     (PP.refresh_prices, PP.REFRESH_PRICES_SQL),
     (PP.check_references, PP.CHECK_REFERENCES_SQL),
+    (PP.bar_corrections, PP.BAR_CORRECTIONS_SQL),
 ]
 
 

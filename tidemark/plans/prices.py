@@ -108,9 +108,11 @@ def _num(c: str) -> str:
     return _NUM.format(c=c)
 
 
-def _bars_sql(landings: str = "TRUE") -> str:
+def _bars_sql(landings: str = "TRUE", fallback_landings: str | None = None) -> str:
     """Cleaned, chosen and aligned bars of the landings matching ``landings``
-    (a condition on landed_at), ranked per (symbol, ts) latest landing first."""
+    (a condition on landed_at; ``fallback_landings`` overrides it for the
+    fallback feed), ranked per (symbol, ts) latest landing first."""
+    fallback_landings = landings if fallback_landings is None else fallback_landings
     return f"""
 WITH p AS (
   SELECT upper(nullif(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'), '')) AS symbol,
@@ -127,7 +129,7 @@ f AS (
          CAST(trunc({_num('volume')}) AS BIGINT) AS volume,
          CASE WHEN has_adj THEN {_num('adj_close')} ELSE {_num('close')} END AS adj_close,
          landed_at, landing_id
-  FROM bar_fallback WHERE {landings}),
+  FROM bar_fallback WHERE {fallback_landings}),
 chosen AS (
   SELECT * FROM p WHERE symbol IS NOT NULL
   UNION ALL
@@ -276,6 +278,31 @@ def bar_corrections(spark: SparkSession, landed_dir: str) -> DataFrame:
     return agg.filter((F.col("landings") >= 2) & (F.col("changes") > 0))
 
 
+BAR_CORRECTIONS_SQL = f"""
+WITH b AS ({_bars_sql(fallback_landings="FALSE")}
+           SELECT * FROM aligned),
+one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, ts, landing_id
+             ORDER BY landed_at DESC, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                      close DESC NULLS LAST, volume DESC NULLS LAST, adj_close DESC NULLS LAST) AS k
+    FROM b) WHERE k = 1),
+seq AS (
+  SELECT *, lag(landing_id) OVER w AS prev_id,
+         (open IS NOT DISTINCT FROM lag(open) OVER w AND high IS NOT DISTINCT FROM lag(high) OVER w
+          AND low IS NOT DISTINCT FROM lag(low) OVER w AND close IS NOT DISTINCT FROM lag(close) OVER w
+          AND volume IS NOT DISTINCT FROM lag(volume) OVER w
+          AND adj_close IS NOT DISTINCT FROM lag(adj_close) OVER w) AS same
+  FROM one WINDOW w AS (PARTITION BY symbol, ts ORDER BY landed_at, landing_id))
+SELECT symbol, ts, count(DISTINCT landing_id) AS landings,
+       sum(CASE WHEN prev_id IS NOT NULL AND NOT same THEN 1 ELSE 0 END)::BIGINT AS changes,
+       arg_min(close, (landed_at, landing_id)) AS first_close, arg_max(close, (landed_at, landing_id)) AS final_close
+FROM seq GROUP BY symbol, ts
+HAVING count(DISTINCT landing_id) >= 2
+   AND count(DISTINCT struct_pack(open, high, low, close, volume, adj_close)) > 1
+"""
+
+
 def duplicate_landings(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Landings of ``bar_feed`` holding exact repeated rows."""
     feed = landed(spark, landed_dir).bar_feed
