@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.oracle import assert_same
 from tidemark.plans import membership as PM
 from tidemark.streaming import jobs as SJ
 
@@ -94,6 +95,7 @@ def test_gate_matches_model(spark, sf, min_size, ratio):
     }
     assert got == want
     assert any(v[2] for v in want.values()) and not all(v[2] for v in want.values())
+    assert_same(PM.gate_snapshots(spark, folder, min_size, ratio), folder, PM.gate_snapshots_sql(min_size, ratio))
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

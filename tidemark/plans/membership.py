@@ -74,6 +74,31 @@ def gate_snapshots(spark: SparkSession, landed_dir: str, min_size: int = 80, rat
     )
 
 
+def gate_snapshots_sql(min_size: int = 80, ratio: float = 0.6) -> str:
+    """Reference SQL of the gate: a recursive fold per index in date order,
+    carrying the last accepted size."""
+    return f"""
+WITH RECURSIVE m AS ({PARSE_HOLDINGS_SQL}),
+s AS (SELECT index_code, as_of_date, count(DISTINCT symbol) AS size,
+             row_number() OVER (PARTITION BY index_code ORDER BY as_of_date) AS rn
+      FROM m GROUP BY index_code, as_of_date),
+r AS (
+  SELECT index_code, rn, as_of_date, size, CAST(NULL AS BIGINT) AS prev_size, size >= {min_size} AS accepted,
+         CASE WHEN size >= {min_size} THEN size END AS last_ok
+  FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.index_code, s.rn, s.as_of_date, s.size, r.last_ok,
+         s.size >= {min_size} AND (r.last_ok IS NULL OR s.size >= floor({ratio} * r.last_ok)),
+         CASE WHEN s.size >= {min_size} AND (r.last_ok IS NULL OR s.size >= floor({ratio} * r.last_ok))
+              THEN s.size ELSE r.last_ok END
+  FROM r JOIN s ON s.index_code = r.index_code AND s.rn = r.rn + 1)
+SELECT index_code, as_of_date, size, prev_size, accepted FROM r
+"""
+
+
+GATE_SNAPSHOTS_SQL = gate_snapshots_sql()
+
+
 def snapshot_diffs(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Symbols added, removed and continued per snapshot against the previous one."""
     members = M.parse_holdings(landed(spark, landed_dir).holdings_feed)
