@@ -1,5 +1,7 @@
-"""Membership jobs whose result is not fixed exactly: stable surrogate ids
-and approximate distinct counts."""
+"""Membership jobs whose result is not fixed exactly: stable surrogate ids,
+approximate distinct counts, and the SQL table function's default date."""
+
+import datetime as dt
 
 import pytest
 
@@ -46,3 +48,14 @@ def test_approx_member_counts_within_five_percent(spark, sf):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+def test_sql_table_function_defaults_to_today(spark):
+    folder = data_dir("sf0.01")
+    PM.members_asof_sql(spark, folder)
+    today = spark.sql("SELECT * FROM members_asof('TXC100')")
+    explicit = PM.members_asof(spark, folder, "TXC100", dt.date.today())
+    assert sorted(map(tuple, today.collect())) == sorted(map(tuple, explicit.collect()))
+    dated = spark.sql("SELECT * FROM members_asof('TXC100', DATE '2020-06-30')")
+    assert sorted(map(tuple, dated.collect())) == sorted(map(tuple, PM.members_asof(spark, folder).collect()))
+    assert spark.sql("SELECT * FROM members_asof('NO SUCH INDEX')").count() == 0
