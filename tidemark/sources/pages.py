@@ -9,6 +9,12 @@ matching, date parsing, ticker extraction, ranking) is Spark expressions.
 Cells spanning rows or columns are expanded on a grid so that every covered
 position holds the cell's text; the expanded positions are flagged as
 copies.
+
+Pages are independent, so the parse scales with the number of tasks.  Arrow
+batches handed to Python are capped by row count and by bytes
+(``spark.sql.execution.arrow.maxRecordsPerBatch`` and
+``spark.sql.execution.arrow.maxBytesPerBatch``), so a run of large pages
+never forms one oversized batch in a Python worker.
 """
 
 from __future__ import annotations
