@@ -59,3 +59,9 @@ def test_sql_table_function_defaults_to_today(spark):
     dated = spark.sql("SELECT * FROM members_asof('TXC100', DATE '2020-06-30')")
     assert sorted(map(tuple, dated.collect())) == sorted(map(tuple, PM.members_asof(spark, folder).collect()))
     assert spark.sql("SELECT * FROM members_asof('NO SUCH INDEX')").count() == 0
+
+
+def test_unknown_index_gives_no_members(spark):
+    folder = data_dir("odd")
+    assert PM.members_asof(spark, folder, "NO SUCH INDEX", "2020-06-30").count() == 0
+    assert PM.build_universe(spark, folder, "NO SUCH INDEX").count() == 0
