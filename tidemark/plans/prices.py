@@ -481,7 +481,13 @@ def refresh_prices(spark: SparkSession, landed_dir: str, warehouse_root: str | N
 
 
 def refresh_member_prices(
-    spark: SparkSession, landed_dir: str, index_code: str = "TXC100", asof=None, warehouse_root: str | None = None
+    spark: SparkSession,
+    landed_dir: str,
+    index_code: str = "TXC100",
+    asof=None,
+    warehouse_root: str | None = None,
+    min_size: int = 80,
+    ratio: float = 0.6,
 ) -> DataFrame:
     """Daily chain in one application: apply holdings snapshots to the
     membership tables, take the current members of one index, register them
@@ -497,7 +503,7 @@ def refresh_member_prices(
 
     wh.ensure(SNAPSHOTS)
     members = PM.M.parse_holdings(lt.holdings_feed)
-    PM.apply_snapshot_rows(wh, members)
+    PM.apply_snapshot_rows(wh, members, min_size, ratio)
     d = as_date(asof) or lt.holdings_feed.agg(F.max("as_of_date")).first()[0]
     universe = PM.member_universe(wh.read(CONSTITUENTS), index_code, d)
     load_prices_for(wh, lt, universe, None)
