@@ -9,6 +9,7 @@ word shingles, weighted by their counts.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -77,7 +78,7 @@ def size_classes(items: Words) -> list[SizeClass]:
         widths.append(int(width))
         width = max(width * GROWTH, int(width) + 1)
     found = []
-    for low, high in zip(widths, [*widths[1:], 1 << 62], strict=True):
+    for low, high in itertools.pairwise([*widths, 1 << 62]):
         own = np.flatnonzero((lengths >= low) & (lengths < high))
         if len(own):
             item, skip = np.concatenate([own, own]), np.concatenate([np.zeros(len(own), int), lengths[own] - low])
