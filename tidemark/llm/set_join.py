@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -22,7 +22,7 @@ from tidemark.llm.text import buffers, find_words, mix, slices
 from tidemark.session import cut_lineage
 
 #: Sets compared in one task at most, and about the bytes of text that a task holds.
-GROUP, TASK_BYTES = 1500, 8 << 20
+GROUP, TASK_BYTES = 1500, 4 << 20
 #: A shingle in one of so many documents is frequent; so many of them are told to all tasks. Both only decide the order in which shingles are looked at.
 FREQUENT, MOST_FREQUENT = 1000, 200_000
 
@@ -174,7 +174,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     often = facts.where("key is null").groupBy("shingle").agg(F.sum("n").alias("n"))
     frequent = np.array([r["shingle"] for r in often.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).collect()], np.int64).view(np.uint64)
     facts = facts.where("key is not null")
-    chosen = facts.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    chosen = facts.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
 
     entries = _prefixes(docs, size, percent, frequent).repartition("shingle")
     leaders = entries.groupBy("shingle").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader != other").drop("other")
@@ -187,8 +187,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # The parts of a large group meet in pairs; a small group is one part.
     pair = F.explode(F.transform(other, lambda k: F.least(k, own) * F.col("parts") + F.greatest(k, own)))
     groups = shared.join(parts, "leader").select("leader", "key", pair.alias("part")).join(chosen, "key")
+    # Only sets with another one of fitting size in their group are worth their text.
+    by_size = Window.partitionBy("leader", "part").orderBy("n")
+    fits = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.lead("n").over(by_size) * percent <= F.col("n") * 100)
+    groups = cut_lineage(groups.withColumn("fits", fits).where("fits").drop("fits", "n"))
     texts = docs.select("doc_id", "text").join(groups, "doc_id")
-    tasks = max(1, int(shared.count() * 4096 // TASK_BYTES))
+    tasks = max(1, int(groups.count() * 4096 // TASK_BYTES))
     task = F.when(F.col("part") == 0, F.pmod(F.xxhash64("leader"), F.lit(tasks))).otherwise(F.xxhash64("leader", "part"))
     links = components(_verify(texts.withColumn("task", task), size, percent))
 
