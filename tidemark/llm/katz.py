@@ -8,14 +8,16 @@ the order in which it asked.  So no shuffle carries a row for each token, and
 frequent words weigh no more than others.
 
 The model: a pair seen c times in training has the Good-Turing discounted
-relative frequency d(c) * c / c(history).  Unseen pairs share what is left,
-in proportion to the probabilities of single words, which are discounted the
-same way and leave their rest to the class of all unknown words.  For each
-history the probabilities of all words and the unknown class add up to 1.
+relative frequency d(c) * c / (c(history) + 1); the one more keeps something
+back where all pairs are frequent.  Unseen pairs share what is left, in
+proportion to the probabilities of single words, which are discounted the same
+way and leave their rest to the class of all unknown words.  For each history
+the probabilities of all words and the unknown class add up to 1.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.documents import read_documents, remainder
 from tidemark.llm.text import buffers, find_words, mix, slices
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, ensure_checkpoint_dir
 
 #: Counts up to this one are discounted.
 LARGEST_DISCOUNTED = 5
@@ -48,6 +50,13 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).ravel()
 
 
+def split_by(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value of ``part`` and the places that have it, ascending."""
+    order = np.argsort(part, kind="stable")
+    values, first = np.unique(part[order], return_index=True)
+    yield from zip(values.tolist(), np.split(order, first[1:]), strict=True)
+
+
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """Katz's factors d(0..k) from how many events occurred 1, 2, ... k+1 times; d(0) is 0 and 1 stands for no
     discount.  Where the counts are too few or odd for Good-Turing estimates, absolute discounting by a half stands in."""
@@ -68,7 +77,7 @@ def _blocks(docs: DataFrame, training: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 6 << 20):
             words = find_words(*buffers(batch.column("text")), lower=True)
             hashes = np.insert(words.hashes, words.first[1:], END)
             vocabulary, tokens = np.unique(hashes, return_inverse=True)
@@ -81,7 +90,12 @@ def _blocks(docs: DataFrame, training: Column) -> DataFrame:
             block += 1
 
     kinds = "block long, doc_ids binary, has_id binary, training binary, sizes binary, tokens binary, vocabulary binary"
-    return cut_lineage(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training")).mapInArrow(run, kinds))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training")).mapInArrow(run, kinds)
+    # Stored in buckets, blocks are joined to the tables' answers where they lie.
+    spark, name = docs.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(buckets, "block").option("path", f"{ensure_checkpoint_dir(spark).rstrip('/')}/staged/{name}").saveAsTable(name)
+    return spark.table(name)
 
 
 class Block:
@@ -95,16 +109,14 @@ class Block:
     def ask_words(self, partitions: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Partition, word hashes and their training counts here."""
         counts = np.bincount(self.tokens[self.learned], minlength=len(self.vocabulary))
-        part = mix(self.vocabulary) % np.uint64(partitions)
-        for p in range(partitions):
-            own = part == p
+        for p, own in split_by(mix(self.vocabulary) % np.uint64(partitions)):
             yield p, self.vocabulary[own], counts[own]
 
-    def take_words(self, answers: dict[int, tuple], partitions: int) -> None:
-        part = mix(self.vocabulary) % np.uint64(partitions)
-        self.word_id, self.word_count = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
-        for p, (ids, counts) in answers.items():
-            self.word_id[part == p], self.word_count[part == p] = ids, counts
+    def take_words(self, answers: dict[int, dict], partitions: int) -> None:
+        """Global number and training count of each word."""
+        self.word_id, self.word_count = np.zeros(len(self.vocabulary), np.int64), np.zeros(len(self.vocabulary), np.int64)
+        for p, own in split_by(mix(self.vocabulary) % np.uint64(partitions)):
+            self.word_id[own], self.word_count[own] = unpack(answers[p]["a"], np.int64), unpack(answers[p]["b"], np.int64)
 
     def make_pairs(self) -> None:
         """Distinct pairs as history and word, in order, and each token's pair.  A text begins after an end token."""
@@ -123,19 +135,19 @@ class Block:
 def word_probability(counts: np.ndarray, model: dict) -> np.ndarray:
     """Of single words; count 0 means the class of unknown words."""
     factor = np.where(counts <= LARGEST_DISCOUNTED, np.array(model["word_discounts"])[np.minimum(counts, LARGEST_DISCOUNTED)], 1.0)
-    return np.where(counts > 0, factor * counts * model["kept"] / max(1, model["tokens"]), model["unknown"])
+    return np.where(counts > 0, factor * counts / (model["tokens"] + 1), model["unknown"])
 
 
 def _answered(blocks: DataFrame, *answers: DataFrame) -> DataFrame:
     """Blocks with each table's answers as a list."""
     for k, table in enumerate(answers):
-        blocks = blocks.join(table.groupBy("block").agg(F.collect_list(F.struct("part", "a", "b", "c")).alias(f"answers{k}")), "block", "left")
+        blocks = blocks.join(table.groupBy("block").agg(F.collect_list(F.struct("part", "a", "b")).alias(f"answers{k}")), "block", "left")
     return blocks
 
 
 def _words_of(row: dict, partitions: int) -> Block:
     block = Block(row)
-    block.take_words({x["part"]: (unpack(x["a"], np.int64), unpack(x["b"], np.int64)) for x in row["answers0"]}, partitions)
+    block.take_words({x["part"]: x for x in row["answers0"]}, partitions)
     return block
 
 
@@ -149,7 +161,7 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)[1 : LARGEST_DISCOUNTED + 2].tolist()
 
 
-_ANSWER = "part long, block long, a binary, b binary, c binary, stats array<double>"
+_ANSWER = "part long, block long, a binary, b binary, stats array<double>"
 
 
 def _count_words(table: pa.Table) -> pa.Table:
@@ -161,23 +173,23 @@ def _count_words(table: pa.Table) -> pa.Table:
     total = np.bincount(which, counts, len(distinct)).astype(np.int64)
     cuts = np.cumsum([len(h) for h in hashes])[:-1]
     stats = [float(total.sum()), float((total > 0).sum()), *map(float, _counts_of_counts(total))]
-    out = [{"part": part, "block": r["block"], "a": pack(own * partitions + part), "b": pack(total[own]), "c": b"", "stats": stats if k == 0 else None} for k, (r, own) in enumerate(zip(rows, np.split(which, cuts), strict=True))]
+    out = [{"part": part, "block": r["block"], "a": pack(own * partitions + part), "b": pack(total[own]), "stats": stats if k == 0 else None} for k, (r, own) in enumerate(zip(rows, np.split(which, cuts), strict=True))]
     return pa.Table.from_pylist(out, _schema())
 
 
 def _schema() -> pa.Schema:
-    return pa.schema([("part", pa.int64()), ("block", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("c", pa.binary()), ("stats", pa.list_(pa.float64()))])
+    return pa.schema([("part", pa.int64()), ("block", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("stats", pa.list_(pa.float64()))])
 
 
-def _count_pairs(table: pa.Table) -> pa.Table:
+def _count_pairs(table: pa.Table, model: dict) -> pa.Table:
     """Count a partition's pairs over all blocks.
 
-    Answers each block with the pairs' counts and, for each of its histories here, how many followers occurred
-    1, 2, ... times and the sum of all followers' single-word probabilities.
+    Answers each block with the pairs' counts and, for each of its histories here that unseen words follow, how many
+    followers occurred 1, 2, ... times and the sum of all followers' single-word probabilities.
     """
     rows = sorted(table.to_pylist(), key=lambda r: r["block"])
     history, word = np.concatenate([unpack(r["a"], np.int64) for r in rows]), np.concatenate([unpack(r["b"], np.int64) for r in rows])
-    counts, weight = np.concatenate([unpack(r["c"], np.int64) for r in rows]), np.concatenate([unpack(r["d"], np.float64) for r in rows])
+    counts, weight = np.concatenate([unpack(r["c"], np.int64) for r in rows]), word_probability(np.concatenate([unpack(r["d"], np.int64) for r in rows]), model)
     order = np.lexsort((word, history))
     new = np.append(True, (np.diff(history[order]) != 0) | (np.diff(word[order]) != 0))[: len(order)]
     which = np.empty(len(order), np.int64)
@@ -192,8 +204,8 @@ def _count_pairs(table: pa.Table) -> pa.Table:
     cuts = np.append(0, np.cumsum([int.from_bytes(r["a"][:8], "little") for r in rows]))
     for k, r in enumerate(rows):
         own = slice(cuts[k], cuts[k + 1])
-        mine = np.searchsorted(owners, np.unique(history[own]))
-        out.append({"part": r["part"], "block": r["block"], "a": pack(total[which[own]]), "b": pack(followers[mine].ravel()), "c": b"", "stats": list(map(float, _counts_of_counts(total))) if k == 0 else None})
+        mine = np.searchsorted(owners, np.unique(history[own][total[which[own]] == 0]))
+        out.append({"part": r["part"], "block": r["block"], "a": pack(total[which[own]]), "b": pack(followers[mine].ravel()), "stats": list(map(float, _counts_of_counts(total))) if k == 0 else None})
     return pa.Table.from_pylist(out, _schema())
 
 
@@ -218,10 +230,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     words = cut_lineage(asked.groupBy("part").applyInArrow(_count_words, _ANSWER))
     stats = _added(words, LARGEST_DISCOUNTED + 3)
     word_discounts = discounts(stats[2:])
-    left = (np.arange(1, LARGEST_DISCOUNTED + 1) * stats[2:-1] * (1 - word_discounts[1:])).sum() / max(1.0, stats[0])
-    # Without rare words nothing is left for unknown ones; they then count as one more token.
-    kept = 1.0 if left > 0 else stats[0] / (stats[0] + 1)
-    model = {"tokens": int(stats[0]), "types": int(stats[1]), "word_discounts": word_discounts.tolist(), "kept": float(kept), "unknown": float(left or 1 - kept)}
+    left = 1 + (np.arange(1, LARGEST_DISCOUNTED + 1) * stats[2:-1] * (1 - word_discounts[1:])).sum()
+    model = {"tokens": int(stats[0]), "types": int(stats[1]), "word_discounts": word_discounts.tolist(), "unknown": float(left / (stats[0] + 1))}
     pair_parts = int(1 + blocks.agg(F.coalesce(F.sum(F.length("tokens")), F.lit(0))).first()[0] // PER_PARTITION)
 
     def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,15 +240,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             block.make_pairs()
             counts = np.bincount(block.pair[block.learned], minlength=len(block.word))
             part = block.pair_partitions(pair_parts, model["tokens"])
-            weight = word_probability(block.word_count, model)
-            for p in range(pair_parts):
-                own = part == p
+            for p, own in split_by(part):
                 h, w = block.history[own], block.word[own]
-                columns = block.word_id[h], block.word_id[w], counts[own], weight[w]
+                columns = block.word_id[h], block.word_id[w], counts[own], block.word_count[w]
                 yield pa.RecordBatch.from_pydict({"part": [p], "block": [row["block"]]} | {name: [pack(x)] for name, x in zip("abcd", columns, strict=True)})
 
     asked = _answered(blocks, words).mapInArrow(ask_pairs, "part long, block long, a binary, b binary, c binary, d binary")
-    pairs = cut_lineage(asked.groupBy("part").applyInArrow(_count_pairs, _ANSWER))
+    pairs = cut_lineage(asked.groupBy("part").applyInArrow(lambda table: _count_pairs(table, model), _ANSWER))
     model["pair_discounts"] = discounts(_added(pairs, LARGEST_DISCOUNTED + 1)).tolist()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,11 +269,11 @@ def _score_block(block: Block, answers: dict[int, dict], partitions: int, model:
     part = block.pair_partitions(partitions, model["tokens"])
     counts = np.zeros(len(part), np.int64)
     followers = np.zeros((len(block.vocabulary), LARGEST_DISCOUNTED + 1))
-    for p, answer in answers.items():
-        own = part == p
-        counts[own] = unpack(answer["a"], np.int64)
-        ids, at = np.unique(block.word_id[block.history[own]], return_index=True)
-        followers[block.history[own][at]] += unpack(answer["b"], np.float64).reshape(len(ids), -1)
+    for p, own in split_by(part):
+        counts[own] = unpack(answers[p]["a"], np.int64)
+        unseen = block.history[own][counts[own] == 0]
+        ids, at = np.unique(block.word_id[unseen], return_index=True)
+        followers[unseen[at]] += unpack(answers[p]["b"], np.float64).reshape(len(ids), LARGEST_DISCOUNTED + 1)
     return _scores(block, counts, followers, model)
 
 
@@ -273,12 +281,10 @@ def _scores(block: Block, counts: np.ndarray, followers: np.ndarray, model: dict
     """Evaluate pairs, falling back to single words, and add up each text."""
     single = word_probability(block.word_count, model)
     factors = np.array(model["pair_discounts"])
-    freed = followers[:, :-1] @ (np.arange(1, LARGEST_DISCOUNTED + 1) * (1 - factors[1:])) / np.maximum(1, block.word_count)
-    # A history whose pairs are all frequent frees nothing; unseen pairs then count as one more occurrence of it.
-    kept = np.where(freed > 0, 1.0, block.word_count / (block.word_count + 1))
-    backoff = np.where(block.word_count > 0, np.where(freed > 0, freed, 1 - kept) / np.maximum(1e-12, 1 - followers[:, -1]), 1.0)
+    freed = (1 + followers[:, :-1] @ (np.arange(1, LARGEST_DISCOUNTED + 1) * (1 - factors[1:]))) / (block.word_count + 1)
+    backoff = np.where(block.word_count > 0, freed / np.maximum(1e-12, 1 - followers[:, -1]), 1.0)
     factor = np.where(counts <= LARGEST_DISCOUNTED, factors[np.minimum(counts, LARGEST_DISCOUNTED)], 1.0)
-    direct = factor * counts * kept[block.history] / np.maximum(1, block.word_count[block.history])
+    direct = factor * counts / (block.word_count[block.history] + 1)
     chance = np.where(counts > 0, direct, backoff[block.history] * single[block.word])
     first = np.cumsum(block.sizes) - block.sizes
     added = lambda values: np.add.reduceat(values, first)

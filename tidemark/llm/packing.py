@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> D
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer, keeps_space=True)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             ids, first = own.encode(batch.column("text"))
             ids = np.insert(ids, first[1:], end_id)
             first = first + np.arange(len(first))

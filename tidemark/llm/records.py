@@ -93,7 +93,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
         part, path = TaskContext.get().partitionId(), ""
         at, offsets, tokens = 4, [], 0
         store = file = None
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             if file is None:
                 path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.rec"
                 store, name = fs.FileSystem.from_uri(path)
