@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tidemark.llm.text import IS_SPACE, buffers, find_words, hash_spans
 
 #: Distinct words kept per process before starting afresh; about 40 bytes each.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 1_000_000
 _ENCODERS: dict[tuple[str, bool], TextEncoder] = {}
 
 
