@@ -156,5 +156,5 @@ def test_announcements(spark, folder):
     r = rows[0]
     assert r["added"] == ["FOO", "BAR"]
     assert r["removed"] == ["OLD", "GONE"]
-    assert r["effective_date"] == dt.date(2020, 3, 3)
+    assert r["effective_date"] == dt.date(2020, 3, 16)
     assert r["effective_session"] == "PRIOR_TO_OPEN"

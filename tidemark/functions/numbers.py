@@ -11,6 +11,8 @@ from tidemark.functions.text import strip_ws
 def parse_double(c: Column | str) -> Column:
     """Trimmed text as a double; empty, 'n/a', 'NaN', '.' or bad text give NULL."""
     raw = F.col(c) if isinstance(c, str) else c
+    # A cast would also take type suffixes and hexadecimal numbers, such as '12f' and '0x1p3'.
+    raw = F.translate(raw.cast("string"), "dDfFxX", "::::::")
     # The plain cast already ignores ASCII blanks at the ends; the Unicode
     # white-space strip (a regular expression) runs only for the few values
     # the plain cast rejects.

@@ -308,14 +308,14 @@ def members_asof_sql(spark: SparkSession, landed_dir: str, index_code: str = "TX
     then called with the given code and date."""
     iv = rebuilt_intervals(spark, landed_dir)
     iv.select("index_code", "symbol", "sector", "company_name", "start_date", "end_date").createOrReplaceTempView(
-        "v_index_constituents_pti"
+        "member_intervals"
     )
     spark.sql(
         """
         CREATE OR REPLACE TEMPORARY FUNCTION members_asof(code STRING, d DATE DEFAULT current_date())
         RETURNS TABLE (symbol STRING, sector STRING, company_name STRING, start_date DATE)
         RETURN SELECT symbol, sector, company_name, start_date
-               FROM v_index_constituents_pti
+               FROM member_intervals
                WHERE index_code = members_asof.code
                  AND start_date <= members_asof.d
                  AND (end_date IS NULL OR members_asof.d < end_date)
