@@ -43,10 +43,11 @@ def primary_bars(bar_feed: DataFrame) -> DataFrame:
 
 def fallback_bars(bar_fallback: DataFrame) -> DataFrame:
     """Fallback landings: trade date is the date part of a New York date,
-    with or without an offset."""
+    alone or with midnight and perhaps an offset; other texts are no date."""
+    day = F.regexp_extract(F.trim("date_text"), r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( 00:00:00([+-][0-9]{2}:[0-9]{2})?)?$", 1)
     return bar_fallback.select(
         clean_symbol("symbol").alias("symbol"),
-        F.try_to_date(F.substring(F.trim("date_text"), 1, 10), "yyyy-MM-dd").alias("trade_date"),
+        F.try_to_date(day, "yyyy-MM-dd").alias("trade_date"),
         *_measures(bar_fallback, F.coalesce(F.col("has_adj"), F.lit(False))),
         "landed_at",
         "landing_id",
