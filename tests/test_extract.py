@@ -158,3 +158,23 @@ def test_announcements(spark, folder):
     assert r["removed"] == ["OLD", "GONE"]
     assert r["effective_date"] == dt.date(2020, 3, 16)
     assert r["effective_session"] == "PRIOR_TO_OPEN"
+
+
+# Markup made up for the test: cells, rows and tables left open, a table inside a cell, markup inside a ticker, a
+# dividing header row, spans far past the table's end, and a script.
+ODD_CHANGES = """<table><tr><th>Date<th>Added<th>Removed
+<tr><td rowspan=999999999>May 29, 2012<td>A<b>BC</b><td>X<br>Y
+<tr><th colspan=3>Added later
+<tr><td colspan=999999999><table><tr><td>in<td>side</table>DD
+</table><script>document.write("(NYSE: NOT) added")</script>"""
+
+
+def test_odd_markup_loses_no_cell(spark, tmp_path):
+    schema = "url string, source_type string, title string, published_date date, fetched_at timestamp, html string"
+    rows = [("https://t.test/odd", "MANUAL", None, None, T0, ODD_CHANGES), ("https://t.test/none", "MANUAL", None, None, T0, "")]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "news_pages.parquet"))
+    events = PG.extract_change_events(spark, str(tmp_path))
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    got = [(r["action"], r["symbol"]) for r in events.orderBy("seq").collect()]
+    assert got == [("ADD", "ABC"), ("REMOVE", "X"), ("REMOVE", "Y"), ("ADD", "DD"), ("REMOVE", "DD")]
+    assert PG.extract_announcements(spark, str(tmp_path)).collect() == []

@@ -1,14 +1,9 @@
-"""HTML pages -> flat rows (table cells, anchors, text blocks).
+"""HTML pages -> rows of tables, anchors and page texts.
 
-Fetched pages are a DataFrame ``(url, fetched_at, html)``.  Turning markup
-into rows is the one step that needs Python: it runs inside
+Turning markup into rows is the one step that needs Python: it runs inside
 ``mapInPandas`` with the standard library's ``html.parser``, one Arrow batch
-of pages at a time, and emits plain rows.  Everything after it (header
-matching, date parsing, ticker extraction, ranking) is Spark expressions.
-
-Cells spanning rows or columns are expanded on a grid so that every covered
-position holds the cell's text; the expanded positions are flagged as
-copies.
+of pages at a time.  Everything after it is Spark expressions, and each job
+reads every page once.
 
 Pages are independent, so the parse scales with the number of tasks.  Arrow
 batches handed to Python are capped by row count and by bytes
@@ -20,213 +15,216 @@ never forms one oversized batch in a Python worker.
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-CELL_SCHEMA = (
-    "url string, fetched_at timestamp, table_no int, row_no int, col_no int, cell_no int, td_no int, "
-    "is_header boolean, is_copy boolean, text string"
+#: Tags that part the text before and after them; text runs on across all others.
+PARTING = set(
+    "address article aside blockquote br caption dd div dl dt figure footer form h1 h2 h3 h4 h5 h6 header hr li main "
+    "nav ol p pre section table tbody td tfoot th thead title tr ul".split()
 )
-ANCHOR_SCHEMA = "url string, fetched_at timestamp, a_no int, href string, text string"
-BLOCK_SCHEMA = "url string, fetched_at timestamp, block_no int, kind string, list_no int, heading string, text string"
+#: Tags whose content is not shown.
+HIDDEN = {"script", "style"}
 
-_BLOCK_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "div", "td", "th", "title"}
-_VOID = {"br", "img", "hr", "meta", "link", "input", "wbr", "col", "source", "area", "base"}
 
+class _Text:
+    """Text collected piece by piece."""
 
-def _join(parts: list[str]) -> str:
-    """Text pieces stripped and joined by one space, empty pieces skipped."""
-    return " ".join(p.strip() for p in parts if p and p.strip())
+    def __init__(self):
+        self.pieces = [[]]
+
+    def part(self):
+        self.pieces.append([])
+
+    def __str__(self):
+        joined = ("".join(p).strip() for p in self.pieces)
+        return " ".join(p for p in joined if p)
+
+
+class _Table:
+    """A table being read.
+
+    A row is a list of cells ``(first column, last column, text)`` in column order.  Cells that reach into later rows
+    are carried along and fill only rows that occur.
+    """
+
+    def __init__(self, number: int):
+        self.number = number
+        self.headers, self.rows = [], []  # leading rows without data cells; (cells, texts of own data cells)
+        self.reaching = []  # (first column, last column, text, rows left)
+        self.row = self.cell = None
+
+    def start_row(self):
+        self.end_row()
+        self.row = []
+
+    def start_cell(self, is_data: bool, columns: int, rows: int):
+        self.end_cell()
+        if self.row is None:
+            self.start_row()
+        self.cell = (is_data, columns, rows, _Text())
+
+    def end_cell(self):
+        if self.cell is not None:
+            self.row.append(self.cell)
+            self.cell = None
+
+    def end_row(self):
+        self.end_cell()
+        if self.row is None:
+            return
+        above, column, own, reaching = self.reaching, 0, [], []
+        k = 0
+        for _, columns, rows, text in self.row:
+            while k < len(above) and above[k][0] <= column:
+                column = max(column, above[k][1] + 1)
+                k += 1
+            own.append((column, column + columns - 1, str(text)))
+            if rows > 1:
+                reaching.append((*own[-1], rows - 1))
+            column += columns
+        cells = sorted(own + [c[:3] for c in above])
+        data = [str(text) for is_data, _, _, text in self.row if is_data]
+        if data:
+            self.rows.append((cells, data))
+        elif not self.rows:
+            self.headers.append(cells)
+        self.reaching = sorted(reaching + [(*c[:3], c[3] - 1) for c in above if c[3] > 1])
+        self.row = None
+
+    def data_rows(self):
+        """Table number, row number, column headers, the row's texts below them and its own data cells.
+
+        Only columns where some header cell begins are told apart: no other column can be the first with its header.
+        """
+        columns = sorted({first for row in self.headers for first, _, _ in row})
+        headers = [" ".join(t for t in texts if t) for texts in zip(*(_texts_at(row, columns) for row in self.headers))]
+        for k, (cells, data) in enumerate(self.rows, 1):
+            yield self.number, k, headers, _texts_at(cells, columns), data
+
+
+def _texts_at(cells: list[tuple[int, int, str]], columns: list[int]) -> list[str | None]:
+    """The text of the cell that covers each column."""
+    firsts = [c[0] for c in cells]
+    found = [cells[k - 1] if (k := bisect_right(firsts, column)) else (0, -1, None) for column in columns]
+    return [text if column <= last else None for column, (_, last, text) in zip(columns, found)]
+
+
+def _span(value: str | None) -> int:
+    try:
+        return max(1, int(value or 1))
+    except ValueError:
+        return 1
 
 
 class _PageParser(HTMLParser):
+    """Reads tables, anchors and text; tags left open end where the next cell, row, table or anchor begins or ends."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.cells = []  # (table_no, row_no, col_no, cell_no, td_no, is_header, is_copy, text)
-        self.anchors = []  # (a_no, href, text)
-        self.blocks = []  # (block_no, kind, list_no, heading, text)
-        self.all_text = []
-        self._tables = []  # stack of table states
-        self._table_count = 0
-        self._cell = None
-        self._anchor = None
-        self._block = None
-        self._last_heading = None
-        self._list_no = 0
-        self._list_stack = []
-
-    # -- tables ---------------------------------------------------------------
-    def _start_row(self):
-        t = self._tables[-1]
-        t["row"] += 1
-        t["col"] = 0
-        t["cell_no"] = 0
-        t["td_no"] = 0
+        self.tables, self.anchors, self.text = [], [], _Text()
+        self._open, self._anchor, self._hidden = [], None, 0
+
+    def _texts(self):
+        """All texts that the present place belongs to; a cell's text includes tables inside it."""
+        yield self.text
+        yield from (table.cell[3] for table in self._open if table.cell)
+        if self._anchor:
+            yield self._anchor[1]
+
+    def _part(self, tag):
+        if tag in PARTING:
+            for text in self._texts():
+                text.part()
 
     def handle_starttag(self, tag, attrs):
-        a = dict(attrs)
-        if tag == "table":
-            self._table_count += 1
-            self._tables.append({"no": self._table_count, "row": 0, "col": 0, "occupied": {}, "cell_no": 0, "td_no": 0,
-                                 "in_row": False})
-        elif tag == "tr" and self._tables:
-            self._start_row()
-            self._tables[-1]["in_row"] = True
-        elif tag in ("td", "th") and self._tables:
-            t = self._tables[-1]
-            if not t["in_row"]:
-                self._start_row()
-                t["in_row"] = True
-            self._cell = {"tag": tag, "parts": [], "rowspan": _span(a.get("rowspan")), "colspan": _span(a.get("colspan"))}
+        self._part(tag)
+        attrs = dict(attrs)
+        if tag in HIDDEN:
+            self._hidden += 1
+        elif tag == "table":
+            self.tables.append(_Table(len(self.tables) + 1))
+            self._open.append(self.tables[-1])
+        elif tag == "tr" and self._open:
+            self._open[-1].start_row()
+        elif tag in ("td", "th") and self._open:
+            self._open[-1].start_cell(tag == "td", _span(attrs.get("colspan")), _span(attrs.get("rowspan")))
         elif tag == "a":
-            self._anchor = {"href": a.get("href"), "parts": []}
-        elif tag in ("ul", "ol"):
-            self._list_no += 1
-            self._list_stack.append((self._list_no, self._last_heading))
-        if tag in _BLOCK_TAGS and tag not in ("td", "th", "div"):
-            self._block = {"tag": tag, "parts": []}
-        if tag in _VOID:
-            self.all_text.append(" ")
+            self._end_anchor()
+            self._anchor = (attrs.get("href"), _Text())
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th") and self._cell is not None and self._tables:
-            self._place_cell()
-        elif tag == "tr" and self._tables:
-            self._tables[-1]["in_row"] = False
-        elif tag == "table" and self._tables:
-            if self._cell is not None:
-                self._place_cell()
-            self._tables.pop()
-        elif tag == "a" and self._anchor is not None:
-            if self._anchor["href"] is not None:
-                self.anchors.append((len(self.anchors) + 1, self._anchor["href"], _join(self._anchor["parts"])))
-            self._anchor = None
-        elif tag in ("ul", "ol") and self._list_stack:
-            self._list_stack.pop()
-        if self._block is not None and tag == self._block["tag"]:
-            text = _join(self._block["parts"])
-            if tag == "li":
-                list_no, heading = self._list_stack[-1] if self._list_stack else (None, self._last_heading)
-                self.blocks.append((len(self.blocks) + 1, "li", list_no, heading, text))
-            else:
-                self.blocks.append((len(self.blocks) + 1, tag, None, None, text))
-                if tag in ("h2", "h3", "p"):
-                    self._last_heading = text
-            self._block = None
-
-    def _place_cell(self):
-        t = self._tables[-1]
-        c = self._cell
-        self._cell = None
-        r = t["row"]
-        col = t["col"]
-        while (r, col) in t["occupied"]:
-            col += 1
-        text = _join(c["parts"])
-        t["cell_no"] += 1
-        td_no = None
-        if c["tag"] == "td":
-            t["td_no"] += 1
-            td_no = t["td_no"]
-        is_header = c["tag"] == "th"
-        for dr in range(c["rowspan"]):
-            for dc in range(c["colspan"]):
-                t["occupied"][(r + dr, col + dc)] = True
-                origin = dr == 0 and dc == 0
-                self.cells.append((t["no"], r + dr, col + dc, t["cell_no"] if origin else None,
-                                   td_no if origin else None, is_header, not origin, text))
-        t["col"] = col + c["colspan"]
-
-    def handle_data(self, data):
-        if self._cell is not None:
-            self._cell["parts"].append(data)
-        if self._anchor is not None:
-            self._anchor["parts"].append(data)
-        if self._block is not None:
-            self._block["parts"].append(data)
-        self.all_text.append(data)
-
-
-def _span(v) -> int:
-    try:
-        n = int(str(v).strip())
-    except (TypeError, ValueError):
-        return 1
-    return max(1, min(n, 1000))
-
-
-def parse_page(html: str) -> _PageParser:
-    p = _PageParser()
-    p.feed(html or "")
-    p.close()
-    return p
+        if tag in HIDDEN:
+            self._hidden = max(0, self._hidden - 1)
+        elif tag == "table" and self._open:
+            self._open.pop().end_row()
+        elif tag == "tr" and self._open:
+            self._open[-1].end_row()
+        elif tag in ("td", "th") and self._open:
+            self._open[-1].end_cell()
+        elif tag == "a":
+            self._end_anchor()
+        self._part(tag)
 
+    def _end_anchor(self):
+        if self._anchor and self._anchor[0] is not None:
+            self.anchors.append((len(self.anchors) + 1, self._anchor[0], str(self._anchor[1])))
+        self._anchor = None
 
-def page_text(parser: _PageParser) -> str:
-    """Visible text with pieces joined by one space."""
-    return _join(parser.all_text)
+    def handle_data(self, data):
+        if not self._hidden:
+            for text in self._texts():
+                text.pieces[-1].append(data)
 
+    def close(self):
+        super().close()
+        self._end_anchor()
+        while self._open:
+            self._open.pop().end_row()
 
-def _cells_batches(batches):
-    for pdf in batches:
-        out = []
-        for url, fetched_at, html in zip(pdf["url"], pdf["fetched_at"], pdf["html"]):
-            for row in parse_page(html).cells:
-                out.append((url, fetched_at, *row))
-        yield pd.DataFrame(out, columns=["url", "fetched_at", "table_no", "row_no", "col_no", "cell_no", "td_no",
-                                         "is_header", "is_copy", "text"]).astype(
-            {"cell_no": "Int32", "td_no": "Int32"}
-        )
 
+def parse_page(html: str | None) -> _PageParser:
+    parser = _PageParser()
+    parser.feed(html or "")
+    parser.close()
+    return parser
 
-def _anchor_batches(batches):
-    for pdf in batches:
-        out = []
-        for url, fetched_at, html in zip(pdf["url"], pdf["fetched_at"], pdf["html"]):
-            for row in parse_page(html).anchors:
-                out.append((url, fetched_at, *row))
-        yield pd.DataFrame(out, columns=["url", "fetched_at", "a_no", "href", "text"])
 
+def _read(pages: DataFrame, rows, columns: str) -> DataFrame:
+    """The rows that ``rows`` finds in each parsed page, after the page's url and fetch time."""
+    from pyspark import cloudpickle
 
-def _block_batches(batches):
-    for pdf in batches:
-        out = []
-        for url, fetched_at, html in zip(pdf["url"], pdf["fetched_at"], pdf["html"]):
-            p = parse_page(html)
-            out.append((url, fetched_at, 0, "page", None, None, page_text(p)))
-            for row in p.blocks:
-                out.append((url, fetched_at, *row))
-        yield pd.DataFrame(out, columns=["url", "fetched_at", "block_no", "kind", "list_no", "heading", "text"]).astype(
-            {"list_no": "Int32"}
-        )
+    # Send this module's code with the tasks, so executors need no install.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    names = ["url", "fetched_at", *(c.split()[0] for c in columns.split(", "))]
 
+    def run(batches):
+        for batch in batches:
+            found = [(url, at, *row) for url, at, html in zip(batch["url"], batch["fetched_at"], batch["html"]) for row in rows(parse_page(html))]
+            yield pd.DataFrame(found, columns=names)
 
-def _ship_by_value():
-    """Send this module's code with the tasks, so executors need no install."""
-    from pyspark import cloudpickle
+    return pages.select("url", "fetched_at", "html").mapInPandas(run, f"url string, fetched_at timestamp, {columns}")
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def page_table_rows(pages: DataFrame) -> DataFrame:
+    """One row per table row with data cells of its own.
 
-def page_cells(pages: DataFrame) -> DataFrame:
-    """One row per table grid position: (url, fetched_at, table_no, row_no,
-    col_no, ...).  ``cell_no``/``td_no`` number a row's own cells and data
-    cells; copies from spans have them NULL."""
-    _ship_by_value()
-    return pages.select("url", "fetched_at", "html").mapInPandas(_cells_batches, CELL_SCHEMA)
+    ``table_no`` and ``row_no`` count from 1.  ``headers`` holds the column headers (the texts of all leading header
+    rows joined) and ``below`` the row's text in each of these columns, where cells spanning rows or columns count in
+    every place they cover.  ``cells`` holds the row's own data cells.
+    """
+    columns = "table_no long, row_no long, headers array<string>, below array<string>, cells array<string>"
+    return _read(pages, lambda page: (row for table in page.tables for row in table.data_rows()), columns)
 
 
 def page_anchors(pages: DataFrame) -> DataFrame:
     """One row per anchor with an href, in page order."""
-    _ship_by_value()
-    return pages.select("url", "fetched_at", "html").mapInPandas(_anchor_batches, ANCHOR_SCHEMA)
+    return _read(pages, lambda page: page.anchors, "a_no int, href string, text string")
 
 
-def page_blocks(pages: DataFrame) -> DataFrame:
-    """Text blocks of each page: the whole visible text (``kind='page'``,
-    block 0), paragraphs and headings, and list items with their list number
-    and the nearest earlier h2/h3/p text."""
-    _ship_by_value()
-    return pages.select("url", "fetched_at", "html").mapInPandas(_block_batches, BLOCK_SCHEMA)
+def page_texts(pages: DataFrame) -> DataFrame:
+    """The visible text of each page."""
+    return _read(pages, lambda page: [(str(page.text),)], "text string")
