@@ -133,10 +133,8 @@ def _late(raw_rows):
 def test_stream_snapshots_equals_model_across_batches_and_restart(spark, sf, tmp_path):
     folder = data_dir(sf)
     raw = spark.read.parquet(os.path.join(folder, "holdings_feed.parquet"))
-    # land the rows as several files in arrival order, whole snapshots per file
-    arrivals = raw.groupBy("index_code", "as_of_date").agg(F.min("landed_at").alias("a"))
-    ranked = arrivals.withColumn("bucket", F.ntile(6).over(Window.orderBy("a", "index_code", "as_of_date")))
-    landed = raw.join(ranked.select("index_code", "as_of_date", "bucket"), ["index_code", "as_of_date"])
+    # land the rows as several files in arrival order, so that snapshots are cut across files
+    landed = raw.withColumn("bucket", F.ntile(6).over(Window.orderBy("landed_at", "ord")))
     src = tmp_path / "landing"
     buckets = [r["bucket"] for r in landed.select("bucket").distinct().orderBy("bucket").collect()]
     root = str(tmp_path / "wh")

@@ -44,16 +44,18 @@ def round_rate(v) -> F.Column:
     return F.bround(v, 2).try_cast("decimal(5,2)")
 
 
+def dated_rows(curve_feed: DataFrame) -> DataFrame:
+    """Curve file rows whose date parses, with the date."""
+    return curve_feed.withColumn("date", curve_date(F.col("date_text"), F.col("layout"))).filter(F.col("date").isNotNull())
+
+
 def curve_rows(curve_feed: DataFrame) -> DataFrame:
     """Wide curve file rows -> one (curve, date, tenor, rate) row per filled cell.
 
     The unpivot is a per-row ``stack`` (no shuffle).  Blank and NaN cells
     give no row, so they can never erase a stored rate.
     """
-    dated = curve_feed.withColumn("date", curve_date(F.col("date_text"), F.col("layout"))).filter(
-        F.col("date").isNotNull()
-    )
-    long = dated.unpivot(
+    long = dated_rows(curve_feed).unpivot(
         ["curve_code", "file_year", "row_no", "date", "layout", "landed_at"],
         [c for c, _ in TENORS],
         "tenor_col",

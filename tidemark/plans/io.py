@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import membership as M
 from tidemark.plans.common import landed, log, warehouse
-from tidemark.session import cut_lineage
 from tidemark.sources.delimited import export_delimited, load_delimited, read_delimited
 from tidemark.sources.landed import LANDED_TABLES, read_landed
 from tidemark.storage import Warehouse
@@ -118,14 +117,13 @@ def create_tables(spark: SparkSession, landed_dir: str | None = None, warehouse_
     """Create the fourteen stored tables empty and describe them.
 
     Returns one row per declared column: table, position, name, type,
-    nullability and position in the natural key, read back from the
-    created tables' files.
+    nullability and position in the natural key.
     """
     wh = warehouse(spark, warehouse_root, "create_tables")
     rows = []
     for spec in STORED_TABLES:
         wh.ensure(spec)
-        stored = spark.read.parquet(wh.path(spec)).schema if _has_files(spark, wh, spec) else spec.stored_schema
+        stored = wh.read(spec).schema
         for pos, f in enumerate(spec.schema.fields, start=1):
             rows.append(
                 (
@@ -143,14 +141,6 @@ def create_tables(spark: SparkSession, landed_dir: str | None = None, warehouse_
     )
 
 
-def _has_files(spark: SparkSession, wh: Warehouse, spec: TableSpec) -> bool:
-    try:
-        spark.read.parquet(wh.path(spec)).schema
-        return True
-    except Exception:
-        return False
-
-
 # -- cascading delete -----------------------------------------------------------
 
 
@@ -169,24 +159,26 @@ def delete_index(wh: Warehouse, index_code: str) -> None:
         iv = iv.join(ids.withColumn(ref, F.col("_id")).withColumn("_ok_" + ref, F.lit(True)).drop("_id"), ref, "left")
         iv = iv.withColumn(ref, F.when(F.col("_ok_" + ref), F.col(ref))).drop("_ok_" + ref)
     snaps = wh.read(SNAPSHOTS).filter(keep)
-    frozen = [cut_lineage(df) for df in (log_rows, iv, snaps)]
-    for spec, df in zip((CHANGE_LOG, CONSTITUENTS, SNAPSHOTS), frozen):
+    # events last: while their index is still stored, a job that was stopped can be run again
+    for spec, df in ((CONSTITUENTS, iv), (SNAPSHOTS, snaps), (CHANGE_LOG, log_rows)):
         wh.overwrite(spec, df, partitions_only=False)
 
 
 def cascade_delete(
     spark: SparkSession, landed_dir: str, index_code: str = "DVX50", warehouse_root: str | None = None
 ) -> DataFrame:
-    """Store the event log, rebuilt intervals and parsed snapshots, delete one
-    index from all three, and count the rows left per table and index."""
+    """Delete one index from the event log, intervals and snapshots, and count
+    the rows left per table and index.  Tables that the warehouse lacks are
+    first filled from the landed data; existing ones only lose the index."""
     wh = warehouse(spark, warehouse_root, "cascade_delete")
     lt = landed(spark, landed_dir)
     members = M.parse_holdings(lt.holdings_feed)
     log_rows = M.event_log(lt.change_events)
-    wh.overwrite(CHANGE_LOG, log_rows)
-    wh.overwrite(CONSTITUENTS, M.rebuild_intervals(log_rows, members))
-    wh.overwrite(SNAPSHOTS, members.withColumnRenamed("name", "company_name").withColumn("accepted", F.lit(True))
-                 .withColumn("late", F.lit(False)))
+    snapshots = members.withColumnRenamed("name", "company_name").withColumns({"accepted": F.lit(True), "late": F.lit(False)})
+    filled = ((CHANGE_LOG, log_rows), (CONSTITUENTS, M.rebuild_intervals(log_rows, members)), (SNAPSHOTS, snapshots))
+    for spec, rows in filled:
+        if not wh.exists(spec):
+            wh.overwrite(spec, rows)
     delete_index(wh, index_code)
     parts = []
     for label, spec in (("events", CHANGE_LOG), ("intervals", CONSTITUENTS), ("snapshots", SNAPSHOTS)):

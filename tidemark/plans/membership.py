@@ -274,8 +274,8 @@ def rebuild_membership(spark: SparkSession, landed_dir: str, warehouse_root: str
     indexes = seed.select("index_code").union(raw.select("index_code")).distinct()
     stored_log = wh.read(CHANGE_LOG).join(indexes, "index_code", "left_semi")
     intervals = M.rebuild_intervals(stored_log, seed.join(indexes, "index_code", "left_semi"))
-    written = wh.replace_from_self(CONSTITUENTS, intervals)
-    return written.join(indexes, "index_code", "left_semi").select(*INTERVAL_COLUMNS)
+    rebuilt = [tuple(r) for r in indexes.collect()]  # as many rows as there are indexes
+    return wh.overwrite(CONSTITUENTS, intervals, emptied=rebuilt).select(*INTERVAL_COLUMNS)
 
 
 def _intervals(spark: SparkSession, landed_dir: str, warehouse_root: str | None) -> DataFrame:
@@ -462,8 +462,8 @@ def build_universe(
     d=None,
     warehouse_root: str | None = None,
 ) -> DataFrame:
-    """Symbol list of an index (as of a date, or ever) written as a universe
-    table and returned sorted."""
+    """Symbol list of an index (as of a date, or ever), written to the universe
+    table in place of the index's former list and returned sorted."""
     wh = warehouse(spark, warehouse_root, "build_universe")
     iv = rebuilt_intervals(spark, landed_dir)
     d = as_date(d)
@@ -473,8 +473,8 @@ def build_universe(
         "symbol",
         F.lit("equity").alias("asset_type"),
     )
-    wh.overwrite(UNIVERSE, uni)
-    return wh.read(UNIVERSE).select("symbol", "asset_type").orderBy("symbol")
+    written = wh.overwrite(UNIVERSE, uni, emptied=[(index_code,)])
+    return written.select("symbol", "asset_type").orderBy("symbol")
 
 
 BUILD_UNIVERSE_SQL = f"""
@@ -639,11 +639,27 @@ def apply_snapshot_rows(
     counts = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
 
     wh.append(SNAPSHOTS, flagged)
-    wh.replace_from_self(CONSTITUENTS, new_table)
+    wh.overwrite(CONSTITUENTS, new_table)
     log.info("apply_snapshots: %s", counts)
     return counts
 
 
+def replace_snapshots(wh, members: DataFrame, late: DataFrame, indexes: list[tuple], min_size: int, ratio: float) -> None:
+    """Store all snapshots of ``indexes`` with their verdicts, and the
+    intervals that follow from those in time and accepted.
+
+    ``members`` holds every snapshot row of these indexes, ``late`` (with a
+    true column ``late``) the snapshots never to apply.
+    """
+    date = ["index_code", "as_of_date"]
+    on_time = members.join(late, date, "left_anti")
+    verdict = M.gate_snapshots(M.snapshot_sizes(on_time), min_size, ratio).select(*date, "accepted")
+    flagged = members.join(verdict, date, "left").join(late, date, "left").withColumnRenamed("name", "company_name")
+    flags = {c: F.coalesce(c, F.lit(False)) for c in ("accepted", "late")}
+    wh.overwrite(SNAPSHOTS, flagged.withColumns(flags), emptied=indexes)
+    wh.overwrite(CONSTITUENTS, snapshot_intervals(on_time, min_size, ratio), emptied=indexes)
+
+
 def apply_snapshots(
     spark: SparkSession, landed_dir: str, min_size: int = 80, ratio: float = 0.6, warehouse_root: str | None = None
 ) -> DataFrame:

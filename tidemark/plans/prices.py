@@ -59,9 +59,10 @@ def merge_equity_bars(wh: Warehouse, bar_feed: DataFrame, bar_fallback: DataFram
             old.filter(F.col("source") == "fallback").join(all_primary, "symbol", "left_anti")
         )
         merged = P.latest_landing(old.unionByName(new_rows))
+        emptied = [tuple(r) for r in superseded.select("year").distinct().collect()]  # years
     else:
-        merged = P.latest_landing(new_rows)
-    written = wh.replace_from_self(EQUITY_BARS, merged)
+        merged, emptied = P.latest_landing(new_rows), []
+    written = wh.overwrite(EQUITY_BARS, merged, emptied=emptied)
     wh.insert_missing(PRIMARY_SYMBOLS, new_primary_syms)
     return written
 
@@ -82,7 +83,7 @@ def merge_crypto_bars(wh: Warehouse, crypto_feed: DataFrame) -> DataFrame:
     new_rows = P.crypto_bars(crypto_feed).withColumn("year", F.year("date"))
     old = wh.stored_in_partitions(CRYPTO_BARS, new_rows)
     merged = P.latest_crypto(old.unionByName(new_rows))
-    return wh.replace_from_self(CRYPTO_BARS, merged)
+    return wh.overwrite(CRYPTO_BARS, merged)
 
 
 def refresh_equity_bars(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def merge_curve(wh: Warehouse, curve_feed: DataFrame) -> DataFrame:
     merged = R.latest_rates(old.unionByName(new.drop("year"), allowMissingColumns=True)).withColumn(
         "year", F.year("date")
     )
-    return wh.replace_from_self(TREASURY_CMT, merged)
+    return wh.overwrite(TREASURY_CMT, merged)
 
 
 def merge_levels(wh: Warehouse, rows: DataFrame, first_wins: bool = False) -> DataFrame:
@@ -33,7 +33,7 @@ def merge_levels(wh: Warehouse, rows: DataFrame, first_wins: bool = False) -> Da
         merged = R.latest_levels(wh.read(LEVELS).unionByName(rows.select(*wh.read(LEVELS).columns)))
     else:
         merged = R.latest_levels(rows)
-    return wh.replace_from_self(LEVELS, merged)
+    return wh.overwrite(LEVELS, merged)
 
 
 def curve_table(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -131,13 +131,15 @@ SELECT 'level', series_code, date, NULL, value FROM (
 
 
 def latest_curve_rows(spark: SparkSession, landed_dir: str, n: int = 7) -> DataFrame:
-    """Per yearly curve file, the ``n`` newest dates with the latest rates.
+    """Per yearly curve file, the ``n`` newest dates with the latest rates; a
+    date whose cells are all blank counts among them.
 
     The ranking runs over the distinct dates of each file (a few hundred),
     then a semi join keeps the rows of the chosen dates.
     """
-    rows = R.curve_rows(landed(spark, landed_dir).curve_feed)
-    dates = rows.select("curve_code", "file_year", "date").distinct()
+    feed = landed(spark, landed_dir).curve_feed
+    rows = R.curve_rows(feed)
+    dates = R.dated_rows(feed).select("curve_code", "file_year", "date").distinct()
     w = Window.partitionBy("curve_code", "file_year").orderBy(F.col("date").desc())
     newest = dates.withColumn("k", F.row_number().over(w)).filter(F.col("k") <= n).drop("k")
     kept = rows.join(newest, ["curve_code", "file_year", "date"], "left_semi")
@@ -149,7 +151,7 @@ def latest_curve_rows(spark: SparkSession, landed_dir: str, n: int = 7) -> DataF
 
 LATEST_CURVE_ROWS_SQL = _CURVE_ROWS_SQL + """,
 dd AS (SELECT curve_code, file_year, date, row_number() OVER (PARTITION BY curve_code, file_year ORDER BY date DESC) AS k
-       FROM (SELECT DISTINCT curve_code, file_year, date FROM r))
+       FROM (SELECT DISTINCT curve_code, file_year, date FROM d WHERE date IS NOT NULL))
 SELECT curve_code, file_year, date, tenor, rate FROM (
   SELECT r.*, row_number() OVER (PARTITION BY r.curve_code, r.file_year, r.date, r.tenor
                                  ORDER BY landed_at DESC, rate DESC) AS rn

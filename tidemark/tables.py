@@ -134,6 +134,9 @@ SOURCES = TableSpec(
     _schema(("source_id", L, False), ("source_type", S, False), ("title", S, True), ("url", S, False),
             ("published_date", DT, True), ("retrieved_at", TS, False), ("raw_text", S, True), ("checksum", S, True)),
     ("url",),
+    (),
+    # when the page was fetched that each field comes from
+    _prov(("type_at", TS), ("title_at", TS), ("published_at", TS), ("text_at", TS)),
 )
 CHANGE_LOG = TableSpec(
     "market_indices.index_changes_raw",
@@ -164,6 +167,14 @@ UNIVERSE = TableSpec(
     "market_indices.universe",
     _schema(("index_code", S, False), ("asof", DT, True), ("symbol", S, False), ("asset_type", S, False)),
     ("index_code", "symbol"),
+    ("index_code",),
+)
+HOLDINGS = TableSpec(
+    "market_indices.holdings",
+    _schema(("ord", L, True), ("index_code", S, False), ("as_of_date", DT, False), ("fund_ticker", S, True),
+            ("holding_ticker", S, True), ("name", S, True), ("sector", S, True), ("weight", D, True), ("landed_at", TS, True)),
+    ("index_code", "as_of_date", "ord"),
+    ("index_code",),
 )
 
 STORED_TABLES = (
@@ -183,4 +194,4 @@ STORED_TABLES = (
     SNAPSHOTS,
 )
 
-BY_NAME = {t.name: t for t in STORED_TABLES + (PRIMARY_SYMBOLS, UNIVERSE)}
+BY_NAME = {t.name: t for t in STORED_TABLES + (PRIMARY_SYMBOLS, UNIVERSE, HOLDINGS)}
