@@ -9,12 +9,15 @@ lines of copied documents recur together with their neighbours and stay.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.documents import read_documents
+from tidemark.llm.text import buffers, find_words, slices
 from tidemark.session import cut_lineage
 
 #: Leading tokens that lead to a leaf, and how many more part the lines of a leaf with over LEAF_LINES lines.
@@ -24,33 +27,49 @@ ALIKE = 0.7
 #: Texts that a boilerplate template occurs in at least, and the effective number (inverse Simpson index) of pairs of
 #: lengths that the lines around it have there. Copies with changed words keep the lengths of their lines.
 LEAST_TEXTS, LEAST_CONTEXTS = 5, 4.0
-_SPACE = r"[\x20\x09-\x0D]+"
+#: Stands for every token with a digit.
+VARIABLE = np.uint64(1)
+
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word of every text: text_key, place, tokens, and the numbers of tokens of the lines with
+    words before and after it (0: none).
 
-def _tokens(line: Column) -> Column:
-    """Tokens of a line with variable fields replaced."""
-    words = F.filter(F.split(line, _SPACE), lambda w: w != "")
-    return F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
+    ``tokens`` holds a 32-bit hash for each token, so that lines keep their places but not their words.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = buffers(batch.column("text"))
+            words = find_words(data, offsets, lower=False)
+            if not len(words.hashes):
+                continue
+            digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
+            hashes = np.where(digits[words.ends] > digits[words.starts], VARIABLE, words.hashes)
+            breaks = np.append(0, np.cumsum(data == 10))
+            owner, line = words.texts(), breaks[words.starts]
+            first = np.flatnonzero(np.append(True, (np.diff(line) > 0) | (np.diff(owner) > 0)))
+            text, size = owner[first], np.diff(np.append(first, len(hashes)))
+            same = np.append(np.diff(text) == 0, False)  # the next line belongs to the same text
+            tokens = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((np.append(first, len(hashes)) * 4).astype(np.int32)), pa.py_buffer((hashes >> np.uint64(32) ^ hashes).astype(np.uint32))])
+            places, after, before = line[first] - breaks[offsets[text]], np.where(same, np.roll(size, -1), 0), np.where(np.roll(same, 1), np.roll(size, 1), 0)
+            yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in (places, before, after)), tokens], ["text_key", "place", "before", "after", "tokens"])
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word of every distinct text: text_key, place, tokens."""
-    texts = docs.select(F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return texts.select("text_key", "place", _tokens(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    return keyed.mapInArrow(run, "text_key long, place int, before int, after int, tokens binary")
 
 
 def _leaf(tokens: Column, depth: int) -> Column:
-    return F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth))
+    return F.xxhash64(F.length(tokens), F.substring(tokens, 1, 4 * depth))
 
 
-def merge_lines(rows: list[list[str]]) -> list[int]:
+def merge_lines(rows: list) -> list[int]:
     """The template of each line of a leaf, as the index of the line that began it.
 
     A line joins the most similar template if at least ALIKE of its places agree; places that differ become
     variable.
     """
-    _, codes = np.unique(np.array([t for row in rows for t in row], object).astype(str), return_inverse=True)
-    lines = codes.reshape(len(rows), -1)
+    lines = np.unique(np.array(rows), return_inverse=True)[1].reshape(len(rows), -1)
     made, begun, found = np.empty_like(lines), [], []
     for k, line in enumerate(lines):
         if begun:
@@ -67,33 +86,32 @@ def merge_lines(rows: list[list[str]]) -> list[int]:
 
 
 def _templates(lines: DataFrame) -> DataFrame:
-    """line_key and template of lines that share a leaf with others; all other lines are their own template."""
-    leaves = lines.groupBy("leaf").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.approx_count_distinct("line_key").alias("lines")).where("low != high").select("leaf", "lines")
-    shared = lines.join(leaves, "leaf").groupBy("line_key").agg(F.first("tokens").alias("tokens"), F.first("leaf").alias("leaf"), F.max("lines").alias("lines"))
-    leaf = F.when(F.col("lines") > LEAF_LINES, _leaf(F.col("tokens"), DEPTH + DEEPER)).otherwise(F.col("leaf"))
+    """line_key and template of every line whose leaf has enough lines for boilerplate."""
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).select("leaf")
+    known = cut_lineage(lines.join(leaves, "leaf").groupBy("line_key").agg(F.first("tokens").alias("tokens"), F.first("leaf").alias("leaf")))
+    crowded = known.groupBy("leaf").count().where(F.col("count") > LEAF_LINES).select("leaf", F.lit(True).alias("crowded"))
+    leaf = F.when(F.col("crowded"), _leaf(F.col("tokens"), DEPTH + DEEPER)).otherwise(F.col("leaf"))
 
     def merge(table: pa.Table) -> pa.Table:
         frame = table.to_pandas().sort_values("line_key")
-        keys, template = frame["line_key"].to_numpy(), np.empty(len(frame), np.int64)
+        keys, template = frame["line_key"].to_numpy(), frame["line_key"].to_numpy(copy=True)
         for at in frame.reset_index(drop=True).groupby("leaf", sort=False).indices.values():
-            rows = [list(frame["tokens"].iloc[k]) for k in at]
-            template[at] = keys[at][merge_lines(rows)] if len({len(r) for r in rows}) == 1 else keys[at]
+            rows = [np.frombuffer(frame["tokens"].iloc[k], np.uint32) for k in at]
+            if len(at) > 1 and len({len(r) for r in rows}) == 1:
+                template[at] = keys[at][merge_lines(rows)]
         return pa.table({"line_key": pa.array(keys), "template": pa.array(template)})
 
     task = F.pmod(F.xxhash64("leaf"), F.lit(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4))
-    return shared.select("line_key", "tokens", leaf.alias("leaf")).withColumn("task", task).groupBy("task").applyInArrow(merge, "line_key long, template long")
+    dealt = known.join(crowded, "leaf", "left").select("line_key", "tokens", leaf.alias("leaf"))
+    return dealt.withColumn("task", task).groupBy("task").applyInArrow(merge, "line_key long, template long")
 
 
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
     """text_key and places (from 0) of the boilerplate lines of each distinct text that has some."""
-    tokens = F.col("tokens")
-    lines = _lines(docs).withColumns({"leaf": _leaf(tokens, DEPTH), "line_key": F.xxhash64(tokens)})
+    lines = cut_lineage(_lines(docs).withColumns({"leaf": _leaf(F.col("tokens"), DEPTH), "line_key": F.xxhash64("tokens")}))
     templates = cut_lineage(_templates(lines))
-    placed = lines.select("text_key", "place", "line_key", F.size("tokens").alias("length")).distinct().join(templates, "line_key", "left")
-    order = Window.partitionBy("text_key").orderBy("place")
-    context = F.struct(F.lag("length").over(order).alias("before"), F.lead("length").over(order).alias("after"))
-    around = cut_lineage(placed.select("text_key", "place", F.coalesce("template", "line_key").alias("template"), context.alias("context")))
-    contexts = around.groupBy("template", "context").agg(F.count("*").cast("double").alias("n"))
+    around = cut_lineage(lines.select("text_key", "place", "before", "after", "line_key").join(templates, "line_key").drop("line_key").distinct())
+    contexts = around.groupBy("template", "before", "after").agg(F.count("*").cast("double").alias("n"))
     varied = contexts.groupBy("template").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares")).where(F.col("n") * F.col("n") >= LEAST_CONTEXTS * F.col("squares"))
     texts = around.select("template", "text_key").distinct().groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
     dropped = varied.join(texts, "template")
