@@ -44,15 +44,14 @@ def _lines(docs: DataFrame) -> DataFrame:
             words = find_words(data, offsets, lower=False)
             if not len(words.hashes):
                 continue
-            digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
-            hashes = np.where(digits[words.ends] > digits[words.starts], VARIABLE, words.hashes)
-            breaks = np.append(0, np.cumsum(data == 10))
-            owner, line = words.texts(), breaks[words.starts]
+            digits, breaks = np.flatnonzero((data >= 48) & (data <= 57)), np.flatnonzero(data == 10)
+            hashes = np.where(np.searchsorted(digits, words.ends) > np.searchsorted(digits, words.starts), VARIABLE, words.hashes)
+            owner, line = words.texts(), np.searchsorted(breaks, words.starts)
             first = np.flatnonzero(np.append(True, (np.diff(line) > 0) | (np.diff(owner) > 0)))
             text, size = owner[first], np.diff(np.append(first, len(hashes)))
             same = np.append(np.diff(text) == 0, False)  # the next line belongs to the same text
             tokens = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((np.append(first, len(hashes)) * 4).astype(np.int32)), pa.py_buffer((hashes >> np.uint64(32) ^ hashes).astype(np.uint32))])
-            places, after, before = line[first] - breaks[offsets[text]], np.where(same, np.roll(size, -1), 0), np.where(np.roll(same, 1), np.roll(size, 1), 0)
+            places, after, before = line[first] - np.searchsorted(breaks, offsets[text]), np.where(same, np.roll(size, -1), 0), np.where(np.roll(same, 1), np.roll(size, 1), 0)
             yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in (places, before, after)), tokens], ["text_key", "place", "before", "after", "tokens"])
 
     keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")

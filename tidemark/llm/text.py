@@ -8,6 +8,7 @@ each word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -129,7 +130,15 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(value), np.arange(n) + size <= last
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 3 << 20) -> Iterator[pa.RecordBatch]:
+def free_memory() -> None:
+    """Hand unused memory back to the system.  Python workers live on after a task, so what they keep would add up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of text, or one
     row.  This bounds the memory of the arrays made from a batch."""
     for batch in batches:
@@ -141,3 +150,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 3 << 20)
             j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + limit, "right")) - 1)
             yield batch.slice(i, j - i)
             i = j
+        free_memory()
