@@ -10,6 +10,7 @@ by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,17 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return f"{base}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that this process staged rows in, by the DataFrame that reads them.
+_staged: WeakKeyDictionary = WeakKeyDictionary()
+
+
+def discard(*staged) -> None:
+    """Remove the files behind DataFrames returned by ``cut_lineage``, once all that reads them has been stored."""
+    for df in staged:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_staged.pop(df))
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df):
     """Materialise ``df`` as a Parquet table in the reliable checkpoint
     folder and return the rows read back from it.
@@ -70,4 +82,6 @@ def cut_lineage(df):
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
+    _staged[rows] = path
+    return rows
