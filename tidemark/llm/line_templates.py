@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.documents import read_documents
 from tidemark.llm.text import buffers, find_words, slices
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, discard
 
 #: Leading tokens that lead to a leaf, and how many more part the lines of a leaf with over LEAF_LINES lines.
 DEPTH, DEEPER, LEAF_LINES = 3, 5, 2000
@@ -110,6 +110,7 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
     lines = cut_lineage(_lines(docs).withColumns({"leaf": _leaf(F.col("tokens"), DEPTH), "line_key": F.xxhash64("tokens")}))
     templates = cut_lineage(_templates(lines))
     around = cut_lineage(lines.select("text_key", "place", "before", "after", "line_key").join(templates, "line_key").drop("line_key").distinct())
+    discard(lines, templates)
     contexts = around.groupBy("template", "before", "after").agg(F.count("*").cast("double").alias("n"))
     varied = contexts.groupBy("template").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares")).where(F.col("n") * F.col("n") >= LEAST_CONTEXTS * F.col("squares"))
     texts = around.select("template", "text_key").distinct().groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components
 from tidemark.llm.documents import read_documents
 from tidemark.llm.text import buffers, find_words, mix, slices
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, discard
 
 #: Sets compared in one task at most, and about the bytes of text that a task holds.
 GROUP, TASK_BYTES = 1500, 4 << 20
@@ -191,6 +191,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     by_size = Window.partitionBy("leader", "part").orderBy("n")
     fits = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.lead("n").over(by_size) * percent <= F.col("n") * 100)
     groups = cut_lineage(groups.withColumn("fits", fits).where("fits").drop("fits", "n"))
+    discard(shared)
     texts = docs.select("doc_id", "text").join(groups, "doc_id")
     tasks = max(1, int(groups.count() * 4096 // TASK_BYTES))
     task = F.when(F.col("part") == 0, F.pmod(F.xxhash64("leader"), F.lit(tasks))).otherwise(F.xxhash64("leader", "part"))
