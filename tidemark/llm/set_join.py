@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.documents import read_documents
-from tidemark.llm.text import buffers, find_words, mix, slices
+from tidemark.llm.text import buffers, find_words, free_memory, mix, slices
 from tidemark.session import cut_lineage, discard
 
 #: Sets compared in one task at most, and about the bytes of text that a task holds.
@@ -148,8 +148,10 @@ def _verify(groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Similar pairs of each group as links between documents."""
 
     def run(table: pa.Table) -> pa.Table:
-        column = table.column("text").combine_chunks()
-        values, first = shingle_sets(column if isinstance(column, pa.Array) else column.chunk(0), size)
+        # Slices bound the memory of the word arrays; what stays of them is the sets.
+        parts = [shingle_sets(batch.column("text"), size) for batch in slices(table.select(["text"]).to_batches(), "text")]
+        values = np.concatenate([np.zeros(0, np.uint64), *(v for v, _ in parts)])
+        first = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(f) for _, f in parts)]), dtype=np.int64))
         frame = table.drop(["text", "task"]).to_pandas()
         # A document id may stand for several texts; only the set that was chosen counts.
         frame = frame[_keys(values, first) == frame["key"].to_numpy()].drop_duplicates(["leader", "part", "key"])
@@ -158,6 +160,7 @@ def _verify(groups: DataFrame, size: int, percent: int) -> DataFrame:
             if len(rows) > 1:
                 ids = rows["doc_id"].to_numpy()
                 links += [(ids[a], ids[b]) for a, b in linked_sets([values[first[k] : first[k + 1]] for k in rows.index], percent)]
+        free_memory()
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return groups.groupBy("task").applyInArrow(run, "a long, b long")
