@@ -120,6 +120,22 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert found[80]["text"] is None and found[81]["text"] == ""
 
 
+def test_all_lines_of_a_shared_block_go(spark):
+    """Inner lines of a block have the same neighbours everywhere; copies with new lines around or in them stay."""
+    block, article = prose(300, 45), prose(301, 270).split("\n")
+    own = {k: prose(310 + k, 40 + 7 * k, 5 + k % 7) for k in range(24)}
+    texts = {k: f"{block}\n{own[k]}" if k % 3 == 0 else f"{own[k]}\n{block}" if k % 3 == 1 else f"{own[k]}\n{block}\n{own[k][::-1]}" for k in own}
+    for k in range(12):
+        copy = [*article, " ".join(f"seen{k}" for _ in range(k + 1))]
+        copy[2 * k + 1] = prose(400 + k, 9)
+        texts[100 + k] = "\n".join(copy)
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(table(spark, [(k, t, "en", "a", 1) for k, t in texts.items()])).collect()}
+    for k, t in own.items():
+        assert found[k] == (t if k % 3 < 2 else f"{t}\n{t[::-1]}")
+    for k in range(100, 112):
+        assert len(found[k].split("\n")) >= len(article)
+
+
 def test_lines_share_a_template():
     lines = [line.split() for line in ("user <*> logged in from home", "user <*> logged in from work", "the cat sat on a mat")]
     assert line_templates.merge_lines(lines) == [0, 0, 2]

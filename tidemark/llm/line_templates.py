@@ -3,8 +3,10 @@
 Lines are told apart by their number of tokens and their leading tokens, where
 tokens with digits count as variable fields.  Lines of one leaf that agree in
 most places share a template whose other places are variable.  A template is
-boilerplate if it recurs in many documents between lines of differing lengths;
-lines of copied documents recur together with their neighbours and stay.
+boilerplate if it recurs in many documents between lines of differing lengths,
+or with differing amounts of text before and after it.  The latter holds for
+all lines of a shared block alike, however long the block is.  Lines of copied
+documents keep their neighbours and their place in the text and stay.
 """
 
 from __future__ import annotations
@@ -27,13 +29,16 @@ ALIKE = 0.7
 #: Texts that a boilerplate template occurs in at least, and the effective number (inverse Simpson index) of pairs of
 #: lengths that the lines around it have there. Copies with changed words keep the lengths of their lines.
 LEAST_TEXTS, LEAST_CONTEXTS = 5, 4.0
+#: Share of a text's tokens that must be in lines of its own for the place of its other lines to count.  With less, it
+#: is a copy to which something was added or in which lines were changed.
+LEAST_OWN = 0.2
 #: Stands for every token with a digit.
 VARIABLE = np.uint64(1)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word of every text: text_key, place, tokens, and the numbers of tokens of the lines with
-    words before and after it (0: none).
+    """Every line with a word of every text: text_key, place, tokens, the numbers of tokens of the lines with words
+    before and after it (0: none), and of all the text above and below it.
 
     ``tokens`` holds a 32-bit hash for each token, so that lines keep their places but not their words.
     """
@@ -52,10 +57,12 @@ def _lines(docs: DataFrame) -> DataFrame:
             same = np.append(np.diff(text) == 0, False)  # the next line belongs to the same text
             tokens = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((np.append(first, len(hashes)) * 4).astype(np.int32)), pa.py_buffer((hashes >> np.uint64(32) ^ hashes).astype(np.uint32))])
             places, after, before = line[first] - np.searchsorted(breaks, offsets[text]), np.where(same, np.roll(size, -1), 0), np.where(np.roll(same, 1), np.roll(size, 1), 0)
-            yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in (places, before, after)), tokens], ["text_key", "place", "before", "after", "tokens"])
+            above, below = first - words.first[text], words.first[text + 1] - first - size
+            yield pa.RecordBatch.from_arrays([batch.column("text_key").take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in (places, before, after, above, below)), tokens], ["text_key", *numbers, "tokens"])
 
+    numbers = ["place", "before", "after", "above", "below"]
     keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    return keyed.mapInArrow(run, "text_key long, place int, before int, after int, tokens binary")
+    return keyed.mapInArrow(run, f"text_key long, {', '.join(f'{n} int' for n in numbers)}, tokens binary")
 
 
 def _leaf(tokens: Column, depth: int) -> Column:
@@ -105,17 +112,31 @@ def _templates(lines: DataFrame) -> DataFrame:
     return dealt.withColumn("task", task).groupBy("task").applyInArrow(merge, "line_key long, template long")
 
 
+def _varied(contexts: DataFrame) -> DataFrame:
+    """The templates whose contexts, given as template, x and y, have an effective number of at least LEAST_CONTEXTS."""
+    counts = contexts.groupBy("template", "x", "y").agg(F.count("*").cast("double").alias("n"))
+    sums = counts.groupBy("template").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
+    return sums.where(F.col("n") * F.col("n") >= LEAST_CONTEXTS * F.col("squares")).select("template")
+
+
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
     """text_key and places (from 0) of the boilerplate lines of each distinct text that has some."""
     lines = cut_lineage(_lines(docs).withColumns({"leaf": _leaf(F.col("tokens"), DEPTH), "line_key": F.xxhash64("tokens")}))
     templates = cut_lineage(_templates(lines))
-    around = cut_lineage(lines.select("text_key", "place", "before", "after", "line_key").join(templates, "line_key").drop("line_key").distinct())
+    size = (F.length("tokens") / 4).cast("int").alias("size")
+    around = cut_lineage(lines.select("text_key", "place", "before", "after", "above", "below", size, "line_key").join(templates, "line_key").drop("line_key").distinct())
     discard(lines, templates)
-    contexts = around.groupBy("template", "before", "after").agg(F.count("*").cast("double").alias("n"))
-    varied = contexts.groupBy("template").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares")).where(F.col("n") * F.col("n") >= LEAST_CONTEXTS * F.col("squares"))
-    texts = around.select("template", "text_key").distinct().groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
-    dropped = varied.join(texts, "template")
-    return around.join(dropped.select("template"), "template").groupBy("text_key").agg(F.collect_set("place").alias("places"))
+    # Each template once for each text, at its first line from above and from below.
+    total = F.first(F.col("above") + F.col("size") + F.col("below")).alias("total")
+    once = cut_lineage(around.groupBy("template", "text_key").agg(F.min("above").alias("x"), F.min("below").alias("y"), F.sum("size").alias("size"), total))
+    recurring = once.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).select("template")
+    shared = once.join(recurring, "template")
+    copies = shared.groupBy("text_key").agg(F.sum("size").alias("size"), F.first("total").alias("total")).where(F.col("size") > (1 - LEAST_OWN) * F.col("total"))
+    blocks = _varied(shared.join(copies.select("text_key"), "text_key", "left_anti"))
+    single = _varied(around.select("template", F.col("before").alias("x"), F.col("after").alias("y")))
+    dropped = cut_lineage(single.union(blocks).distinct().join(recurring, "template"))
+    discard(once)
+    return around.join(dropped, "template").groupBy("text_key").agg(F.collect_set("place").alias("places"))
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:
