@@ -141,10 +141,14 @@ def test_lines_share_a_template():
     assert line_templates.merge_lines(lines) == [0, 0, 2]
 
 
-def test_scores_equal_a_model_in_plain_python(spark):
+@pytest.mark.parametrize("per_partition", [katz.PER_PARTITION, 60])
+def test_scores_equal_a_model_in_plain_python(spark, monkeypatch, per_partition):
+    """Also where the pairs of frequent words lie in several partitions."""
+    monkeypatch.setattr(katz, "PER_PARTITION", per_partition)
     draw = random.Random(5)
     rows = [(k, " ".join(draw.choices(WORDS[:12], range(1, 13), k=30)), "train" if k % 4 else "test", "a", 1) for k in range(60)]
     rows += [(100, "Unheard bran", "test", "a", 1), (101, None, "test", "a", 1), (102, "", None, None, None), (1, rows[1][1], "train", "a", 1)]
+    rows += [(110 + k, f"{word} unheard", "test", "a", 1) for k, word in enumerate(WORDS[6:12])]
     texts = [plain_words(r[1]) + ["</s>"] for r in rows]
     learned = [t for t, r in zip(texts, rows, strict=True) if r[2] == "train"]
     single = Counter(w for t in learned for w in t)

@@ -125,9 +125,14 @@ class Block:
         both, self.pair = np.unique(history << np.uint64(32) | self.tokens, return_inverse=True)
         self.history, self.word = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
+    def spread(self, partitions: int, total: int) -> np.ndarray:
+        """Over how many partitions the pairs of each word as history lie: several if it has more than its share of all
+        tokens.  So no more words are spread than there are partitions."""
+        return self.word_count * partitions // max(1, total) + 1
+
     def pair_partitions(self, partitions: int, total: int) -> np.ndarray:
-        """By history; a history with more than its share of all tokens spreads over several partitions by word."""
-        spread = (self.word_count * partitions // max(1, total) + 1)[self.history]
+        """By history; the pairs of a history that is spread are dealt out by word."""
+        spread = self.spread(partitions, total)[self.history]
         part = mix(self.word_id[self.history].astype(np.uint64)) + mix(self.word_id[self.word].astype(np.uint64)) % spread.astype(np.uint64)
         return (part % np.uint64(partitions)).astype(np.int64)
 
@@ -185,7 +190,8 @@ def _count_pairs(table: pa.Table, model: dict) -> pa.Table:
     """Count a partition's pairs over all blocks.
 
     Answers each block with the pairs' counts and, for each of its histories here that unseen words follow, how many
-    followers occurred 1, 2, ... times and the sum of all followers' single-word probabilities.
+    followers occurred 1, 2, ... times and the sum of all followers' single-word probabilities.  These sums are whole for
+    histories that lie in one partition; those of spread histories are given in ``spread``, to be added up.
     """
     rows = sorted(table.to_pylist(), key=lambda r: r["block"])
     history, word = np.concatenate([unpack(r["a"], np.int64) for r in rows]), np.concatenate([unpack(r["b"], np.int64) for r in rows])
@@ -200,13 +206,16 @@ def _count_pairs(table: pa.Table, model: dict) -> pa.Table:
     seen = total > 0
     followers = [np.bincount(owner[seen & (total == c)], minlength=len(owners)) for c in range(1, LARGEST_DISCOUNTED + 1)]
     followers = np.stack([*followers, np.bincount(owner[seen], weight[first][seen], len(owners))], 1).astype(np.float64)
+    wide = np.searchsorted(owners, np.unique(np.concatenate([unpack(r["e"], np.int64) for r in rows])))
+    spread = [{"history": h, "followers": f} for h, f in zip(owners[wide].tolist(), followers[wide].tolist(), strict=True)]
     out = []
     cuts = np.append(0, np.cumsum([int.from_bytes(r["a"][:8], "little") for r in rows]))
     for k, r in enumerate(rows):
         own = slice(cuts[k], cuts[k + 1])
         mine = np.searchsorted(owners, np.unique(history[own][total[which[own]] == 0]))
-        out.append({"part": r["part"], "block": r["block"], "a": pack(total[which[own]]), "b": pack(followers[mine].ravel()), "stats": list(map(float, _counts_of_counts(total))) if k == 0 else None})
-    return pa.Table.from_pylist(out, _schema())
+        out.append({"part": r["part"], "block": r["block"], "a": pack(total[which[own]]), "b": pack(followers[mine].ravel()), "stats": list(map(float, _counts_of_counts(total))) if k == 0 else None, "spread": spread if k == 0 else None})
+    kind = pa.list_(pa.struct([("history", pa.int64()), ("followers", pa.list_(pa.float64()))]))
+    return pa.Table.from_pylist(out, _schema().append(pa.field("spread", kind)))
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -239,15 +248,18 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             block = _words_of(row, word_parts)
             block.make_pairs()
             counts = np.bincount(block.pair[block.learned], minlength=len(block.word))
-            part = block.pair_partitions(pair_parts, model["tokens"])
+            part, spread = block.pair_partitions(pair_parts, model["tokens"]), block.spread(pair_parts, model["tokens"])
             for p, own in split_by(part):
                 h, w = block.history[own], block.word[own]
-                columns = block.word_id[h], block.word_id[w], counts[own], block.word_count[w]
-                yield pa.RecordBatch.from_pydict({"part": [p], "block": [row["block"]]} | {name: [pack(x)] for name, x in zip("abcd", columns, strict=True)})
+                columns = block.word_id[h], block.word_id[w], counts[own], block.word_count[w], np.unique(block.word_id[h[spread[h] > 1]])
+                yield pa.RecordBatch.from_pydict({"part": [p], "block": [row["block"]]} | {name: [pack(x)] for name, x in zip("abcde", columns, strict=True)})
 
-    asked = _answered(blocks, words).mapInArrow(ask_pairs, "part long, block long, a binary, b binary, c binary, d binary")
-    pairs = cut_lineage(asked.groupBy("part").applyInArrow(lambda table: _count_pairs(table, model), _ANSWER))
+    asked = _answered(blocks, words).mapInArrow(ask_pairs, "part long, block long, a binary, b binary, c binary, d binary, e binary")
+    pairs = cut_lineage(asked.groupBy("part").applyInArrow(lambda table: _count_pairs(table, model), f"{_ANSWER}, spread array<struct<history: long, followers: array<double>>>"))
     model["pair_discounts"] = discounts(_added(pairs, LARGEST_DISCOUNTED + 1)).tolist()
+    sums = [F.sum(F.get("s.followers", F.lit(k))) for k in range(LARGEST_DISCOUNTED + 1)]
+    spread = pairs.select(F.explode("spread").alias("s")).groupBy("s.history").agg(*sums).collect()
+    model["spread"] = np.array(sorted(map(tuple, spread)), np.float64).reshape(-1, LARGEST_DISCOUNTED + 2)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -274,6 +286,9 @@ def _score_block(block: Block, answers: dict[int, dict], partitions: int, model:
         unseen = block.history[own][counts[own] == 0]
         ids, at = np.unique(block.word_id[unseen], return_index=True)
         followers[unseen[at]] += unpack(answers[p]["b"], np.float64).reshape(len(ids), LARGEST_DISCOUNTED + 1)
+    wide = np.flatnonzero(block.spread(partitions, model["tokens"]) > 1)
+    wide = wide[np.isin(block.word_id[wide], model["spread"][:, 0])]
+    followers[wide] = model["spread"][np.searchsorted(model["spread"][:, 0], block.word_id[wide]), 1:]
     return _scores(block, counts, followers, model)
 
 
