@@ -136,6 +136,16 @@ def test_all_lines_of_a_shared_block_go(spark):
         assert len(found[k].split("\n")) >= len(article)
 
 
+def test_templates_of_many_lines_are_found(spark, monkeypatch):
+    """More lines begin alike than are merged at once; they differ in an early word, and each is in one text."""
+    monkeypatch.setattr(line_templates, "LEAF_LINES", 12)
+    own = {k: prose(k, 30 + 5 * k, 6 + k % 9) for k in range(60)}
+    rows = [(k, f"Sent to you by {WORDS[k]} for all who read this\n{t}", "en", "a", 1) for k, t in own.items()]
+    rows += [(100 + k, f"Sent to you {prose(500 + k, 8, 8)}\n{prose(600 + k, 40)}", "en", "a", 1) for k in range(30)]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(table(spark, rows)).collect()}
+    assert found == own | {r[0]: r[1] for r in rows[60:]}
+
+
 def test_lines_share_a_template():
     lines = [line.split() for line in ("user <*> logged in from home", "user <*> logged in from work", "the cat sat on a mat")]
     assert line_templates.merge_lines(lines) == [0, 0, 2]

@@ -11,6 +11,7 @@ documents keep their neighbours and their place in the text and stay.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import components
 from tidemark.llm.documents import read_documents
 from tidemark.llm.text import buffers, find_words, slices
 from tidemark.session import cut_lineage, discard
 
-#: Leading tokens that lead to a leaf, and how many more part the lines of a leaf with over LEAF_LINES lines.
-DEPTH, DEEPER, LEAF_LINES = 3, 5, 2000
+#: Leading tokens that lead to a leaf.
+DEPTH = 3
+#: Distinct lines, and bytes of hashed tokens, that are merged at once, about.
+LEAF_LINES, LEAF_BYTES = 2000, 16 << 20
 #: Share of equal places from which lines share a template.
 ALIKE = 0.7
 #: Texts that a boilerplate template occurs in at least, and the effective number (inverse Simpson index) of pairs of
@@ -65,17 +69,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     return keyed.mapInArrow(run, f"text_key long, {', '.join(f'{n} int' for n in numbers)}, tokens binary")
 
 
-def _leaf(tokens: Column, depth: int) -> Column:
-    return F.xxhash64(F.length(tokens), F.substring(tokens, 1, 4 * depth))
+def _leaf(tokens: Column) -> Column:
+    return F.xxhash64(F.length(tokens), F.substring(tokens, 1, 4 * DEPTH))
 
 
-def merge_lines(rows: list) -> list[int]:
-    """The template of each line of a leaf, as the index of the line that began it.
+def merge_templates(lines: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """For each row of numbers the row that began its template, and the templates; -1 stands for a variable place.
 
     A line joins the most similar template if at least ALIKE of its places agree; places that differ become
-    variable.
+    variable.  So that share of a template's places always stays fixed, and equal templates can be merged like lines.
     """
-    lines = np.unique(np.array(rows), return_inverse=True)[1].reshape(len(rows), -1)
+    lines = np.where(lines < 0, -2, lines)  # a variable place agrees with none
     made, begun, found = np.empty_like(lines), [], []
     for k, line in enumerate(lines):
         if begun:
@@ -85,18 +89,24 @@ def merge_lines(rows: list) -> list[int]:
                 made[best][made[best] != line] = -1
                 found.append(begun[best])
                 continue
-        made[len(begun)] = line
+        made[len(begun)] = np.maximum(line, -1)
         begun.append(k)
         found.append(k)
-    return found
+    return found, made[: len(begun)]
+
+
+def merge_lines(rows: list) -> list[int]:
+    """The template of each line of a leaf, as the index of the line that began it."""
+    return merge_templates(np.unique(np.array(rows), return_inverse=True)[1].reshape(len(rows), -1))[0]
 
 
 def _templates(lines: DataFrame) -> DataFrame:
     """line_key and template of every line whose leaf has enough lines for boilerplate."""
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).select("leaf")
     known = cut_lineage(lines.join(leaves, "leaf").groupBy("line_key").agg(F.first("tokens").alias("tokens"), F.first("leaf").alias("leaf")))
-    crowded = known.groupBy("leaf").count().where(F.col("count") > LEAF_LINES).select("leaf", F.lit(True).alias("crowded"))
-    leaf = F.when(F.col("crowded"), _leaf(F.col("tokens"), DEPTH + DEEPER)).otherwise(F.col("leaf"))
+    size = F.sum(F.length("tokens"))
+    loads = known.groupBy("leaf").agg(F.greatest(F.count("*") / LEAF_LINES, size / LEAF_BYTES).alias("load"), size.alias("bytes"))
+    most, total = loads.agg(F.coalesce(F.max("load"), F.lit(0.0)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
 
     def merge(table: pa.Table) -> pa.Table:
         frame = table.to_pandas().sort_values("line_key")
@@ -107,9 +117,48 @@ def _templates(lines: DataFrame) -> DataFrame:
                 template[at] = keys[at][merge_lines(rows)]
         return pa.table({"line_key": pa.array(keys), "template": pa.array(template)})
 
-    task = F.pmod(F.xxhash64("leaf"), F.lit(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4))
-    dealt = known.join(crowded, "leaf", "left").select("line_key", "tokens", leaf.alias("leaf"))
-    return dealt.withColumn("task", task).groupBy("task").applyInArrow(merge, "line_key long, template long")
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, total // LEAF_BYTES)
+    merged = lambda rows: rows.select("line_key", "tokens", "leaf", F.pmod(F.xxhash64("leaf"), F.lit(tasks)).alias("task")).groupBy("task").applyInArrow(merge, "line_key long, template long")
+    if most <= 1:
+        return merged(known)
+    crowded = cut_lineage(loads.where("load > 1").select("leaf", (2 * F.ceil("load")).alias("parts")))
+    return merged(known.join(crowded, "leaf", "left_anti")).unionByName(_crowded_templates(known.join(crowded, "leaf"), 2 * math.ceil(most)))
+
+
+def _crowded_templates(known: DataFrame, most: int) -> DataFrame:
+    """line_key and template of lines whose leaves are too large to merge at once.
+
+    Each leaf is dealt into an even number of ``parts``, ``most`` at the most.  In every round each part is merged with
+    another one, as in a round-robin tournament, and only templates go on to the next; so all of them meet.
+    """
+
+    def merge(table: pa.Table) -> pa.Table:
+        table = table.sort_by("line_key")
+        rows = [np.frombuffer(t, np.uint32) for t in table.column("tokens").to_pylist()]
+        if len({len(r) for r in rows}) > 1:
+            return table.append_column("template", table.column("line_key")).select(names)
+        lines = np.stack(rows).astype(np.int64)
+        found, made = merge_templates(np.where(lines == 0, -1, lines))
+        tokens: list = [None] * len(rows)
+        for k, template in zip(sorted(set(found)), np.maximum(made, 0).astype(np.uint32), strict=True):
+            tokens[k] = template.tobytes()
+        table = table.set_column(table.schema.get_field_index("tokens"), "tokens", pa.array(tokens, pa.binary()))
+        return table.append_column("template", table.column("line_key").take(pa.array(found))).select(names)
+
+    names = ["leaf", "parts", "part", "line_key", "tokens", "template"]
+    rest = known.withColumn("part", F.pmod(F.xxhash64("line_key"), "parts"))
+    last, links, stored = F.col("parts") - 1, None, None
+    for k in range(most - 1):
+        pair = F.when(F.col("part") == last, F.lit(k)).otherwise(F.least("part", F.pmod(2 * k - F.col("part"), last)))
+        met = rest.where(last > k).groupBy("leaf", pair.alias("pair"))
+        new = cut_lineage(met.applyInArrow(lambda key, table: merge(table), "leaf long, parts long, part long, line_key long, tokens binary, template long"))
+        joined = new.where("template != line_key").select(F.col("line_key").alias("a"), F.col("template").alias("b"))
+        both = cut_lineage(joined if links is None else links.unionByName(joined))
+        if links is not None:
+            discard(links, stored)
+        links, stored, rest = both, new, new.where("template = line_key").drop("template")
+    found = components(links)
+    return known.join(found, known["line_key"] == found["node"], "left").select("line_key", F.coalesce("component", "line_key").alias("template"))
 
 
 def _varied(contexts: DataFrame) -> DataFrame:
@@ -121,7 +170,7 @@ def _varied(contexts: DataFrame) -> DataFrame:
 
 def boilerplate_lines(docs: DataFrame) -> DataFrame:
     """text_key and places (from 0) of the boilerplate lines of each distinct text that has some."""
-    lines = cut_lineage(_lines(docs).withColumns({"leaf": _leaf(F.col("tokens"), DEPTH), "line_key": F.xxhash64("tokens")}))
+    lines = cut_lineage(_lines(docs).withColumns({"leaf": _leaf(F.col("tokens")), "line_key": F.xxhash64("tokens")}))
     templates = cut_lineage(_templates(lines))
     size = (F.length("tokens") / 4).cast("int").alias("size")
     around = cut_lineage(lines.select("text_key", "place", "before", "after", "above", "below", size, "line_key").join(templates, "line_key").drop("line_key").distinct())
