@@ -93,6 +93,17 @@ def test_repeated_passages(spark):
     assert all(r["last_word"] - r["first_word"] >= 49 and r["similarity"] >= 0.8 for r in found)
 
 
+def test_passages_like_none_of_the_sources_are_found(spark):
+    """Pairs of edited versions are alike, but each pair is unlike all others that hold the same sentences."""
+    common, texts = prose(930, 44, 99), {}
+    for k in range(30):
+        version = f"{prose(1000 + k, 9, 99)} {common} {prose(1100 + k, 9, 99)}"
+        texts[2 * k], texts[2 * k + 1] = (f"{prose(1200 + 2 * k + i, 60)} {version} {prose(1300 + 2 * k + i, 60)}" for i in range(2))
+    found = passages.repeated_passages(table(spark, [(k, t, "en", "a", 1) for k, t in texts.items()])).collect()
+    pairs = {frozenset((r["doc_id"], r["source_doc_id"])) for r in found}
+    assert pairs == {frozenset((2 * k, 2 * k + 1)) for k in range(30)}
+
+
 def test_compact_windows_equal_the_tree():
     draw = np.random.default_rng(3)
     for _ in range(30):
