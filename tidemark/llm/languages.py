@@ -32,6 +32,11 @@ def learn_dictionaries(docs: DataFrame, size: int = 65_536, most: int = 400) ->
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row a language
+    if not sizes:
+        return {}
+    # Twice the texts needed are drawn where they lie, so that only they are shuffled.
+    share = F.create_map(*(F.lit(v) for lang, count in sizes.items() for v in (lang, 2 * most / count)))[F.col("lang")]
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < share * (1 << 32))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.length("text"), F.xxhash64("text"))
     drawn = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
     parts: dict[str, list[bytes]] = {lang: [] for lang in sorted(sizes, key=lambda lang: (-sizes[lang], lang))}
