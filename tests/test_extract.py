@@ -9,6 +9,7 @@ import datetime as dt
 
 import pytest
 
+from tidemark.operators.extract import announcements
 from tidemark.plans import pages as PG
 
 T0 = dt.datetime(2024, 1, 2, 10, 0, 0)
@@ -38,13 +39,14 @@ MEMBERS = """<html><body>
 </body></html>"""
 
 POSITIONS = """<html><body>
-<table><tr><th>Sym</th><th>Name</th></tr>
+<table><tr><th>Sym</th><th>Name</th></tr><tr><td>NOT</td><td>Not a member table</td></tr></table>
+<table><tr><th>Ticker symbol</th><th>Name of company</th></tr>
 <tr><td>AAA</td><td> Alpha </td></tr>
 <tr><td>bbb</td><td></td></tr>
 <tr><td>Too Long Name</td><td>x</td></tr>
 <tr><td>ONLY</td></tr>
 <tr><td>CC.D</td><td>Cee</td><td>extra</td></tr></table>
-<table><tr><td>ZZ</td><td>Zed</td></tr></table>
+<table><tr><th>Company (ticker)</th></tr><tr><th>AA</th><td>&nbsp;<a href="/z">zz</a></td><td>Zed &amp; Co</td></tr></table>
 </body></html>"""
 
 LINKS = """<html><body><div>
@@ -75,6 +77,8 @@ def folder(spark, tmp_path_factory):
     ]
     schema = "url string, source_type string, title string, published_date date, fetched_at timestamp, html string"
     spark.createDataFrame(rows, schema).write.parquet(str(path / "news_pages.parquet"))
+    listed = "<table><tr><th>Ticker</th><th>Company</th></tr><tr><td>lst</td><td>Listed</td></tr></table>"
+    spark.createDataFrame([("https://list.test/x", "MANUAL", None, None, T0, listed)], schema).write.parquet(str(path / "listing_pages.parquet"))
     return str(path)
 
 
@@ -107,7 +111,7 @@ def test_change_events_start_year(spark, folder):
 def test_members_by_header(spark, folder):
     got = sorted(
         (r["url"], r["pos"], r["symbol"], r["name"], r["sector"])
-        for r in PG.extract_members_by_header(spark, folder).collect()
+        for r in PG.extract_members_by_header(spark, folder).filter("url LIKE '%/members'").collect()
     )
     u = "https://t.test/members"
     assert got == [(u, 1, "FOO", "Foo Inc", "Tech"), (u, 2, "BAR", "Bar Co", None), (u, 4, "BRK.B", None, "Fin")]
@@ -119,19 +123,16 @@ def test_members_by_position(spark, folder):
         for r in PG.extract_members_by_position(spark, folder).collect()
     )
     u, m = "https://t.test/positions", "https://t.test/members"
-    # a company name that upper-cases to a valid ticker counts, as the rule
-    # says; a row's own cells count, so a row under a date spanning rows
-    # starts with its ticker
+    # a company name that upper-cases to a valid ticker counts, as the rule says
     assert got == sorted([
-        ("https://t.test/changes", 2, 3, "DDD", "Delta"),
-        (u, 1, 1, "AAA", "Alpha"),
-        (u, 1, 2, "BBB", None),
-        (u, 1, 5, "CC.D", "Cee"),
-        (u, 2, 1, "ZZ", "Zed"),
-        (m, 1, 1, "NOPE", "NOPE"),
+        (u, 2, 1, "AAA", "Alpha"),
+        (u, 2, 2, "BBB", None),
+        (u, 2, 5, "CC.D", "Cee"),
+        (u, 3, 1, "ZZ", "Zed & Co"),
         (m, 2, 1, "BAD", "TOOLONGX"),
         (m, 3, 3, "JUNK", "1234"),
         (m, 4, 1, "LATER", "LATE"),
+        ("https://list.test/x", 1, 1, "LST", "Listed"),
     ])
 
 
@@ -160,6 +161,21 @@ def test_announcements(spark, folder):
     assert r["effective_session"] == "PRIOR_TO_OPEN"
 
 
+# Announcements made up for the test: company names that begin like, or are, words for joining and leaving.
+NAMES = [
+    ("will be added: Dropbox (Nasdaq: DBX), Acme (NYSE: ACM). To be removed: Enterprise Works (NYSE: ENT), Beta (NYSE: BET).", ["DBX", "ACM"], ["ENT", "BET"]),
+    ("Additions: Exit Realty (NYSE: EXR). Additional notes follow at this address. Drop Inc (NYSE: DRP).", ["EXR", "DRP"], []),
+    ("Foo leaves the index, see Join Corp (NYSE: JN), Included Health (NYSE: INC) and Added Value (NYSE: AV).", [], ["JN", "INC", "AV"]),
+    ("REMOVED - Old (NYSE: OLD)\nADDED to the index New (NYSE: NEW)", ["NEW"], ["OLD"]),
+]
+
+
+def test_company_names_are_no_cues(spark):
+    texts = spark.createDataFrame([(str(k), T0, text) for k, (text, _, _) in enumerate(NAMES)], "url string, fetched_at timestamp, text string")
+    found = {r["url"]: (r["added"], r["removed"]) for r in announcements(texts).collect()}
+    assert found == {str(k): (added, removed) for k, (_, added, removed) in enumerate(NAMES)}
+
+
 # Markup made up for the test: cells, rows and tables left open, a table inside a cell, markup inside a ticker, a
 # dividing header row, spans far past the table's end, and a script.
 ODD_CHANGES = """<table><tr><th>Date<th>Added<th>Removed

@@ -13,7 +13,7 @@ from tidemark.plans import prices as PP
 
 def test_chain_equals_its_parts(spark, tmp_path):
     folder = data_dir("sf0.01")
-    asof = spark.read.parquet(f"{folder}/holdings_feed.parquet").agg(F.max("as_of_date")).first()[0]
+    asof = max(spark.read.parquet(f"{folder}/{name}.parquet").agg(F.max("as_of_date")).first()[0] for name in ("holdings_feed", "holdings_full"))
     got = {
         r["symbol"]: (r["bars"], r["first_bar"], r["last_bar"])
         for r in PP.refresh_member_prices(spark, folder, warehouse_root=str(tmp_path / "wh"), min_size=2).collect()

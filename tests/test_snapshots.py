@@ -17,10 +17,20 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same
+from tidemark.operators import membership as M
 from tidemark.plans import membership as PM
+from tidemark.sources.landed import Landed, one_feed
+from tidemark.storage import Warehouse
 from tidemark.streaming import jobs as SJ
+from tidemark.tables import CONSTITUENTS
 
 GATES = [(2, 0.6), (2, 1.0), (3, 0.9)]
+INTERVAL_GATES = [*GATES, (80, 0.6)]
+
+
+def both_feeds(spark, folder):
+    lt = Landed(spark, folder)
+    return M.parse_holdings(one_feed(lt.holdings_feed, lt.holdings_full)).collect()
 
 
 def _snapshots(rows):
@@ -99,10 +109,10 @@ def test_gate_matches_model(spark, sf, min_size, ratio):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-@pytest.mark.parametrize("min_size,ratio", GATES)
+@pytest.mark.parametrize("min_size,ratio", INTERVAL_GATES)
 def test_apply_snapshots_matches_model(spark, sf, min_size, ratio, tmp_path):
     folder = data_dir(sf)
-    snaps = _snapshots(PM.parse_holdings(spark, folder).collect())
+    snaps = _snapshots(both_feeds(spark, folder))
     want = model_intervals(snaps, min_size, ratio)
     root = str(tmp_path / "wh")
     got = _rows(PM.apply_snapshots(spark, folder, min_size, ratio, warehouse_root=root))
@@ -111,12 +121,6 @@ def test_apply_snapshots_matches_model(spark, sf, min_size, ratio, tmp_path):
     assert _rows(PM.apply_snapshots(spark, folder, min_size, ratio, warehouse_root=root)) == want
 
 
-def test_default_floor_rejects_small_snapshots(spark):
-    folder = data_dir("sf0.01")
-    assert PM.apply_snapshots(spark, folder).count() == 0
-    assert PM.gate_snapshots(spark, folder).filter("accepted").count() == 0
-
-
 def _late(raw_rows):
     arrival = {}
     for r in raw_rows:
@@ -129,20 +133,55 @@ def _late(raw_rows):
     }
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_stream_snapshots_equals_model_across_batches_and_restart(spark, sf, tmp_path):
+@pytest.mark.parametrize("sf,min_size,ratio", [("sf0.01", 2, 1.0), ("odd", 2, 1.0), ("sf0.01", 80, 0.6)])
+def test_stream_snapshots_equals_model_across_batches_and_restart(spark, sf, min_size, ratio, tmp_path):
     folder = data_dir(sf)
-    raw = spark.read.parquet(os.path.join(folder, "holdings_feed.parquet"))
+    feeds = {name: spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("holdings_feed", "holdings_full")}
     # land the rows as several files in arrival order, so that snapshots are cut across files
-    landed = raw.withColumn("bucket", F.ntile(6).over(Window.orderBy("landed_at", "ord")))
-    src = tmp_path / "landing"
-    buckets = [r["bucket"] for r in landed.select("bucket").distinct().orderBy("bucket").collect()]
+    landed = {name: feed.withColumn("bucket", F.ntile(4).over(Window.orderBy("landed_at", "ord"))) for name, feed in feeds.items()}
+    sources = [str(tmp_path / name / "b*") for name in landed]
+    for part in ((1, 2), (3, 4)):
+        for name, feed in landed.items():
+            for b in part:
+                feed.filter(F.col("bucket") == b).drop("bucket").coalesce(1).write.parquet(str(tmp_path / name / f"b{b}"))
+        got = SJ.stream_snapshots(spark, folder, min_size, ratio, str(tmp_path / "wh"), *sources, max_files=1)
+    late = frozenset(_late([r for feed in feeds.values() for r in feed.collect()]))
+    want = model_intervals(_snapshots(both_feeds(spark, folder)), min_size, ratio, skip=late)
+    assert _rows(got) == want and want
+
+
+def _cut(rows, columns=("index_code", "symbol", "start_date", "end_date", "company_name")):
+    return sorted((tuple(r[c] for c in columns) for r in rows.collect()), key=repr)
+
+
+def test_streams_keep_rebuilt_intervals(spark, tmp_path):
+    folder, root = data_dir("sf0.01"), str(tmp_path / "wh")
+    rebuilt = _cut(PM.rebuild_membership(spark, folder, warehouse_root=root))
+    SJ.stream_change_events(spark, folder, warehouse_root=root)
+    assert _cut(Warehouse(spark, root).read(CONSTITUENTS)) == rebuilt
+    # no streamed snapshot passes the default floor or is newer than the seed, but for indexes the rebuild had not
+    indexes = {r[0] for r in rebuilt}
+    kept = SJ.stream_snapshots(spark, folder, warehouse_root=root)
+    assert _cut(kept.filter(F.col("index_code").isin(*indexes))) == rebuilt
+
+
+def test_stream_applies_newer_snapshots_to_stored_intervals(spark, tmp_path):
+    """Made-up holdings: a seed of three members, then a snapshot in which one left and one joined."""
+    day, landed = dt.date(2024, 3, 1), dt.datetime(2024, 3, 1, 20)
+    schema = "ord long, index_code string, as_of_date date, fund_ticker string, holding_ticker string, name string, sector string, weight double, landed_at timestamp"
+
+    def lines(symbols, k):
+        return [(100 * k + n, "AAA50", day + dt.timedelta(days=k), "FND", s, f"{s} Inc", None, 1.0, landed + dt.timedelta(days=k)) for n, s in enumerate(symbols)]
+
+    for folder, k, symbols in (("seed", 0, "ABC"), ("next", 5, "BCD")):
+        spark.createDataFrame(lines(symbols, k), schema).write.parquet(str(tmp_path / folder / "holdings_feed.parquet"))
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / folder / "holdings_full.parquet"))
+    spark.read.parquet(f"{data_dir('sf0.01')}/change_events.parquet").limit(0).write.parquet(str(tmp_path / "seed/change_events.parquet"))
     root = str(tmp_path / "wh")
-    first_half, second_half = buckets[: len(buckets) // 2], buckets[len(buckets) // 2 :]
-    for part in (first_half, second_half):
-        for b in part:
-            landed.filter(F.col("bucket") == b).drop("bucket").coalesce(1).write.parquet(str(src / f"b{b:02d}"))
-        got = SJ.stream_snapshots(spark, folder, 2, 1.0, warehouse_root=root, source=str(src / "b*"), max_files=1)
-    snaps = _snapshots(PM.parse_holdings(spark, folder).collect())
-    want = model_intervals(snaps, 2, 1.0, skip=frozenset(_late(raw.collect())))
-    assert _rows(got) == want
+    PM.rebuild_membership(spark, str(tmp_path / "seed"), warehouse_root=root)
+    for run in range(2):  # the second stream starts anew and replays the same file
+        sources = [str(tmp_path / "next" / name) for name in ("holdings_feed.parquet", "holdings_full.parquet")]
+        got = SJ.stream_snapshots(spark, str(tmp_path / "next"), 2, 0.6, root, *sources)
+        start, cut = dt.date(1900, 1, 1), day + dt.timedelta(days=1)
+        assert _cut(got, ("symbol", "start_date", "end_date")) == [("A", start, cut), ("B", start, None), ("C", start, None), ("D", cut, None)]
+        os.rename(os.path.join(root, "_streams"), tmp_path / f"streams{run}")

@@ -13,8 +13,9 @@ from tidemark.operators import prices as P
 from tidemark.operators.merge import first_by
 from tidemark.plans.common import as_date, landed, log, warehouse
 from tidemark.plans.prices import REFRESH_EQUITY_BARS_SQL
-from tidemark.session import cut_lineage
-from tidemark.tables import CHANGE_LOG, CONSTITUENTS, SNAPSHOTS, SOURCES, UNIVERSE
+from tidemark.session import cut_lineage, discard
+from tidemark.sources.landed import one_feed
+from tidemark.tables import CHANGE_LOG, CONSTITUENTS, CONSTITUENTS_BEFORE, HOLDINGS, SNAPSHOTS, SNAPSHOTS_BEFORE, SOURCES, UNIVERSE
 
 INTERVAL_COLUMNS = [
     "index_code",
@@ -275,7 +276,15 @@ def rebuild_membership(spark: SparkSession, landed_dir: str, warehouse_root: str
     stored_log = wh.read(CHANGE_LOG).join(indexes, "index_code", "left_semi")
     intervals = M.rebuild_intervals(stored_log, seed.join(indexes, "index_code", "left_semi"))
     rebuilt = [tuple(r) for r in indexes.collect()]  # as many rows as there are indexes
-    return wh.overwrite(CONSTITUENTS, intervals, emptied=rebuilt).select(*INTERVAL_COLUMNS)
+    written = wh.overwrite(CONSTITUENTS, intervals, emptied=rebuilt)
+    if wh.exists(HOLDINGS):  # a stream that follows their snapshots goes on from the new intervals
+        wh.overwrite(HOLDINGS, wh.read(HOLDINGS).limit(0), emptied=rebuilt)
+    return written.select(*INTERVAL_COLUMNS)
+
+
+def stored_seed(wh) -> DataFrame:
+    """Member rows of all accepted snapshots in the warehouse; a rebuild starts from each index's newest."""
+    return wh.read(SNAPSHOTS).filter("accepted AND NOT late").withColumnRenamed("company_name", "name")
 
 
 def _intervals(spark: SparkSession, landed_dir: str, warehouse_root: str | None) -> DataFrame:
@@ -572,92 +581,87 @@ GROUP BY ALL
 
 # -- snapshots applied to intervals -------------------------------------------
 
-def apply_snapshot_rows(
-    wh, members: DataFrame, min_size: int = 80, ratio: float = 0.6, late: DataFrame | None = None
-) -> dict:
-    """Gate new snapshots, store them, and apply the accepted ones to the
-    interval table of the warehouse.
+def next_state(
+    members: DataFrame, stored: DataFrame, intervals: DataFrame, min_size: int, ratio: float, late: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What snapshots change in a stored state.
 
-    ``members`` are parsed snapshot rows, possibly of several dates per
-    index, newer than what is stored (older dates are stored as late and not
-    applied).  ``late`` optionally lists (index_code, as_of_date) snapshots
-    to store flagged and never apply.  Returns the opened, closed and
-    continued counts.
+    ``members`` are parsed snapshot rows, ``stored`` the snapshot rows and
+    ``intervals`` the membership intervals there are.  Snapshots of a stored
+    date are ignored.  Those older than the last applied one, and those that
+    ``late`` lists as (index_code, as_of_date), are flagged and never applied.
+
+    Returns the new snapshot rows with their verdicts, all intervals of the
+    indexes that an accepted snapshot touches, and the changed intervals.
+    Other indexes have no rows in the last two, so their intervals can stay.
     """
-    stored = wh.read(SNAPSHOTS)
+    date = ["index_code", "as_of_date"]
     applied = stored.filter(F.col("accepted") & ~F.col("late"))
     last_applied = applied.groupBy("index_code").agg(F.max("as_of_date").alias("last_date"))
-    members = members.join(stored.select("index_code", "as_of_date").distinct(), ["index_code", "as_of_date"], "left_anti")
-    keyed = members.join(last_applied, "index_code", "left")
-    stale = F.col("last_date").isNotNull() & (F.col("as_of_date") <= F.col("last_date"))
-    late_pairs = keyed.filter(stale).select("index_code", "as_of_date").distinct()
+    members = members.join(stored.select(*date).distinct(), date, "left_anti")
+    stale = members.join(last_applied, "index_code").filter(F.col("as_of_date") <= F.col("last_date"))
+    late_pairs = stale.select(*date).distinct()
     if late is not None:
-        late_pairs = late_pairs.unionByName(late.select("index_code", "as_of_date")).distinct()
-    fresh = members.join(late_pairs, ["index_code", "as_of_date"], "left_anti")
-
-    prior_sizes = (
-        applied.join(last_applied.withColumnRenamed("last_date", "as_of_date"), ["index_code", "as_of_date"], "left_semi")
-        .groupBy("index_code")
-        .agg(F.count_distinct("symbol").alias("size"))
-    )
-    verdict = M.gate_snapshots(M.snapshot_sizes(fresh), min_size, ratio, prior=prior_sizes)
-    accepted = verdict.filter("accepted").select("index_code", "as_of_date")
-
-    # gate first, then store every snapshot with its verdict
+        late_pairs = late_pairs.unionByName(late.select(*date)).distinct()
+    # staged, as all that follows reads them several times
+    fresh = cut_lineage(members.join(late_pairs, date, "left_anti"))
+    last_rows = cut_lineage(applied.join(last_applied.withColumnRenamed("last_date", "as_of_date"), date, "left_semi"))
+    prior_sizes = last_rows.groupBy("index_code").agg(F.count_distinct("symbol").alias("size"))
+    verdict = cut_lineage(M.gate_snapshots(M.snapshot_sizes(fresh), min_size, ratio, prior=prior_sizes))
     flagged = (
-        members.join(verdict.select("index_code", "as_of_date", "accepted"), ["index_code", "as_of_date"], "left")
-        .join(late_pairs.withColumn("late", F.lit(True)), ["index_code", "as_of_date"], "left")
+        members.join(verdict.select(*date, "accepted"), date, "left")
+        .join(late_pairs.withColumn("late", F.lit(True)), date, "left")
         .select(
-            "index_code", "as_of_date", "symbol", F.col("name").alias("company_name"), "sector", "weight",
+            *date, "symbol", F.col("name").alias("company_name"), "sector", "weight",
             F.coalesce("accepted", F.lit(False)).alias("accepted"),
             F.coalesce("late", F.lit(False)).alias("late"),
         )
     )
 
-    previous = (
-        applied.join(last_applied.withColumnRenamed("last_date", "as_of_date"), ["index_code", "as_of_date"], "left_semi")
-        .select("index_code", "as_of_date", "symbol", F.col("company_name").alias("name"), "sector")
-    )
-    ivals = wh.read(CONSTITUENTS)
-    stored_open = ivals.filter(F.col("end_date").isNull())
-    # materialise everything derived from the stored tables before writing them
+    previous = last_rows.select(*date, "symbol", F.col("company_name").alias("name"), "sector")
+    stored_open = intervals.filter(F.col("end_date").isNull())
+    accepted = verdict.filter("accepted").select(*date)
+    # materialised, as the caller writes the tables that it derives from
     changes = cut_lineage(M.apply_snapshots(fresh, accepted, stored_open=stored_open, previous=previous))
-    flagged = cut_lineage(flagged)
-
-    touched = changes.select("index_code").distinct()
     # stored open rows continued by a run are replaced by their updated version
-    carried = changes.select("index_code", "symbol", "start_date").join(
-        stored_open.select("index_code", "symbol", "start_date"), ["index_code", "symbol", "start_date"], "left_semi"
-    )
-    keep_rows = (
-        ivals.join(touched, "index_code", "left_semi")
-        .join(carried.withColumn("_carried", F.lit(True)), ["index_code", "symbol", "start_date"], "left")
+    row = ["index_code", "symbol", "start_date"]
+    carried = changes.select(*row).join(stored_open.select(*row), row, "left_semi")
+    kept = (
+        intervals.join(changes.select("index_code").distinct(), "index_code", "left_semi")
+        .join(carried.withColumn("_carried", F.lit(True)), row, "left")
         .filter(F.col("_carried").isNull() | F.col("end_date").isNotNull())
         .drop("_carried")
     )
-    new_table = keep_rows.unionByName(changes.drop("change"), allowMissingColumns=True)
-    counts = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    return cut_lineage(flagged), kept.unionByName(changes.drop("change"), allowMissingColumns=True), changes
+
 
+def apply_snapshot_rows(wh, members: DataFrame, min_size: int = 80, ratio: float = 0.6) -> dict:
+    """Gate new snapshots, store them, and apply the accepted ones to the
+    interval table of the warehouse.  Returns the opened, closed and
+    continued counts."""
+    flagged, intervals, changes = next_state(members, wh.read(SNAPSHOTS), wh.read(CONSTITUENTS), min_size, ratio)
+    counts = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
     wh.append(SNAPSHOTS, flagged)
-    wh.overwrite(CONSTITUENTS, new_table)
+    wh.overwrite(CONSTITUENTS, intervals)
+    discard(flagged, changes)
     log.info("apply_snapshots: %s", counts)
     return counts
 
 
-def replace_snapshots(wh, members: DataFrame, late: DataFrame, indexes: list[tuple], min_size: int, ratio: float) -> None:
+def follow_snapshots(wh, members: DataFrame, late: DataFrame, indexes: list[tuple], min_size: int, ratio: float) -> None:
     """Store all snapshots of ``indexes`` with their verdicts, and the
-    intervals that follow from those in time and accepted.
+    intervals that follow when those in time and accepted are applied to the
+    state that these indexes had in the tables before they were followed.
 
-    ``members`` holds every snapshot row of these indexes, ``late`` (with a
-    true column ``late``) the snapshots never to apply.
+    ``members`` holds every snapshot row of these indexes that arrived since.
     """
-    date = ["index_code", "as_of_date"]
-    on_time = members.join(late, date, "left_anti")
-    verdict = M.gate_snapshots(M.snapshot_sizes(on_time), min_size, ratio).select(*date, "accepted")
-    flagged = members.join(verdict, date, "left").join(late, date, "left").withColumnRenamed("name", "company_name")
-    flags = {c: F.coalesce(c, F.lit(False)) for c in ("accepted", "late")}
-    wh.overwrite(SNAPSHOTS, flagged.withColumns(flags), emptied=indexes)
-    wh.overwrite(CONSTITUENTS, snapshot_intervals(on_time, min_size, ratio), emptied=indexes)
+    followed = members.select("index_code").distinct()
+    snapshots, intervals = (wh.read(spec).join(followed, "index_code", "left_semi") for spec in (SNAPSHOTS_BEFORE, CONSTITUENTS_BEFORE))
+    flagged, changed, changes = next_state(members, snapshots, intervals, min_size, ratio, late)
+    untouched = intervals.join(changes.select("index_code").distinct(), "index_code", "left_anti")
+    wh.overwrite(SNAPSHOTS, snapshots.unionByName(flagged, allowMissingColumns=True), emptied=indexes)
+    wh.overwrite(CONSTITUENTS, changed.unionByName(untouched), emptied=indexes)
+    discard(flagged, changes)
 
 
 def apply_snapshots(
@@ -668,21 +672,13 @@ def apply_snapshots(
     wh = warehouse(spark, warehouse_root, "apply_snapshots")
     wh.ensure(SNAPSHOTS)
     wh.ensure(CONSTITUENTS)
-    members = M.parse_holdings(landed(spark, landed_dir).holdings_feed)
-    apply_snapshot_rows(wh, members, min_size, ratio)
+    lt = landed(spark, landed_dir)
+    apply_snapshot_rows(wh, M.parse_holdings(one_feed(lt.holdings_feed, lt.holdings_full)), min_size, ratio)
     return wh.read(CONSTITUENTS).select(
         "index_code", "symbol", "start_date", "end_date", "company_name", "sector", "last_verified_asof"
     )
 
 
-def snapshot_intervals(members: DataFrame, min_size: int = 80, ratio: float = 0.6) -> DataFrame:
-    """Intervals from snapshots starting from an empty table, computed
-    without writing (same result as ``apply_snapshots``)."""
-    verdict = M.gate_snapshots(M.snapshot_sizes(members), min_size, ratio)
-    accepted = verdict.filter("accepted").select("index_code", "as_of_date")
-    return M.apply_snapshots(members, accepted).drop("change")
-
-
 MEMBER_BAR_PANEL_SQL = _member_bar_panel_sql()
 
 MEMBER_COVERAGE_SQL = _member_coverage_sql()

@@ -11,6 +11,7 @@ from tidemark.operators import prices as P
 from tidemark.operators.merge import last_by
 from tidemark.plans.common import as_date, landed, log, warehouse
 from tidemark.session import cut_lineage
+from tidemark.sources.landed import one_feed
 from tidemark.storage import Warehouse
 from tidemark.tables import CRYPTO, CRYPTO_BARS, EQUITIES, EQUITY_BARS, PRIMARY_SYMBOLS
 
@@ -503,9 +504,9 @@ def refresh_member_prices(
     from tidemark.tables import SNAPSHOTS
 
     wh.ensure(SNAPSHOTS)
-    members = PM.M.parse_holdings(lt.holdings_feed)
-    PM.apply_snapshot_rows(wh, members, min_size, ratio)
-    d = as_date(asof) or lt.holdings_feed.agg(F.max("as_of_date")).first()[0]
+    holdings = one_feed(lt.holdings_feed, lt.holdings_full)
+    PM.apply_snapshot_rows(wh, PM.M.parse_holdings(holdings), min_size, ratio)
+    d = as_date(asof) or holdings.agg(F.max("as_of_date")).first()[0]
     universe = PM.member_universe(wh.read(CONSTITUENTS), index_code, d)
     load_prices_for(wh, lt, universe, None)
     return _bar_stats(read_equity_bars(wh), universe, utc_date("ts"))

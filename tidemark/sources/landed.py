@@ -8,6 +8,7 @@ landed (mostly raw text); parsing happens in the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LANDED_TABLES = (
     "bar_feed",
@@ -22,6 +23,8 @@ LANDED_TABLES = (
     "news_pages",
     "symbol_meta",
     "watchlist",
+    "holdings_full",
+    "listing_pages",
 )
 
 
@@ -45,3 +48,9 @@ class Landed:
         if name in LANDED_TABLES:
             return read_landed(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def one_feed(holdings_feed: DataFrame, holdings_full: DataFrame) -> DataFrame:
+    """Both holdings tables as one feed in file order; of equal ``ord`` the row of ``holdings_feed`` comes first."""
+    first = holdings_feed.withColumn("ord", F.col("ord") * 2)
+    return first.unionByName(holdings_full.withColumn("ord", F.col("ord") * 2 + 1))

@@ -7,7 +7,7 @@ out-of-order merges idempotent; they follow the declared columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -163,6 +163,9 @@ SNAPSHOTS = TableSpec(
     ("index_code", "as_of_date", "symbol"),
     ("index_code",),
 )
+# What indexes had in these two tables before their snapshots were followed as a stream.
+SNAPSHOTS_BEFORE = replace(SNAPSHOTS, name="market_indices.seed_snapshots_before")
+CONSTITUENTS_BEFORE = replace(CONSTITUENTS, name="market_indices.index_constituents_before")
 UNIVERSE = TableSpec(
     "market_indices.universe",
     _schema(("index_code", S, False), ("asof", DT, True), ("symbol", S, False), ("asset_type", S, False)),
@@ -194,4 +197,4 @@ STORED_TABLES = (
     SNAPSHOTS,
 )
 
-BY_NAME = {t.name: t for t in STORED_TABLES + (PRIMARY_SYMBOLS, UNIVERSE, HOLDINGS)}
+BY_NAME = {t.name: t for t in STORED_TABLES + (PRIMARY_SYMBOLS, UNIVERSE, HOLDINGS, SNAPSHOTS_BEFORE, CONSTITUENTS_BEFORE)}
