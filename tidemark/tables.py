@@ -180,6 +180,20 @@ HOLDINGS = TableSpec(
     ("index_code",),
 )
 
+# Landings that incremental loads have taken rows from, and the latest stored date of each series.
+LANDINGS = TableSpec(
+    "loads.landings",
+    _schema(("feed", S, False), ("landed_at", TS, False), ("landing_id", L, False)),
+    ("feed", "landed_at", "landing_id"),
+    ("feed",),
+)
+MARKS = TableSpec(
+    "loads.marks",
+    _schema(("dataset", S, False), ("series", S, False), ("mark", DT, False)),
+    ("dataset", "series"),
+    ("dataset",),
+)
+
 STORED_TABLES = (
     EQUITIES,
     EQUITY_BARS,
@@ -197,4 +211,4 @@ STORED_TABLES = (
     SNAPSHOTS,
 )
 
-BY_NAME = {t.name: t for t in STORED_TABLES + (PRIMARY_SYMBOLS, UNIVERSE, HOLDINGS, SNAPSHOTS_BEFORE, CONSTITUENTS_BEFORE)}
+BY_NAME = {t.name: t for t in STORED_TABLES + (PRIMARY_SYMBOLS, UNIVERSE, HOLDINGS, SNAPSHOTS_BEFORE, CONSTITUENTS_BEFORE, LANDINGS, MARKS)}
