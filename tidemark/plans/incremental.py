@@ -116,15 +116,16 @@ def load_new_landings(spark: SparkSession, landed_dir: str, warehouse_root: str
     wh, lt = warehouse(spark, warehouse_root, "load_new_landings"), landed(spark, landed_dir)
     parts = []
     for data in datasets(lt.calendar_days):
-        feeds, found = [], []
+        feeds, found = [], {}
         for name in data.feeds:
             rows = getattr(lt, name)
             rows = rows if until is None else rows.where(F.col("landed_at") < F.lit(until).cast("timestamp"))
             new_rows, new = unread(wh, name, rows)
             feeds.append(rows if start and data.name == "equity" else new_rows)
-            found.append(new.withColumn("feed", F.lit(name)))
+            found[name] = new
         report = load_dataset(wh, data, feeds, start if data.name == "equity" else None)
-        wh.append(LANDINGS, reduce(DataFrame.unionByName, found))
+        wh.append(LANDINGS, reduce(DataFrame.unionByName, [new.withColumn("feed", F.lit(name)) for name, new in found.items()]))
+        discard(*found.values())
         totals = wh.read(data.table).groupBy(F.col(data.series).alias("series")).agg(F.count("*").alias("stored_rows"), F.max(data.day).alias("last_date"))
         joined = totals.join(report, "series", "left")
         parts.append(joined.select(F.lit(data.name).alias("dataset"), "series", "mark", F.coalesce("taken", F.lit(0)).alias("taken"), "stored_rows", "last_date"))

@@ -13,7 +13,7 @@ from tidemark.plans.common import landed, log, warehouse
 from tidemark.sources.delimited import export_delimited, load_delimited, read_delimited
 from tidemark.sources.landed import LANDED_TABLES, read_landed
 from tidemark.storage import Warehouse
-from tidemark.tables import CHANGE_LOG, CONSTITUENTS, SNAPSHOTS, STORED_TABLES, TableSpec
+from tidemark.tables import CHANGE_LOG, CONSTITUENTS, SNAPSHOTS, SOURCES, STORED_TABLES, TableSpec
 
 
 def export_csv(spark: SparkSession, landed_dir: str, sep: str = ",", warehouse_root: str | None = None) -> DataFrame:
@@ -201,3 +201,47 @@ SELECT 'snapshots', index_code, count(*) FROM ({PM.PARSE_HOLDINGS_SQL}) WHERE in
 
 
 CASCADE_DELETE_SQL = cascade_delete_sql()
+
+
+# -- withdrawing a source ---------------------------------------------------------
+
+
+def remove_sources(wh: Warehouse, url_prefix: str) -> None:
+    """Delete the sources whose url starts with ``url_prefix``.  What refers to them stays, without the reference."""
+    gone = wh.read(SOURCES).filter(F.col("url").startswith(url_prefix)).select("source_id", F.lit(True).alias("gone"))
+    cleared = F.col("gone") | F.coalesce(F.col("source_url").startswith(url_prefix), F.lit(False))
+    for spec, lost in ((CHANGE_LOG, cleared), (SNAPSHOTS, F.col("gone"))):
+        rows = wh.read(spec).join(gone, "source_id", "left").withColumn("lost", F.coalesce(lost, F.lit(False)))
+        touched = rows.filter("lost").select("index_code").distinct()
+        references = [c for c in ("source_id", "source_url") if c in spec.columns]
+        kept = {c: F.when(~F.col("lost"), F.col(c)) for c in references}
+        wh.overwrite(spec, rows.join(touched, "index_code", "left_semi").withColumns(kept))
+    # last, so that a job that was stopped finds them again
+    wh.overwrite(SOURCES, wh.read(SOURCES).filter(~F.col("url").startswith(url_prefix)))
+
+
+def delete_source(
+    spark: SparkSession, landed_dir: str, url_prefix: str = "https://wiki.example-encyclo.test/", warehouse_root: str | None = None
+) -> DataFrame:
+    """Withdraw a source site and return the event log, which keeps all events.
+    A warehouse without a log is first filled from the landed events."""
+    from tidemark.plans.membership import append_with_sources
+
+    wh = warehouse(spark, warehouse_root, "delete_source")
+    if not wh.exists(CHANGE_LOG):
+        append_with_sources(wh, landed(spark, landed_dir).change_events)
+    remove_sources(wh, url_prefix)
+    return wh.read(CHANGE_LOG).select("change_id", "event_hash", "index_code", "source_url")
+
+
+def _delete_source_sql() -> str:
+    from tidemark.plans.membership import APPEND_EVENTS_SQL
+
+    return f"""
+SELECT change_id, event_hash, index_code,
+       CASE WHEN NOT starts_with(source_url, 'https://wiki.example-encyclo.test/') THEN source_url END AS source_url
+FROM ({APPEND_EVENTS_SQL})
+"""
+
+
+DELETE_SOURCE_SQL = _delete_source_sql()

@@ -264,22 +264,32 @@ def rebuild_membership(spark: SparkSession, landed_dir: str, warehouse_root: str
         ),
     )
     raw = lt.change_events
+    append_with_sources(wh, raw)
+
+    indexes = seed.select("index_code").union(raw.select("index_code")).distinct()
+    stored_log = wh.read(CHANGE_LOG).join(indexes, "index_code", "left_semi")
+    intervals = M.rebuild_intervals(stored_log, seed.join(indexes, "index_code", "left_semi"))
+    return replace_intervals(wh, intervals, indexes).select(*INTERVAL_COLUMNS)
+
+
+def append_with_sources(wh, events: DataFrame) -> None:
+    """Append change events not logged yet, and first the sources that they name."""
     sources = first_by(
-        raw.select(F.col("source_url").alias("url"), "source_type", F.col("source_title").alias("title"), "event_seq"),
+        events.select(F.col("source_url").alias("url"), "source_type", F.col("source_title").alias("title"), "event_seq"),
         ["url"],
         ["event_seq"],
     ).select(F.xxhash64("url").alias("source_id"), "url", "source_type", "title")
     wh.insert_missing(SOURCES, sources.withColumn("retrieved_at", F.current_timestamp()), ["url"])
-    _append_events(wh, M.event_log(raw).withColumn("source_id", F.xxhash64("source_url")))
+    _append_events(wh, M.event_log(events).withColumn("source_id", F.xxhash64("source_url")))
 
-    indexes = seed.select("index_code").union(raw.select("index_code")).distinct()
-    stored_log = wh.read(CHANGE_LOG).join(indexes, "index_code", "left_semi")
-    intervals = M.rebuild_intervals(stored_log, seed.join(indexes, "index_code", "left_semi"))
+
+def replace_intervals(wh, intervals: DataFrame, indexes: DataFrame) -> DataFrame:
+    """Make ``intervals`` all that is stored of ``indexes``, in one write."""
     rebuilt = [tuple(r) for r in indexes.collect()]  # as many rows as there are indexes
     written = wh.overwrite(CONSTITUENTS, intervals, emptied=rebuilt)
     if wh.exists(HOLDINGS):  # a stream that follows their snapshots goes on from the new intervals
         wh.overwrite(HOLDINGS, wh.read(HOLDINGS).limit(0), emptied=rebuilt)
-    return written.select(*INTERVAL_COLUMNS)
+    return written
 
 
 def stored_seed(wh) -> DataFrame:

@@ -153,6 +153,10 @@ REFRESH_EQUITY_BARS_SQL = _BARS_SQL + """
 SELECT symbol, ts, open, high, low, close, volume, adj_close FROM ranked WHERE rn = 1
 """
 
+FALLBACK_BARS_SQL = _bars_sql("FALSE", "TRUE") + """
+SELECT symbol, ts, open, high, low, close, volume, adj_close FROM ranked WHERE rn = 1
+"""
+
 
 def equity_bar_marks(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Latest stored bar per symbol and the New York date the next
