@@ -53,7 +53,7 @@ def datasets(calendar: DataFrame) -> list[Dataset]:
     return [
         Dataset("equity", ("bar_feed", "bar_fallback"), EQUITY_BARS, "symbol", lambda a, b: _equity(a, b, calendar), P.latest_landing, P.ny_trade_date("ts"), again=True),
         Dataset("crypto", ("crypto_feed",), CRYPTO_BARS, "symbol", lambda a: with_year(P.crypto_bars(a)), P.latest_crypto, F.col("date")),
-        Dataset("level", ("level_feed",), LEVELS, "series_code", R.level_rows, R.latest_levels, F.col("date")),
+        Dataset("level", ("level_feed",), LEVELS, "series_code", R.level_rows, lambda rows: with_year(R.latest_levels(rows)), F.col("date")),
         Dataset("curve", ("curve_feed",), TREASURY_CMT, "curve_code", R.curve_rows, lambda rows: with_year(R.latest_rates(rows)), F.col("date")),
     ]
 
@@ -92,7 +92,7 @@ def load_dataset(wh: Warehouse, data: Dataset, feeds: list[DataFrame], start=Non
     since = F.lit(as_date(start)) if start else F.col("mark")
     past = data.day >= since if data.again or start else data.day > since
     taken = cut_lineage(data.winners(rows.where(since.isNull() | past).drop("mark")))
-    stored = wh.stored_in_partitions(data.table, taken) if "year" in taken.columns else wh.read(data.table)
+    stored = wh.stored_in_partitions(data.table, taken)
     key = list(data.table.key)
     if taken.isEmpty():
         log.info("%s: nothing new", data.name)

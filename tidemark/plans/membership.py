@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import NEW_YORK, is_ticker, local_date
 from tidemark.operators import membership as M
-from tidemark.operators import prices as P
 from tidemark.operators.merge import first_by
 from tidemark.plans.common import as_date, landed, log, warehouse
-from tidemark.plans.prices import REFRESH_EQUITY_BARS_SQL
+from tidemark.plans.prices import REFRESH_EQUITY_BARS_SQL, equity_bars
 from tidemark.session import cut_lineage, discard
 from tidemark.sources.landed import one_feed
 from tidemark.tables import CHANGE_LOG, CONSTITUENTS, CONSTITUENTS_BEFORE, HOLDINGS, SNAPSHOTS, SNAPSHOTS_BEFORE, SOURCES, UNIVERSE
@@ -424,10 +423,10 @@ def interval_mismatches(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Seed members left without an open interval, and open members missing
     from the seed."""
     lt = landed(spark, landed_dir)
-    members = M.parse_holdings(lt.holdings_feed)
-    seed = M.latest_snapshot(members).select("index_code", "symbol").distinct()
+    members = cut_lineage(M.latest_snapshot(M.parse_holdings(lt.holdings_feed)))
+    seed = members.select("index_code", "symbol").distinct()
     iv = M.rebuild_intervals(M.event_log(lt.change_events), members)
-    open_syms = iv.filter(F.col("end_date").isNull()).select("index_code", "symbol").distinct()
+    open_syms = cut_lineage(iv.filter(F.col("end_date").isNull()).select("index_code", "symbol").distinct())
     a = seed.join(open_syms, ["index_code", "symbol"], "left_anti").withColumn("kind", F.lit("seed_not_open"))
     b = open_syms.join(seed, ["index_code", "symbol"], "left_anti").withColumn("kind", F.lit("open_not_in_seed"))
     return a.unionByName(b)
@@ -515,8 +514,7 @@ def member_bar_panel(spark: SparkSession, landed_dir: str, warehouse_root: str |
     measured size allows; otherwise the skew handling of the sort-merge join
     splits a hot symbol's bars across tasks.
     """
-    lt = landed(spark, landed_dir)
-    bars = P.equity_bars(lt.bar_feed, lt.bar_fallback, lt.calendar_days).select(
+    bars = equity_bars(spark, landed_dir, warehouse_root).select(
         "symbol", local_date("ts", NEW_YORK).alias("trade_date"), "close", "adj_close"
     )
     islands = M.pack_intervals(_intervals(spark, landed_dir, warehouse_root))
@@ -561,9 +559,8 @@ def member_coverage(
     members = M.expand_month_ends(iv.select("index_code", "symbol", "start_date", "end_date"), first, last).select(
         "index_code", "symbol", "d"
     ).distinct()
-    lt = landed(spark, landed_dir)
     day = local_date("ts", NEW_YORK)
-    months = P.equity_bars(lt.bar_feed, lt.bar_fallback, lt.calendar_days).select(
+    months = equity_bars(spark, landed_dir, warehouse_root).select(
         "symbol", F.last_day(day).alias("d"), F.lit(True).alias("has_bar")
     ).distinct()
     j = members.join(months, ["symbol", "d"], "left")

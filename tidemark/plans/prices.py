@@ -10,7 +10,7 @@ from tidemark.operators import calendars as C
 from tidemark.operators import prices as P
 from tidemark.operators.merge import last_by
 from tidemark.plans.common import as_date, landed, log, warehouse
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, discard
 from tidemark.sources.landed import one_feed
 from tidemark.storage import Warehouse
 from tidemark.tables import CRYPTO, CRYPTO_BARS, EQUITIES, EQUITY_BARS, PRIMARY_SYMBOLS
@@ -65,6 +65,7 @@ def merge_equity_bars(wh: Warehouse, bar_feed: DataFrame, bar_fallback: DataFram
         merged, emptied = P.latest_landing(new_rows), []
     written = wh.overwrite(EQUITY_BARS, merged, emptied=emptied)
     wh.insert_missing(PRIMARY_SYMBOLS, new_primary_syms)
+    discard(chosen)
     return written
 
 
@@ -97,8 +98,11 @@ def refresh_equity_bars(spark: SparkSession, landed_dir: str, warehouse_root: st
     return read_equity_bars(wh).select(*P.BAR_COLUMNS)
 
 
-def equity_bars(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """The equity bar table a full load produces, computed without writing."""
+def equity_bars(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """The stored equity bars of a warehouse or, without one, the table that a
+    full load produces, computed without writing."""
+    if warehouse_root:
+        return read_equity_bars(Warehouse(spark, warehouse_root))
     lt = landed(spark, landed_dir)
     return P.equity_bars(lt.bar_feed, lt.bar_fallback, lt.calendar_days)
 
@@ -158,10 +162,10 @@ SELECT symbol, ts, open, high, low, close, volume, adj_close FROM ranked WHERE r
 """
 
 
-def equity_bar_marks(spark: SparkSession, landed_dir: str) -> DataFrame:
+def equity_bar_marks(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Latest stored bar per symbol and the New York date the next
     incremental load starts from (inclusive)."""
-    bars = equity_bars(spark, landed_dir)
+    bars = equity_bars(spark, landed_dir, warehouse_root)
     last = bars.groupBy("symbol").agg(F.max("ts").alias("last_ts"))
     return last.withColumn("mark", P.ny_trade_date("last_ts"))
 
@@ -262,7 +266,8 @@ def bar_corrections(spark: SparkSession, landed_dir: str) -> DataFrame:
     lt = landed(spark, landed_dir)
     rows = P.clean_aligned(P.primary_bars(lt.bar_feed), lt.calendar_days)
     per_landing = last_by(
-        rows.select("symbol", "ts", "landed_at", "landing_id", *P.MEASURES),
+        # dealt out once by bar, which serves every step below
+        rows.select("symbol", "ts", "landed_at", "landing_id", *P.MEASURES).repartition("symbol", "ts"),
         ["symbol", "ts", "landing_id"],
         ["landed_at"],
     )
@@ -543,11 +548,11 @@ WHERE symbol NOT IN ({_UNIVERSE_SQL.format(asset_type="crypto")}) GROUP BY symbo
 """
 
 
-def check_references(spark: SparkSession, landed_dir: str) -> DataFrame:
+def check_references(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Stored bars whose symbol has no metadata row, per asset type."""
     lt = landed(spark, landed_dir)
-    eq_bars = P.equity_bars(lt.bar_feed, lt.bar_fallback, lt.calendar_days)
-    cr_bars = P.latest_crypto(P.crypto_bars(lt.crypto_feed))
+    eq_bars = equity_bars(spark, landed_dir, warehouse_root)
+    cr_bars = Warehouse(spark, warehouse_root).read(CRYPTO_BARS) if warehouse_root else P.latest_crypto(P.crypto_bars(lt.crypto_feed))
     eq_parent = P.watch_symbols(lt.watchlist, "equity")
     cr_parent = P.watch_symbols(lt.watchlist, "crypto")
     e = eq_bars.join(eq_parent, "symbol", "left_anti").groupBy("symbol").agg(F.count("*").alias("bars"))

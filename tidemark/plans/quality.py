@@ -10,6 +10,7 @@ from tidemark.functions.text import strip_ws
 from tidemark.operators import membership as M
 from tidemark.operators import quality as Q
 from tidemark.plans.common import landed
+from tidemark.session import cut_lineage
 from tidemark.tables import CHANGE_ACTIONS, EFFECTIVE_SESSIONS, SOURCE_TYPES
 
 
@@ -77,9 +78,9 @@ def load_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     lt = landed(spark, landed_dir)
     raw = lt.change_events
     members = M.parse_holdings(lt.holdings_feed)
-    seed = M.latest_snapshot(members)
-    log_rows = M.event_log(raw)
-    iv = M.rebuild_intervals(log_rows, members)
+    # staged, as several counts read them
+    seed, log_rows = cut_lineage(M.latest_snapshot(members)), cut_lineage(M.event_log(raw))
+    iv = cut_lineage(M.rebuild_intervals(log_rows, seed))
 
     ev = raw.groupBy("index_code").agg(F.count("*").alias("events"))
     kept = log_rows.groupBy("index_code").agg(

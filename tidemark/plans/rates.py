@@ -27,13 +27,12 @@ def merge_curve(wh: Warehouse, curve_feed: DataFrame) -> DataFrame:
 def merge_levels(wh: Warehouse, rows: DataFrame, first_wins: bool = False) -> DataFrame:
     """Merge level rows: latest landing wins, or with ``first_wins`` only keys
     not stored yet are inserted."""
+    best = R.first_levels if first_wins else R.latest_levels
+    new = best(rows).withColumn("year", F.year("date"))
     if first_wins:
-        return wh.insert_missing(LEVELS, R.first_levels(rows))
-    if wh.exists(LEVELS):
-        merged = R.latest_levels(wh.read(LEVELS).unionByName(rows.select(*wh.read(LEVELS).columns)))
-    else:
-        merged = R.latest_levels(rows)
-    return wh.overwrite(LEVELS, merged)
+        return wh.insert_missing(LEVELS, new)
+    merged = R.latest_levels(wh.stored_in_partitions(LEVELS, new).unionByName(new))
+    return wh.overwrite(LEVELS, merged.withColumn("year", F.year("date")))
 
 
 def curve_table(spark: SparkSession, landed_dir: str) -> DataFrame:

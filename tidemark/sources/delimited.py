@@ -21,6 +21,8 @@ from tidemark.session import cut_lineage
 
 
 NULL_MARKER = "\u0000"
+#: Records in an exported file.
+MOST_RECORDS = 1_000_000
 
 
 def _options(sep: str) -> dict:
@@ -41,10 +43,14 @@ def _options(sep: str) -> dict:
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as delimited text files with a header.  Failures raise."""
+    """Write ``df`` as delimited text files with a header.  Failures raise.
+
+    Values may hold line breaks, so a file is read by one task; files are
+    kept small enough for that.
+    """
     opts = _options(sep)
     opts.pop("multiLine")
-    df.write.mode("errorifexists").options(**opts).csv(path)
+    df.write.mode("errorifexists").options(**opts, maxRecordsPerFile=MOST_RECORDS).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",", mode: str = "FAILFAST") -> DataFrame:

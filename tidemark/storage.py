@@ -160,8 +160,11 @@ class Warehouse:
         return stored.join(touched, list(spec.partition_by), "left_semi").unionByName(stored.filter(no_value))
 
     def insert_missing(self, spec: TableSpec, new_rows: DataFrame, key: Iterable[str] | None = None) -> DataFrame:
-        """First write wins: append rows whose key is not stored yet, and return them."""
-        fresh = new_rows.join(self.read(spec).select(*(key or spec.key)), list(key or spec.key), "left_anti")
+        """First write wins: append rows whose key is not stored yet, and return them.
+
+        Equal keys lie in equal partitions, so only those of the new rows are read.
+        """
+        fresh = new_rows.join(self.stored_in_partitions(spec, new_rows).select(*(key or spec.key)), list(key or spec.key), "left_anti")
         return self.append(spec, fresh)
 
 

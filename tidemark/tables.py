@@ -100,8 +100,8 @@ LEVELS = TableSpec(
     "market_indices.levels",
     _schema(("series_code", S, False), ("date", DT, False), ("value", D, False)),
     ("series_code", "date"),
-    (),
-    _prov(("landed_at", TS)),
+    ("year",),
+    _prov(("landed_at", TS), ("year", I)),
 )
 RELEASE_CONTENT = TableSpec(
     "eco.release_content",
@@ -109,19 +109,22 @@ RELEASE_CONTENT = TableSpec(
             ("bls_series_id", S, True), ("fred_series_id", S, True), ("source", S, True), ("country_code", S, True)),
     ("release_name", "series_name"),
 )
+# Releases are spread over buckets by name, so that a merge rewrites those of the releases it brings.
 RELEASE_SCHEDULE = TableSpec(
     "eco.release_schedule",
     _schema(("release_id", L, False), ("release_name", S, False), ("series_name", S, True),
             ("release_date", DT, False), ("reference_date", DT, False)),
     ("release_name", "reference_date"),
+    ("bucket",),
+    _prov(("bucket", I)),
 )
 RELEASE_DATA = TableSpec(
     "eco.release_data",
     _schema(("release_id", L, False), ("release_name", S, False), ("series_name", S, False),
             ("release_date", DT, False), ("reference_date", DT, False), ("value", D, True)),
     ("release_name", "series_name", "reference_date"),
-    (),
-    _prov(("series_id", S)),
+    ("bucket",),
+    _prov(("series_id", S), ("bucket", I)),
 )
 INDICES = TableSpec(
     "market_indices.indices",
