@@ -231,3 +231,20 @@ def test_classifier_on_held_out_rows(spark):
     scored = {r["doc_id"]: r["score"] for r in byte_classifier.score_quality(table(spark, rows + odd_rows()[12:16]), labels).collect()}
     assert np.mean([(scored[k] >= 0.5) == k % 2 for k in range(200, 300)]) >= 0.95
     assert all(0 <= s <= 1 for s in scored.values())
+
+
+def test_sketches_never_rule_out_a_similar_set_of_another_piece():
+    draw = np.random.default_rng(4)
+    sets = []
+    for size in [3, 20, 40, 200, 230, 900, 1100]:
+        whole = draw.integers(0, 1 << 60, size, dtype=np.uint64)
+        sets += [np.unique(np.append(whole[: size - cut], draw.integers(0, 1 << 60, cut // 2, dtype=np.uint64))) for cut in (0, size // 12, size // 8, size // 2)]
+    sets.sort(key=len)
+    first = np.append(0, np.cumsum([len(s) for s in sets]))
+    pieces = np.arange(len(sets)) // 2 % 5
+    open_ = set_join.may_link(np.diff(first), pieces, set_join._sketches(np.concatenate(sets), first), 85)
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        common = len(np.intersect1d(sets[a], sets[b]))
+        if pieces[a] != pieces[b] and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common):
+            assert open_[a] and open_[b]
+    assert 0 < open_.sum() < len(sets)

@@ -1,10 +1,12 @@
 """Exact Jaccard join of word n-gram sets that uses relations between sets.
 
 Sets are compared only if they share one of their rarest shingles.  Sets that
-share such a shingle form a group around its smallest set.  Within a group,
-sets lie in order of size, so a gap between sizes ends what a set has to be
-compared with, and the overlaps of a set are derived from those of a similar
-set by the few shingles in which the two differ.
+share such a shingle form a group around its smallest set, its leader.  First
+each set is compared with one leader, which connects most copies.  Groups that
+are then still in several pieces are compared whole, but for sets whose counts
+rule out a link between pieces.  There, sets lie in order of size, so that the lists of an inverted index are entered at the first set
+large enough, and the overlaps of a set are derived from those of a similar set
+by the few shingles in which the two differ.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from tidemark.llm.documents import read_documents
 from tidemark.llm.text import buffers, find_words, free_memory, mix, slices
 from tidemark.session import cut_lineage, discard
 
-#: Sets compared in one task at most, and about the bytes of text that a task holds.
-GROUP, TASK_BYTES = 1500, 4 << 20
+#: About the bytes of text that are compared at once.
+PART_BYTES = 8 << 20
 #: A shingle in one of so many documents is frequent; so many of them are told to all tasks. Both only decide the order in which shingles are looked at.
 FREQUENT, MOST_FREQUENT = 1000, 200_000
 
@@ -61,10 +63,13 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
             common, counts = np.unique(values, return_counts=True)
             often = counts >= max(3, batch.num_rows // FREQUENT)
             common, counts = common[often].view(np.int64), counts[often]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_keys(values, first)), pa.array(np.diff(first)), pa.nulls(batch.num_rows, pa.int64())], ["doc_id", "key", "n", "shingle"])
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(common), pa.int64()), pa.nulls(len(common), pa.int64()), pa.array(counts), pa.array(common)], ["doc_id", "key", "n", "shingle"])
+            none = pa.nulls(len(common), pa.int64())
+            _, bounds = buffers(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_keys(values, first)), pa.array(np.diff(first)), pa.array(np.diff(bounds)), pa.array(_sketches(values, first)), pa.nulls(batch.num_rows, pa.int64())], names)
+            yield pa.RecordBatch.from_arrays([none, none, pa.array(counts), none, pa.nulls(len(common), pa.binary()), pa.array(common)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, key long, n long, shingle long")
+    names = ["doc_id", "key", "n", "bytes", "sketch", "shingle"]
+    return docs.mapInArrow(run, "doc_id long, key long, n long, bytes long, sketch binary, shingle long")
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -119,19 +124,25 @@ def _linked_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     _, which = np.unique(np.concatenate(sets), return_inverse=True)
     first = np.append(0, np.cumsum(sizes))
     members = np.repeat(np.arange(m), sizes)[np.argsort(which, kind="stable")]
-    df = np.bincount(which)
-    begin = np.cumsum(df) - df
+    ends = np.cumsum(np.bincount(which))
+    places = np.sort(which) * m + members
+    large_enough = np.searchsorted(sizes * 100, sizes * percent)
     group, found = np.arange(m), []
     base, overlaps = np.zeros(0, np.int64), np.zeros(m, np.int64)
-    counted = lambda shingles: np.bincount(members[_ranges(begin[shingles], df[shingles])], minlength=m)
+
+    def counted(shingles: np.ndarray) -> np.ndarray:
+        """Overlaps with sets from ``least`` on; each list is entered at its first such set."""
+        begin = np.searchsorted(places, shingles * m + least)
+        return np.bincount(members[_ranges(begin, ends[shingles] - begin)], minlength=m)
+
     for x in range(m):
-        own = which[first[x] : first[x + 1]]
+        own, least = which[first[x] : first[x + 1]], large_enough[x]
         gone, new = np.setdiff1d(base, own, assume_unique=True), np.setdiff1d(own, base, assume_unique=True)
         if len(gone) + len(new) < len(own):
             now = overlaps - counted(gone) + counted(new)
         else:
             now = counted(own)
-        near = np.flatnonzero(now * (100 + percent) >= percent * (sizes + sizes[x]))
+        near = least + np.flatnonzero(now[least:] * (100 + percent) >= percent * (sizes[least:] + sizes[x]))
         if not len(base) or len(near) > 1 and len(gone) + len(new) >= len(own):
             base, overlaps = own, now
         labels, at = np.unique(group[near], return_index=True)
@@ -144,8 +155,77 @@ def _linked_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return found
 
 
-def _verify(groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Similar pairs of each group as links between documents."""
+def _to_leaders(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between documents and the leaders that they are similar to.
+
+    ``texts`` has leader, key, doc_id and text; in its partitions each leader comes before those compared with it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader, leader_id, against = None, None, np.zeros(0, np.uint64)
+        for batch in slices(batches, "text"):
+            values, first = shingle_sets(batch.column("text"), size)
+            # A document id may stand for several texts; only the set that was chosen counts.
+            right = _keys(values, first) == batch.column("key").to_numpy()
+            links = []
+            for k, (group, key, doc_id) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("leader", "key", "doc_id")), strict=True)):
+                own = values[first[k] : first[k + 1]]
+                if right[k] and group == key:
+                    leader, leader_id, against = group, doc_id, own
+                elif right[k] and group == leader:
+                    common = np.count_nonzero(against[np.minimum(np.searchsorted(against, own), len(against) - 1)] == own)
+                    if 100 * common >= percent * (len(own) + len(against) - common):
+                        links.append((leader_id, doc_id))
+            yield pa.RecordBatch.from_arrays([pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], ["a", "b"])
+
+    return texts.select("leader", "key", "doc_id", "text").mapInArrow(run, "a long, b long")
+
+
+def _sketches(values: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """For each set, how many of its shingles fall in each of about a quarter as many buckets."""
+    out = []
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        buckets = 1 << max(4, int(b - a).bit_length() - 2)
+        out.append(np.minimum(np.bincount((values[a:b] & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets), 255).astype(np.uint8).tobytes())
+    return out
+
+
+def may_link(sizes: np.ndarray, pieces: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may be similar to one of another piece; ``sizes`` ascend.
+
+    Two sets differ in at least as many shingles as their counts in buckets differ by, so no similar pair is missed.
+    """
+    levels: dict[int, np.ndarray] = {}
+    widths = np.array([len(s) for s in sketches])
+    open_, large_enough = np.zeros(len(sizes), bool), np.searchsorted(sizes * 100, sizes * percent)
+    for x in range(1, len(sizes)):
+        low = large_enough[x]
+        others = low + np.flatnonzero(pieces[low:x] != pieces[x])
+        if len(others):
+            width = widths[others[0]]
+            if width not in levels:  # wider sketches are folded to this width
+                levels[width] = np.stack([np.frombuffer(s, np.uint8).reshape(-1, width).sum(0, dtype=np.int32) if len(s) >= width else np.zeros(width, np.int32) for s in sketches])
+            apart = np.abs(levels[width][others] - levels[width][x]).sum(1)
+            near = others[apart * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[x])]
+            open_[near] = True
+            open_[x] |= len(near) > 0
+    return open_
+
+
+def _promising(groups: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``groups`` (task, leader, part, key, n, piece, sketch) that may gain a link to another piece."""
+
+    def run(table: pa.Table) -> pa.Table:
+        frame = table.to_pandas().sort_values(["leader", "part", "n", "key"], ignore_index=True)
+        kept = [rows.index[may_link(rows["n"].to_numpy(), rows["piece"].to_numpy(), rows["sketch"].tolist(), percent)] for _, rows in frame.groupby(["leader", "part"], sort=False)]
+        chosen = frame.loc[np.concatenate([np.zeros(0, np.int64), *kept]), ["leader", "part", "key"]]
+        return pa.Table.from_pandas(chosen, pa.schema([("leader", pa.int64()), ("part", pa.int32()), ("key", pa.int64())]), preserve_index=False)
+
+    return groups.groupBy("task").applyInArrow(run, "leader long, part int, key long")
+
+
+def _within_groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Similar pairs in each part of a group as links between documents."""
 
     def run(table: pa.Table) -> pa.Table:
         # Slices bound the memory of the word arrays; what stays of them is the sets.
@@ -153,7 +233,6 @@ def _verify(groups: DataFrame, size: int, percent: int) -> DataFrame:
         values = np.concatenate([np.zeros(0, np.uint64), *(v for v, _ in parts)])
         first = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(f) for _, f in parts)]), dtype=np.int64))
         frame = table.drop(["text", "task"]).to_pandas()
-        # A document id may stand for several texts; only the set that was chosen counts.
         frame = frame[_keys(values, first) == frame["key"].to_numpy()].drop_duplicates(["leader", "part", "key"])
         links = []
         for _, rows in frame.groupby(["leader", "part"], sort=False):
@@ -163,7 +242,49 @@ def _verify(groups: DataFrame, size: int, percent: int) -> DataFrame:
         free_memory()
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return groups.groupBy("task").applyInArrow(run, "a long, b long")
+    return texts.select("task", "leader", "part", "key", "doc_id", "text").groupBy("task").applyInArrow(run, "a long, b long")
+
+
+def _tasks(groups: DataFrame, size: str) -> DataFrame:
+    """Deal the parts of groups to tasks of about PART_BYTES, as told by the column ``size``."""
+    tasks = (groups.agg(F.sum(size)).first()[0] or 0) // PART_BYTES + 1
+    return groups.withColumn("task", F.pmod(F.xxhash64("leader", "part"), F.lit(tasks)))
+
+
+def _link_to_leaders(docs: DataFrame, shared: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
+    """Compare each set with the leader that it shares most rare shingles with, so that each text is sent once.
+
+    Many sets may have one leader; they are dealt to parts of about PART_BYTES, each with its own copy of the leader.
+    """
+    leader = chosen.select(F.col("key").alias("leader"), F.col("n").alias("leader_n"))
+    pairs = shared.where("leader != key").join(chosen, "key").join(leader, "leader")
+    fits = (F.least("n", "leader_n") * 100 >= F.greatest("n", "leader_n") * percent)
+    best = pairs.where(fits).groupBy("key").agg(F.max(F.struct("common", "leader"))["leader"].alias("leader"), F.first("doc_id").alias("doc_id"), F.first("bytes").alias("bytes"))
+    best = cut_lineage(best)
+    parts = best.groupBy("leader").agg(F.ceil(F.sum("bytes") / PART_BYTES).cast("int").alias("parts"))
+    members = best.join(parts, "leader").select("leader", "key", "doc_id", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int").alias("part"))
+    copies = parts.withColumn("key", F.col("leader")).join(chosen, "key").select("leader", "key", "doc_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    texts = docs.join(members.unionByName(copies), "doc_id").repartition("leader", "part").sortWithinPartitions("leader", "part", F.col("leader") != F.col("key"))
+    links = cut_lineage(_to_leaders(texts, size, percent))
+    discard(best)
+    return links
+
+
+def _link_the_rest(docs: DataFrame, shared: DataFrame, chosen: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
+    """Compare all sets of the groups that ``links`` leave in several pieces."""
+    placed = chosen.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("piece", F.coalesce("component", "doc_id"))
+    groups = shared.select("leader", "key").join(placed.select("key", "n", "bytes", "sketch", "piece"), "key")
+    open_ = groups.groupBy("leader").agg(F.min("piece").alias("low"), F.max("piece").alias("high"), F.sum("bytes").alias("total")).where("low != high")
+    parts = open_.select("leader", F.when(F.col("total") > PART_BYTES, F.ceil(F.col("total") * 2 / PART_BYTES)).otherwise(1).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
+    # The parts of a large group meet in pairs; a small group is one part.
+    pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.least(k, own) * F.col("parts") + F.greatest(k, own)))
+    groups = groups.join(parts, "leader").select("leader", "key", "n", "piece", "sketch", pair.alias("part"))
+    # Texts are fetched only for sets whose sketches allow a link between pieces.
+    promising = cut_lineage(_promising(_tasks(groups, "n"), percent).join(chosen.select("key", "doc_id", "bytes"), "key"))
+    found = cut_lineage(_within_groups(docs.join(_tasks(promising, "bytes"), "doc_id"), size, percent))
+    discard(promising)
+    return found
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -173,34 +294,22 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     smallest doc_id reachable over such links, for each row.  Texts that are null or have no words have no
     shingles and stay alone, as do rows without a doc_id.
     """
+    docs = docs.select("doc_id", "text")
     facts = cut_lineage(_describe(docs, size))
     often = facts.where("key is null").groupBy("shingle").agg(F.sum("n").alias("n"))
     frequent = np.array([r["shingle"] for r in often.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).collect()], np.int64).view(np.uint64)
     facts = facts.where("key is not null")
-    chosen = facts.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
+    chosen = cut_lineage(facts.where("n > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.max("bytes").alias("bytes"), F.first("sketch").alias("sketch")))
 
     entries = _prefixes(docs, size, percent, frequent).repartition("shingle")
     leaders = entries.groupBy("shingle").agg(F.min("key").alias("leader"), F.max("key").alias("other")).where("leader != other").drop("other")
-    shared = entries.join(leaders, "shingle").select("leader", "key").distinct()
-    shared = cut_lineage(shared)
-
-    parts = shared.groupBy("leader").agg(F.ceil(F.count("*") * 2 / GROUP).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    other = F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0)))
-    # The parts of a large group meet in pairs; a small group is one part.
-    pair = F.explode(F.transform(other, lambda k: F.least(k, own) * F.col("parts") + F.greatest(k, own)))
-    groups = shared.join(parts, "leader").select("leader", "key", pair.alias("part")).join(chosen, "key")
-    # Only sets with another one of fitting size in their group are worth their text.
-    by_size = Window.partitionBy("leader", "part").orderBy("n")
-    fits = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.lead("n").over(by_size) * percent <= F.col("n") * 100)
-    groups = cut_lineage(groups.withColumn("fits", fits).where("fits").drop("fits", "n"))
+    shared = cut_lineage(entries.distinct().join(leaders, "shingle").groupBy("leader", "key").agg(F.count("*").alias("common")))
+    links = _link_to_leaders(docs, shared, chosen, size, percent)
+    rest = _link_the_rest(docs, shared, chosen, links, size, percent)
+    connected = components(links.unionByName(rest))
     discard(shared)
-    texts = docs.select("doc_id", "text").join(groups, "doc_id")
-    tasks = max(1, int(groups.count() * 4096 // TASK_BYTES))
-    task = F.when(F.col("part") == 0, F.pmod(F.xxhash64("leader"), F.lit(tasks))).otherwise(F.xxhash64("leader", "part"))
-    links = components(_verify(texts.withColumn("task", task), size, percent))
 
-    found = chosen.join(links, chosen["doc_id"] == links["node"], "left").select("key", F.coalesce("component", "doc_id").alias("component_id"))
+    found = chosen.join(connected, chosen["doc_id"] == connected["node"], "left").select("key", F.coalesce("component", "doc_id").alias("component_id"))
     return facts.join(found, "key", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
