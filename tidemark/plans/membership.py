@@ -296,7 +296,7 @@ def stored_seed(wh) -> DataFrame:
     return wh.read(SNAPSHOTS).filter("accepted AND NOT late").withColumnRenamed("company_name", "name")
 
 
-def _intervals(spark: SparkSession, landed_dir: str, warehouse_root: str | None) -> DataFrame:
+def membership_intervals(spark: SparkSession, landed_dir: str, warehouse_root: str | None) -> DataFrame:
     """Stored intervals when a warehouse is given, else a fresh rebuild."""
     if warehouse_root:
         from tidemark.storage import Warehouse
@@ -309,7 +309,7 @@ def members_asof(
     spark: SparkSession, landed_dir: str, index_code: str = "TXC100", d="2020-06-30", warehouse_root: str | None = None
 ) -> DataFrame:
     """Members of one index on one date; overlaps repeat a symbol."""
-    iv = _intervals(spark, landed_dir, warehouse_root)
+    iv = membership_intervals(spark, landed_dir, warehouse_root)
     return M.members_asof(iv, index_code, as_date(d)).select("symbol", "sector", "company_name", "start_date")
 
 
@@ -347,7 +347,7 @@ def members_asof_many(
     spark: SparkSession, landed_dir: str, first: str = "2008-01", last: str = "2024-12", warehouse_root: str | None = None
 ) -> DataFrame:
     """Members of every index on every month end of a range."""
-    iv = _intervals(spark, landed_dir, warehouse_root)
+    iv = membership_intervals(spark, landed_dir, warehouse_root)
     ex = M.expand_month_ends(iv.select("index_code", "symbol", "start_date", "end_date"), first, last)
     return ex.groupBy("d", "index_code", "symbol").agg(F.count("*").alias("intervals"))
 
@@ -368,7 +368,7 @@ def member_counts_monthly(
     spark: SparkSession, landed_dir: str, first: str = "2008-01", last: str = "2024-12", warehouse_root: str | None = None
 ) -> DataFrame:
     """Intervals and distinct members of each index at every month end."""
-    iv = _intervals(spark, landed_dir, warehouse_root)
+    iv = membership_intervals(spark, landed_dir, warehouse_root)
     ex = M.expand_month_ends(iv.select("index_code", "symbol", "start_date", "end_date"), first, last)
     return ex.groupBy("index_code", "d").agg(
         F.count("*").alias("intervals"), F.count_distinct("symbol").alias("symbols")
@@ -385,7 +385,7 @@ GROUP BY ALL
 
 def index_turnover(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Yearly additions (known starts) and removals (ends) per index."""
-    iv = _intervals(spark, landed_dir, warehouse_root)
+    iv = membership_intervals(spark, landed_dir, warehouse_root)
     adds = iv.filter(F.col("start_date") != F.lit(dt.date(1900, 1, 1))).select(
         "index_code", F.year("start_date").alias("year"), F.lit(1).alias("a"), F.lit(0).alias("r")
     )
@@ -407,7 +407,7 @@ SELECT index_code, year, sum(a)::BIGINT AS added, sum(r)::BIGINT AS removed FROM
 
 def all_time_members(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Every symbol ever in each index, with its first start and interval count."""
-    iv = _intervals(spark, landed_dir, warehouse_root)
+    iv = membership_intervals(spark, landed_dir, warehouse_root)
     return iv.groupBy("index_code", "symbol").agg(
         F.min("start_date").alias("first_start"), F.count("*").alias("intervals")
     )
@@ -502,30 +502,30 @@ ORDER BY symbol
 """
 
 
-def member_bar_panel(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Survivorship-free price panel: every stored equity bar of a symbol on
-    the New York trade dates it belonged to each index.
+def on_member_days(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """``rows`` (symbol, trade_date and others) on the days that their symbol
+    belonged to each index, with the ``index_code``.
 
     The intervals of each (index, symbol) are first packed into disjoint
-    islands, so the containment join never repeats a bar and needs no
+    islands, so the containment join never repeats a row and needs no
     distinct afterwards.  The join is an equi join on symbol with the date
     range as a residual condition: the packed intervals are small (a few per
     index and symbol) and adaptive execution broadcasts them when their
     measured size allows; otherwise the skew handling of the sort-merge join
-    splits a hot symbol's bars across tasks.
+    splits a hot symbol's rows across tasks.
     """
+    islands = M.pack_intervals(intervals).withColumnRenamed("symbol", "member")
+    belongs = (F.col("start_date") <= F.col("trade_date")) & (F.col("end_date").isNull() | (F.col("trade_date") < F.col("end_date")))
+    return rows.join(islands, (F.col("symbol") == F.col("member")) & belongs).select("index_code", *rows.columns)
+
+
+def member_bar_panel(spark: SparkSession, landed_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Survivorship-free price panel: every stored equity bar of a symbol on
+    the New York trade dates it belonged to each index."""
     bars = equity_bars(spark, landed_dir, warehouse_root).select(
         "symbol", local_date("ts", NEW_YORK).alias("trade_date"), "close", "adj_close"
     )
-    islands = M.pack_intervals(_intervals(spark, landed_dir, warehouse_root))
-    on = (
-        (bars["symbol"] == islands["symbol"])
-        & (islands["start_date"] <= bars["trade_date"])
-        & (islands["end_date"].isNull() | (bars["trade_date"] < islands["end_date"]))
-    )
-    return bars.join(islands, on, "inner").select(
-        islands["index_code"], bars["symbol"], bars["trade_date"], bars["close"], bars["adj_close"]
-    )
+    return on_member_days(bars, membership_intervals(spark, landed_dir, warehouse_root))
 
 
 def _member_bar_panel_sql() -> str:
@@ -555,7 +555,7 @@ def member_coverage(
     join input does not grow with bars per month and a hot symbol adds one
     row per month; members are the month-end expansion of the intervals.
     """
-    iv = _intervals(spark, landed_dir, warehouse_root)
+    iv = membership_intervals(spark, landed_dir, warehouse_root)
     members = M.expand_month_ends(iv.select("index_code", "symbol", "start_date", "end_date"), first, last).select(
         "index_code", "symbol", "d"
     ).distinct()
