@@ -39,12 +39,13 @@ def test_shards_are_even_and_keep_equal_keys(spark):
     assert shards.shard_by_splitters(spark.createDataFrame([], "id long, k long, bytes long"), "k", "id", "bytes", 5).count() == 0
 
 
-def test_similar_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("size,percent", [(5, 80), (4, 85)])
+def test_similar_groups_equal_all_pairs(spark, size, percent):
     rows = odd_rows() + [(100 + k, changed(prose(7, 150), 40, k), "en", "a", 1) for k in range(40)] + [(200, prose(7, 150), "en", "b", 1)]
-    sets = [shingles(r[1], 5) for r in rows]
+    sets = [shingles(r[1], size) for r in rows]
     group = list(range(len(rows)))
     for i, j in itertools.combinations(range(len(rows)), 2):
-        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
             old, new = group[i], group[j]
             group = [new if g == old else g for g in group]
     least = {}
@@ -52,7 +53,7 @@ def test_similar_groups_equal_all_pairs(spark):
         if r[0] is not None:
             least[g] = min(least.get(g, r[0]), r[0])
     expected = sorted((r[0] or 0, len(s), least.get(g) or 0) for r, s, g in zip(rows, sets, group, strict=True))
-    found = set_join.similar_groups(table(spark, rows)).collect()
+    found = set_join.similar_groups(table(spark, rows), size, percent).collect()
     assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in found) == expected
     assert set_join.similar_groups(table(spark, [])).count() == 0
 
