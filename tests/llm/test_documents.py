@@ -95,14 +95,50 @@ def test_repeated_passages(spark):
 
 
 def test_passages_like_none_of_the_sources_are_found(spark):
-    """Pairs of edited versions are alike, but each pair is unlike all others that hold the same sentences."""
+    """Pairs of edited versions are alike, but hardly any is like the others, which hold the same 44 words."""
     common, texts = prose(930, 44, 99), {}
     for k in range(30):
         version = f"{prose(1000 + k, 9, 99)} {common} {prose(1100 + k, 9, 99)}"
         texts[2 * k], texts[2 * k + 1] = (f"{prose(1200 + 2 * k + i, 60)} {version} {prose(1300 + 2 * k + i, 60)}" for i in range(2))
     found = passages.repeated_passages(table(spark, [(k, t, "en", "a", 1) for k, t in texts.items()])).collect()
     pairs = {frozenset((r["doc_id"], r["source_doc_id"])) for r in found}
-    assert pairs == {frozenset((2 * k, 2 * k + 1)) for k in range(30)}
+    stretches = {k: [shingles(" ".join(t.split()[n : n + 50]), 5) for n in range(55, 80)] for k, t in texts.items()}
+    alike = {frozenset(p) for p in itertools.combinations(texts, 2) if any(len(a & b) >= 0.8 * len(a | b) for a, b in zip(*map(stretches.get, p), strict=True))}
+    assert len(alike) < 150
+    assert {frozenset((2 * k, 2 * k + 1)) for k in range(30)} <= pairs <= alike
+
+
+def test_passages_with_an_edit_anywhere_are_found(spark):
+    """A word is replaced, inserted or left out at every place of a passage; pairs are found if they are similar."""
+    texts, expected, at = {}, set(), 0
+    for words in (50, 51, 60, 95):
+        for place in range(0, words, 1 if words < 60 else 5):
+            for put in (["new"], ["new", None], []):
+                passage = prose(2000 + at, words, 999).strip(".").split()
+                edited = passage[:place] + [w or passage[place] for w in put] + passage[place + 1 :]
+                a, b = shingles(" ".join(passage), 5), shingles(" ".join(edited), 5)
+                if min(len(passage), len(edited)) >= 50 and len(a & b) >= 0.8 * len(a | b):
+                    expected.add((at, at + 1))
+                for k, version in enumerate((passage, edited)):
+                    texts[at + k] = f"{prose(5000 + at + k, 40 + at % 37)} {' '.join(version)} {prose(9000 + at + k, 45)}"
+                at += 2
+    found = passages.repeated_passages(table(spark, [(k, t, "en", "a", 1) for k, t in texts.items()])).collect()
+    pairs = {tuple(sorted((r["doc_id"], r["source_doc_id"]))) for r in found}
+    assert len(expected) > 250 and expected <= pairs
+    assert all(b == a + 1 and a % 2 == 0 for a, b in pairs)
+
+
+@pytest.mark.parametrize("shift", range(8, 34))
+def test_two_passages_at_different_shifts_are_both_found(shift):
+    """Two shared passages far apart; the second lies one word further on in the other text than the first."""
+    draw = np.random.default_rng(shift)
+    own, other = draw.integers(0, 1 << 32, 400).astype(np.uint32), draw.integers(0, 1 << 32, 450).astype(np.uint32)
+    other[20 + shift : 80 + shift], other[301 + shift : 361 + shift] = own[20:80], own[300:360]
+    anchors = [[k, p, p - 10, p + 10, p + s, p + s - 10, p + s + 10] for p, s in ((50, shift), (330, shift + 1)) for k in range(2)]
+    found = set()
+    for first, last, low, high in passages.aligned_spans(np.array(anchors)):
+        found |= {(first + r[0], r[2]) for r in passages.matching_passages(own[first : last + 1], other, first + low, high - low + 16, 0.8)}
+    assert found == {(20, 20 + shift), (300, 301 + shift)}
 
 
 def test_compact_windows_equal_the_tree():
