@@ -79,7 +79,7 @@ def index_change_study(spark: SparkSession, landed_dir: str, window: int = 10, w
     )
 
 
-_RETURNS_SQL = f"""
+RETURNS_SQL = f"""
 s AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM calendar_days WHERE is_session),
 c AS (SELECT b.symbol, s.day, s.n, b.close FROM ({REFRESH_EQUITY_BARS_SQL}) b
       JOIN s ON s.day = CAST(timezone('America/New_York', b.ts) AS DATE)),
@@ -88,10 +88,10 @@ ix AS (SELECT m.index_code, m.trade_date, count(*) AS members, count(r.ret) AS p
        FROM ({MEMBER_BAR_PANEL_SQL}) m LEFT JOIN r ON r.symbol = m.symbol AND r.day = m.trade_date GROUP BY ALL)
 """
 
-INDEX_EQUAL_WEIGHT_RETURNS_SQL = f"WITH {_RETURNS_SQL} SELECT * FROM ix"
+INDEX_EQUAL_WEIGHT_RETURNS_SQL = f"WITH {RETURNS_SQL} SELECT * FROM ix"
 
 BAR_GAPS_SQL = f"""
-WITH {_RETURNS_SQL},
+WITH {RETURNS_SQL},
 missing AS (
   SELECT x.symbol, s.day, s.n - row_number() OVER (PARTITION BY x.symbol ORDER BY s.n) AS run
   FROM (SELECT symbol, min(n) AS low, max(n) AS high FROM c GROUP BY symbol) x JOIN s ON s.n BETWEEN x.low AND x.high
@@ -100,7 +100,7 @@ SELECT symbol, min(day) AS gap_start, max(day) AS gap_end, count(*) AS sessions
 """
 
 INDEX_CHANGE_STUDY_SQL = f"""
-WITH {_RETURNS_SQL},
+WITH {RETURNS_SQL},
 i AS ({REBUILD_MEMBERSHIP_SQL}),
 ch AS (SELECT index_code, symbol, 'ADD' AS action, start_date AS d FROM i WHERE start_date <> DATE '1900-01-01'
        UNION SELECT index_code, symbol, 'REMOVE', end_date FROM i WHERE end_date IS NOT NULL),
