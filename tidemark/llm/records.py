@@ -134,7 +134,8 @@ def read_documents_back(files: DataFrame) -> DataFrame:
                 yield _batch(rows)
 
     started = files.withColumn("start", F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens"))
-    return started.repartition(F.col("part")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # One task a file: without a number, so few and short rows would be merged into one task.
+    return started.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
