@@ -76,6 +76,23 @@ PRIMARY_SYMBOLS = TableSpec(
     _schema(("symbol", S, False)),
     ("symbol",),
 )
+# Bars with all adjusted closes of a symbol on one basis.
+REBASED_BARS = TableSpec(
+    "price_data.equities_us_rebased",
+    _schema(("symbol", S, False), ("ts", TS, False), ("close", D, True), ("landed_adj_close", D, True), ("adj_close", D, True)),
+    ("symbol", "ts"),
+    ("year",),
+    _prov(("year", I)),
+)
+# What is known of each symbol from prices, memberships, the watchlist and lookups.
+SECURITY_MASTER = TableSpec(
+    "price_data.security_master",
+    _schema(("symbol", S, False), ("name", S, True), ("sector", S, True), ("exchange", S, True), ("currency", S, True),
+            ("indexes", T.ArrayType(S), False), ("bars", L, False), ("first_bar", DT, True), ("last_bar", DT, True)),
+    ("symbol",),
+    (),
+    _prov(("asset_class", S), ("provider", S), ("status", S)),
+)
 CRYPTO = TableSpec(
     "price_data.crypto",
     _schema(("symbol", S, False), ("name", S, True), ("exchange", S, True)),
@@ -214,4 +231,4 @@ STORED_TABLES = (
     SNAPSHOTS,
 )
 
-BY_NAME = {t.name: t for t in STORED_TABLES + (PRIMARY_SYMBOLS, UNIVERSE, HOLDINGS, SNAPSHOTS_BEFORE, CONSTITUENTS_BEFORE, LANDINGS, MARKS)}
+BY_NAME = {t.name: t for t in STORED_TABLES + (PRIMARY_SYMBOLS, REBASED_BARS, SECURITY_MASTER, UNIVERSE, HOLDINGS, SNAPSHOTS_BEFORE, CONSTITUENTS_BEFORE, LANDINGS, MARKS)}
