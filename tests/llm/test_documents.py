@@ -1,9 +1,10 @@
 """Operators on documents against brute-force versions over small rows."""
 
+import functools
 import itertools
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -199,9 +200,9 @@ def test_lines_share_a_template():
     assert line_templates.merge_lines(lines) == [0, 0, 2]
 
 
-@pytest.mark.parametrize("per_partition", [katz.PER_PARTITION, 60])
-def test_scores_equal_a_model_in_plain_python(spark, monkeypatch, per_partition):
-    """Also where the pairs of frequent words lie in several partitions."""
+@pytest.mark.parametrize("order,per_partition", [(2, katz.PER_PARTITION), (2, 60), (3, katz.PER_PARTITION), (3, 60), (4, 200)])
+def test_scores_equal_a_model_in_plain_python(spark, monkeypatch, order, per_partition):
+    """Also where the followers of frequent histories lie in several partitions."""
     monkeypatch.setattr(katz, "PER_PARTITION", per_partition)
     draw = random.Random(5)
     rows = [(k, " ".join(draw.choices(WORDS[:12], range(1, 13), k=30)), "train" if k % 4 else "test", "a", 1) for k in range(60)]
@@ -209,46 +210,48 @@ def test_scores_equal_a_model_in_plain_python(spark, monkeypatch, per_partition)
     rows += [(110 + k, f"{word} unheard", "test", "a", 1) for k, word in enumerate(WORDS[6:12])]
     texts = [plain_words(r[1]) + ["</s>"] for r in rows]
     learned = [t for t, r in zip(texts, rows, strict=True) if r[2] == "train"]
-    single = Counter(w for t in learned for w in t)
-    pairs = Counter(p for t in learned for p in itertools.pairwise(["</s>", *t]))
-    total, factors = sum(single.values()), []
-    for counts in (single, pairs):
-        factors.append(katz.discounts(np.array([sum(c == k for c in counts.values()) for k in range(1, 7)])))
-    discounted = lambda k, c: (factors[k][c] if c <= 5 else 1) * c
-    left = 1 - sum(discounted(0, c) for c in single.values()) / (total + 1)
-    alone = lambda w: discounted(0, single[w]) / (total + 1) if w in single else left
-
-    def chance(h, w):
-        if h not in single:
-            return alone(w)
-        if (h, w) in pairs:
-            return discounted(1, pairs[h, w]) / (single[h] + 1)
-        after = [v for (g, v) in pairs if g == h]
-        return (1 - sum(discounted(1, pairs[h, v]) for v in after) / (single[h] + 1)) * alone(w) / (1 - sum(map(alone, after)))
-
-    base = lambda t: sum(math.log10((single[w] + 1) / (total + len(single) + 1)) for w in t)
-    expected = sorted((r[0], len(t), sum(w in single for w in t), total, base(t), sum(math.log10(chance(h, w)) for h, w in itertools.pairwise(["</s>", *t]))) for r, t in zip(rows, texts, strict=True))
-    found = sorted(map(tuple, katz.score_texts(table(spark, rows), F.col("lang") == "train").collect()))
+    seen = [Counter((w,) for t in learned for w in t)]
+    for size in range(2, order + 1):
+        seen.append(Counter(tuple(p) for t in learned for p in zip(*(["</s>", *t][k:] for k in range(size)), strict=False)))
+    total, after = seen[0].total(), defaultdict(list)
+    for gram in itertools.chain(*seen[1:]):
+        after[gram[:-1]].append(gram[-1])
+    factors = [katz.discounts(np.array([sum(c == k for c in counts.values()) for k in range(1, 7)])) for counts in seen]
+    discounted = lambda gram: (factors[len(gram) - 1][c] if (c := seen[len(gram) - 1][gram]) <= 5 else 1) * c
+
+    @functools.cache
+    def chance(gram):
+        *history, word = gram
+        history = tuple(history)
+        if not history:
+            return (discounted(gram) if gram in seen[0] else 1 + total - sum(map(discounted, seen[0]))) / (total + 1)
+        if history not in seen[len(history) - 1]:
+            return chance(gram[1:])
+        times = seen[len(history) - 1][history] + 1
+        if gram in seen[len(history)]:
+            return discounted(gram) / times
+        followers = after[history]
+        return (1 - sum(discounted((*history, v)) for v in followers) / times) * chance(gram[1:]) / (1 - sum(chance((*history[1:], v)) for v in followers))
+
+    base = lambda t: sum(math.log10((seen[0][w,] + 1) / (total + len(seen[0]) + 1)) for w in t)
+    model = lambda t: sum(math.log10(chance(tuple(["</s>", *t][max(0, k + 2 - order) : k + 2]))) for k in range(len(t)))
+    expected = sorted((r[0], len(t), sum((w,) in seen[0] for w in t), total, base(t), model(t)) for r, t in zip(rows, texts, strict=True))
+    found = sorted(map(tuple, katz.score_texts(table(spark, rows), F.col("lang") == "train", order).collect()))
     assert [r[:4] for r in found] == [r[:4] for r in expected]
     assert np.array([r[4:] for r in found]) == pytest.approx(np.array([r[4:] for r in expected]))
 
 
 def test_discounts_and_backoff_sum_to_one():
     """The evaluation of one history over all words and the unknown class."""
-    model = {"tokens": 100, "types": 4, "word_discounts": [0, 0.5, 0.7, 0.8, 0.9, 0.95], "pair_discounts": [0, 0.4, 0.6, 0.7, 0.8, 0.9]}
+    model = {"tokens": 100, "discounts": [[0, 0.5, 0.7, 0.8, 0.9, 0.95]]}
     counts = np.array([60, 30, 8, 2])
     known = katz.word_probability(counts, model | {"unknown": 0.0})
     model["unknown"] = 1 - known.sum()
     for pair in ([50, 9, 1, 0], [60, 0, 0, 0], [1, 2, 3, 54]):
-        block = katz.Block.__new__(katz.Block)
-        block.word_count, block.vocabulary = np.append(counts, 0), np.arange(5)
-        block.history, block.word, block.pair = np.zeros(5, int), np.arange(5), np.arange(5)
-        block.tokens, block.sizes, block.doc_ids, block.has_id = np.arange(5), np.ones(5, int), np.arange(5), np.ones(5, bool)
-        seen = np.append(pair, 0)
-        followers = np.zeros((5, 6))
-        followers[0] = [*(np.sum(seen == c) for c in range(1, 6)), katz.word_probability(counts, model)[np.array(pair) > 0].sum()]
-        scores = np.asarray(katz._scores(block, seen, followers, model).column("score"))
-        assert (10**scores).sum() == pytest.approx(1)
+        grams = katz.Grams(np.arange(5), np.zeros(5, int), np.arange(5), np.arange(5), counts=np.append(pair, 0), followers=np.zeros((5, 6)))
+        grams.followers[0] = [*(np.sum(grams.counts == c) for c in range(1, 6)), known[np.array(pair) > 0].sum()]
+        words = np.append(counts, 0)
+        assert katz.gram_probability(grams, words, katz.word_probability(words, model), [0, 0.4, 0.6, 0.7, 0.8, 0.9]).sum() == pytest.approx(1)
 
 
 def test_outliers_of_each_group(spark):

@@ -1,24 +1,26 @@
-"""Katz backoff model of word pairs, learned and applied through partitioned tables.
+"""Katz backoff model of word sequences, learned and applied through partitioned tables.
 
 The corpus is stored as blocks: the words of a few thousand documents as
 indexes into the block's own word list.  A block looks up each of its distinct
-words, and then each of its distinct word pairs, once in a table that is
-partitioned by word; the tables count over all blocks and answer each block in
-the order in which it asked.  So no shuffle carries a row for each token, and
-frequent words weigh no more than others.
+words, then each of its distinct word pairs, triples and so on, once in a table
+that is partitioned by history; the tables count over all blocks and answer each
+block in the order in which it asked.  So no shuffle carries a row for each
+token, and frequent words weigh no more than others.
 
-The model: a pair seen c times in training has the Good-Turing discounted
+The model: a sequence seen c times in training has the Good-Turing discounted
 relative frequency d(c) * c / (c(history) + 1); the one more keeps something
-back where all pairs are frequent.  Unseen pairs share what is left, in
-proportion to the probabilities of single words, which are discounted the same
-way and leave their rest to the class of all unknown words.  For each history
-the probabilities of all words and the unknown class add up to 1.
+back where all followers are frequent.  Unseen sequences share what is left, in
+proportion to the probabilities that the history without its first word gives,
+and so on down to single words.  These are discounted the same way and leave
+their rest to the class of all unknown words.  For each history the
+probabilities of all words and the unknown class add up to 1.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from tidemark.session import cut_lineage, ensure_checkpoint_dir
 
 #: Counts up to this one are discounted.
 LARGEST_DISCOUNTED = 5
-#: Distinct words or pairs in a partition of a table, about.
+#: Distinct words or sequences in a partition of a table, about.
 PER_PARTITION = 2_000_000
 END = np.uint64(0)  # the hash of the token that ends a text
 _PACK = pa.Codec("zstd", 1)
@@ -98,61 +100,135 @@ def _blocks(docs: DataFrame, training: Column) -> DataFrame:
     return spark.table(name)
 
 
+@dataclass
+class Grams:
+    """The distinct word sequences of one length in a block, and what their table says of them."""
+
+    of_token: np.ndarray  # the sequence that ends with each token; -1 near the start of a text
+    history: np.ndarray  # its sequence without the last word, as a place among the shorter ones
+    shorter: np.ndarray  # its sequence without the first word
+    word: np.ndarray
+    ids: np.ndarray | None = None
+    counts: np.ndarray | None = None
+    followers: np.ndarray | None = None  # of each history; see _count_grams
+
+
 class Block:
-    """One block's tokens; ``words`` and ``pairs`` are the tables' answers by partition."""
+    """One block's tokens and, by length, their distinct sequences."""
 
     def __init__(self, row: dict):
         self.doc_ids, self.has_id, self.training = unpack(row["doc_ids"], np.int64), unpack(row["has_id"], np.bool_), unpack(row["training"], np.bool_)
         self.sizes, self.tokens, self.vocabulary = unpack(row["sizes"], np.int64), unpack(row["tokens"], np.uint32), unpack(row["vocabulary"], np.uint64)
         self.learned = np.repeat(self.training, self.sizes)
+        every = np.arange(len(self.vocabulary))
+        self.grams = [Grams(self.tokens.astype(np.int64), every, every, every)]
 
     def ask_words(self, partitions: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Partition, word hashes and their training counts here."""
-        counts = np.bincount(self.tokens[self.learned], minlength=len(self.vocabulary))
+        counts = self.count(self.grams[0])
         for p, own in split_by(mix(self.vocabulary) % np.uint64(partitions)):
             yield p, self.vocabulary[own], counts[own]
 
     def take_words(self, answers: dict[int, dict], partitions: int) -> None:
         """Global number and training count of each word."""
-        self.word_id, self.word_count = np.zeros(len(self.vocabulary), np.int64), np.zeros(len(self.vocabulary), np.int64)
+        words = self.grams[0]
+        words.ids, words.counts = np.zeros(len(self.vocabulary), np.int64), np.zeros(len(self.vocabulary), np.int64)
         for p, own in split_by(mix(self.vocabulary) % np.uint64(partitions)):
-            self.word_id[own], self.word_count[own] = unpack(answers[p]["a"], np.int64), unpack(answers[p]["b"], np.int64)
-
-    def make_pairs(self) -> None:
-        """Distinct pairs as history and word, in order, and each token's pair.  A text begins after an end token."""
-        end = int(np.searchsorted(self.vocabulary, END))
-        history = np.append(end, self.tokens[:-1]).astype(np.uint64)
-        both, self.pair = np.unique(history << np.uint64(32) | self.tokens, return_inverse=True)
-        self.history, self.word = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            words.ids[own], words.counts[own] = unpack(answers[p]["a"], np.int64), unpack(answers[p]["b"], np.int64)
+
+    def count(self, grams: Grams) -> np.ndarray:
+        """How often each sequence occurs in the training texts here."""
+        return np.bincount(grams.of_token[self.learned & (grams.of_token >= 0)], minlength=len(grams.word))
+
+    def lengthen(self) -> None:
+        """Add the sequences that are one word longer.  A text begins after one end token."""
+        shorter, length = self.grams[-1], len(self.grams) + 1
+        place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        at = np.flatnonzero(place >= length - 2)
+        history = shorter.of_token[at - 1]
+        if length == 2:
+            history = np.where(place == 0, np.searchsorted(self.vocabulary, END), history)
+        both, example, which = np.unique(history.astype(np.uint64) << np.uint64(32) | self.tokens[at], return_index=True, return_inverse=True)
+        of_token = np.full(len(self.tokens), -1)
+        of_token[at] = which
+        self.grams.append(Grams(of_token, (both >> np.uint64(32)).astype(np.int64), shorter.of_token[at[example]], (both & np.uint64(0xFFFFFFFF)).astype(np.int64)))
 
     def spread(self, partitions: int, total: int) -> np.ndarray:
-        """Over how many partitions the pairs of each word as history lie: several if it has more than its share of all
-        tokens.  So no more words are spread than there are partitions."""
-        return self.word_count * partitions // max(1, total) + 1
-
-    def pair_partitions(self, partitions: int, total: int) -> np.ndarray:
-        """By history; the pairs of a history that is spread are dealt out by word."""
-        spread = self.spread(partitions, total)[self.history]
-        part = mix(self.word_id[self.history].astype(np.uint64)) + mix(self.word_id[self.word].astype(np.uint64)) % spread.astype(np.uint64)
-        return (part % np.uint64(partitions)).astype(np.int64)
+        """Over how many partitions the followers of each history of the longest sequences lie: several if it has more than
+        its share of all tokens.  So no more histories are spread than there are partitions."""
+        return self.grams[-2].counts * partitions // max(1, total) + 1
+
+    def placed(self, partitions: int, total: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The longest sequences by partition of their table: that of the history or, where this is spread, by word.
+
+        Those with a history that training texts lack are left out, as nothing can be known of them.
+        """
+        grams, histories = self.grams[-1], self.grams[-2]
+        known = np.flatnonzero(histories.counts[grams.history] > 0)
+        history, spread = grams.history[known], self.spread(partitions, total).astype(np.uint64)
+        part = mix(histories.ids[history].astype(np.uint64)) + mix(self.grams[0].ids[grams.word[known]].astype(np.uint64)) % spread[history]
+        for p, own in split_by((part % np.uint64(partitions)).astype(np.int64)):
+            yield p, known[own]
+
+    def ask(self, partitions: int, total: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """Partition and what _count_grams needs of the longest sequences."""
+        grams, histories, words = self.grams[-1], self.grams[-2], self.grams[0]
+        counts, spread = self.count(grams), self.spread(partitions, total)
+        above = np.full(len(grams.word), total) if len(self.grams) == 2 else self.grams[-3].counts[histories.history[grams.shorter]]
+        for p, own in self.placed(partitions, total):
+            history, learned = grams.history[own], counts[own] > 0
+            wide = np.unique(histories.ids[history[spread[history] > 1]])
+            yield p, [histories.ids[history], words.ids[grams.word[own]], counts[own], histories.counts[grams.shorter[own]] * learned, above[own] * learned, wide]
+
+    def take(self, answers: dict[int, dict], partitions: int, total: int, wide: np.ndarray) -> None:
+        """Number and count of each of the longest sequences, and the sums over the followers of their histories."""
+        grams, histories = self.grams[-1], self.grams[-2]
+        grams.ids, grams.counts = np.zeros(len(grams.word), np.int64), np.zeros(len(grams.word), np.int64)
+        grams.followers = np.zeros((len(histories.word), LARGEST_DISCOUNTED + 1))
+        for p, own in self.placed(partitions, total):
+            grams.counts[own] = unpack(answers[p]["b"], np.int64)
+            if answers[p]["a"] is not None:
+                grams.ids[own] = unpack(answers[p]["a"], np.int64)
+            unseen = grams.history[own][grams.counts[own] == 0]
+            ids, at = np.unique(histories.ids[unseen], return_index=True)
+            grams.followers[unseen[at]] = unpack(answers[p]["c"], np.float64).reshape(len(ids), LARGEST_DISCOUNTED + 1)
+        spread = np.flatnonzero(self.spread(partitions, total) > 1)
+        spread = spread[np.isin(histories.ids[spread], wide[:, 0])]
+        grams.followers[spread] = wide[np.searchsorted(wide[:, 0], histories.ids[spread]), 1:]
+
+
+def discounted(counts: np.ndarray, factors: list[float]) -> np.ndarray:
+    return counts * np.where(counts <= LARGEST_DISCOUNTED, np.array(factors)[np.minimum(counts, LARGEST_DISCOUNTED)], 1.0)
 
 
 def word_probability(counts: np.ndarray, model: dict) -> np.ndarray:
     """Of single words; count 0 means the class of unknown words."""
-    factor = np.where(counts <= LARGEST_DISCOUNTED, np.array(model["word_discounts"])[np.minimum(counts, LARGEST_DISCOUNTED)], 1.0)
-    return np.where(counts > 0, factor * counts / (model["tokens"] + 1), model["unknown"])
+    return np.where(counts > 0, discounted(counts, model["discounts"][0]) / (model["tokens"] + 1), model["unknown"])
+
+
+def gram_probability(grams: Grams, history_counts: np.ndarray, shorter: np.ndarray, factors: list[float]) -> np.ndarray:
+    """Of the last word of each sequence after its history; ``shorter`` has those after the history without its first word."""
+    freed = (1 + grams.followers[:, :-1] @ (np.arange(1, LARGEST_DISCOUNTED + 1) * (1 - np.array(factors[1:])))) / (history_counts + 1)
+    backoff = np.where(history_counts > 0, freed / np.maximum(1e-12, 1 - grams.followers[:, -1]), 1.0)
+    direct = discounted(grams.counts, factors) / (history_counts[grams.history] + 1)
+    return np.where(grams.counts > 0, direct, backoff[grams.history] * shorter[grams.shorter])
 
 
 def _answered(blocks: DataFrame, *answers: DataFrame) -> DataFrame:
     """Blocks with each table's answers as a list."""
     for k, table in enumerate(answers):
-        blocks = blocks.join(table.groupBy("block").agg(F.collect_list(F.struct("part", "a", "b")).alias(f"answers{k}")), "block", "left")
+        blocks = blocks.join(table.groupBy("block").agg(F.collect_list(F.struct("part", "a", "b", "c")).alias(f"answers{k}")), "block", "left")
     return blocks
 
 
-def _words_of(row: dict, partitions: int) -> Block:
+def _restored(row: dict, partitions: list[int], model: dict) -> Block:
+    """A block with the answers of all tables so far."""
+    answers = [{x["part"]: x for x in row[f"answers{k}"] or []} for k in range(len(partitions))]
     block = Block(row)
-    block.take_words({x["part"]: x for x in row["answers0"]}, partitions)
+    block.take_words(answers[0], partitions[0])
+    for known, count, wide in zip(answers[1:], partitions[1:], model["wide"], strict=True):
+        block.lengthen()
+        block.take(known, count, model["tokens"], wide)
     return block
 
 
@@ -166,7 +242,13 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)[1 : LARGEST_DISCOUNTED + 2].tolist()
 
 
-_ANSWER = "part long, block long, a binary, b binary, stats array<double>"
+_ANSWER = "part long, block long, a binary, b binary, c binary, stats array<double>, wide array<struct<history: long, followers: array<double>>>"
+
+
+def _answers(rows: list[dict]) -> pa.Table:
+    wide = pa.list_(pa.struct([("history", pa.int64()), ("followers", pa.list_(pa.float64()))]))
+    kinds = [("part", pa.int64()), ("block", pa.int64()), *((c, pa.binary()) for c in "abc"), ("stats", pa.list_(pa.float64())), ("wide", wide)]
+    return pa.Table.from_pylist(rows, pa.schema(kinds))
 
 
 def _count_words(table: pa.Table) -> pa.Table:
@@ -178,97 +260,96 @@ def _count_words(table: pa.Table) -> pa.Table:
     total = np.bincount(which, counts, len(distinct)).astype(np.int64)
     cuts = np.cumsum([len(h) for h in hashes])[:-1]
     stats = [float(total.sum()), float((total > 0).sum()), *map(float, _counts_of_counts(total))]
-    out = [{"part": part, "block": r["block"], "a": pack(own * partitions + part), "b": pack(total[own]), "stats": stats if k == 0 else None} for k, (r, own) in enumerate(zip(rows, np.split(which, cuts), strict=True))]
-    return pa.Table.from_pylist(out, _schema())
+    return _answers([{"part": part, "block": r["block"], "a": pack(own * partitions + part), "b": pack(total[own]), "stats": stats if k == 0 else None} for k, (r, own) in enumerate(zip(rows, np.split(which, cuts), strict=True))])
 
 
-def _schema() -> pa.Schema:
-    return pa.schema([("part", pa.int64()), ("block", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("stats", pa.list_(pa.float64()))])
+def _count_grams(table: pa.Table, factors: list[float], partitions: int, numbered: bool) -> pa.Table:
+    """Count a partition's sequences over all blocks, and number them if longer ones are to follow.
 
-
-def _count_pairs(table: pa.Table, model: dict) -> pa.Table:
-    """Count a partition's pairs over all blocks.
-
-    Answers each block with the pairs' counts and, for each of its histories here that unseen words follow, how many
-    followers occurred 1, 2, ... times and the sum of all followers' single-word probabilities.  These sums are whole for
-    histories that lie in one partition; those of spread histories are given in ``spread``, to be added up.
+    Answers each block with the counts and, for each of its histories here that unseen words follow, how many followers
+    occurred 1, 2, ... times and the sum of all followers' probabilities after the shorter history.  ``factors`` are the
+    discounts of the shorter sequences.  These sums are whole for histories that lie in one partition; those of spread
+    histories are given in ``wide``, to be added up.
     """
     rows = sorted(table.to_pylist(), key=lambda r: r["block"])
-    history, word = np.concatenate([unpack(r["a"], np.int64) for r in rows]), np.concatenate([unpack(r["b"], np.int64) for r in rows])
-    counts, weight = np.concatenate([unpack(r["c"], np.int64) for r in rows]), word_probability(np.concatenate([unpack(r["d"], np.int64) for r in rows]), model)
+    history, word, counts, shorter, above, wide = (np.concatenate([unpack(r[c], np.int64) for r in rows]) for c in "abcdef")
     order = np.lexsort((word, history))
     new = np.append(True, (np.diff(history[order]) != 0) | (np.diff(word[order]) != 0))[: len(order)]
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
     total = np.bincount(which, counts, int(new.sum())).astype(np.int64)
-    first = order[new]
-    owners, owner = np.unique(history[first], return_inverse=True)
-    seen = total > 0
-    followers = [np.bincount(owner[seen & (total == c)], minlength=len(owners)) for c in range(1, LARGEST_DISCOUNTED + 1)]
-    followers = np.stack([*followers, np.bincount(owner[seen], weight[first][seen], len(owners))], 1).astype(np.float64)
-    wide = np.searchsorted(owners, np.unique(np.concatenate([unpack(r["e"], np.int64) for r in rows])))
+    owners, owner = np.unique(history[order[new]], return_inverse=True)
+    learned, weight = counts > 0, np.zeros(len(total))
+    weight[which[learned]] = discounted(shorter[learned], factors) / (above[learned] + 1)
+    followers = [np.bincount(owner[total == c], minlength=len(owners)) for c in range(1, LARGEST_DISCOUNTED + 1)]
+    followers = np.stack([*followers, np.bincount(owner, weight, len(owners))], 1).astype(np.float64)
+    wide = np.searchsorted(owners, np.unique(wide))
     spread = [{"history": h, "followers": f} for h, f in zip(owners[wide].tolist(), followers[wide].tolist(), strict=True)]
     out = []
     cuts = np.append(0, np.cumsum([int.from_bytes(r["a"][:8], "little") for r in rows]))
     for k, r in enumerate(rows):
         own = slice(cuts[k], cuts[k + 1])
         mine = np.searchsorted(owners, np.unique(history[own][total[which[own]] == 0]))
-        out.append({"part": r["part"], "block": r["block"], "a": pack(total[which[own]]), "b": pack(followers[mine].ravel()), "stats": list(map(float, _counts_of_counts(total))) if k == 0 else None, "spread": spread if k == 0 else None})
-    kind = pa.list_(pa.struct([("history", pa.int64()), ("followers", pa.list_(pa.float64()))]))
-    return pa.Table.from_pylist(out, _schema().append(pa.field("spread", kind)))
+        ids = pack(which[own] * partitions + r["part"]) if numbered else None
+        first = {"stats": list(map(float, _counts_of_counts(total))), "wide": spread} if k == 0 else {}
+        out.append({"part": r["part"], "block": r["block"], "a": ids, "b": pack(total[which[own]]), "c": pack(followers[mine].ravel())} | first)
+    return _answers(out)
 
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, order: int = 3) -> DataFrame:
     """Score every text by a model learned from the rows where ``training`` is true.
 
-    ``docs`` has doc_id and text; other columns may serve ``training``.  Words are compared in lower case (A-Z).
+    ``docs`` has doc_id and text; other columns may serve ``training``.  Words are compared in lower case (A-Z).  A word's
+    probability depends on up to ``order`` - 1 words before it (at least one).
     Returns, for each row, doc_id, n_tokens (words and the end), n_known (tokens seen in training), train_tokens,
     base_score (log10 probability of independent words with add-one smoothing) and score (the model's).  A null
     text counts as empty: it has the end token alone.
     """
     blocks = _blocks(docs, training)
-    entries = blocks.agg(F.coalesce(F.sum(F.length("vocabulary")), F.lit(0))).first()[0] // 8
-    word_parts = int(1 + entries // PER_PARTITION)
+    sizes = blocks.agg(*[F.coalesce(F.sum(F.length(c)), F.lit(0)) for c in ("vocabulary", "tokens")]).first()
+    partitions = [int(1 + sizes[0] // 8 // PER_PARTITION)]
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            for part, hashes, counts in Block(row).ask_words(word_parts):
-                yield pa.RecordBatch.from_pydict({"part": [part], "partitions": [word_parts], "block": [row["block"]], "a": [pack(hashes)], "b": [pack(counts)]})
+            for part, hashes, counts in Block(row).ask_words(partitions[0]):
+                yield pa.RecordBatch.from_pydict({"part": [part], "partitions": [partitions[0]], "block": [row["block"]], "a": [pack(hashes)], "b": [pack(counts)]})
 
     asked = blocks.mapInArrow(ask_words, "part long, partitions long, block long, a binary, b binary")
-    words = cut_lineage(asked.groupBy("part").applyInArrow(_count_words, _ANSWER))
-    stats = _added(words, LARGEST_DISCOUNTED + 3)
-    word_discounts = discounts(stats[2:])
-    left = 1 + (np.arange(1, LARGEST_DISCOUNTED + 1) * stats[2:-1] * (1 - word_discounts[1:])).sum()
-    model = {"tokens": int(stats[0]), "types": int(stats[1]), "word_discounts": word_discounts.tolist(), "unknown": float(left / (stats[0] + 1))}
-    pair_parts = int(1 + blocks.agg(F.coalesce(F.sum(F.length("tokens")), F.lit(0))).first()[0] // PER_PARTITION)
-
-    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            block = _words_of(row, word_parts)
-            block.make_pairs()
-            counts = np.bincount(block.pair[block.learned], minlength=len(block.word))
-            part, spread = block.pair_partitions(pair_parts, model["tokens"]), block.spread(pair_parts, model["tokens"])
-            for p, own in split_by(part):
-                h, w = block.history[own], block.word[own]
-                columns = block.word_id[h], block.word_id[w], counts[own], block.word_count[w], np.unique(block.word_id[h[spread[h] > 1]])
-                yield pa.RecordBatch.from_pydict({"part": [p], "block": [row["block"]]} | {name: [pack(x)] for name, x in zip("abcde", columns, strict=True)})
-
-    asked = _answered(blocks, words).mapInArrow(ask_pairs, "part long, block long, a binary, b binary, c binary, d binary, e binary")
-    pairs = cut_lineage(asked.groupBy("part").applyInArrow(lambda table: _count_pairs(table, model), f"{_ANSWER}, spread array<struct<history: long, followers: array<double>>>"))
-    model["pair_discounts"] = discounts(_added(pairs, LARGEST_DISCOUNTED + 1)).tolist()
-    sums = [F.sum(F.get("s.followers", F.lit(k))) for k in range(LARGEST_DISCOUNTED + 1)]
-    spread = pairs.select(F.explode("spread").alias("s")).groupBy("s.history").agg(*sums).collect()
-    model["spread"] = np.array(sorted(map(tuple, spread)), np.float64).reshape(-1, LARGEST_DISCOUNTED + 2)
+    tables = [cut_lineage(asked.groupBy("part").applyInArrow(_count_words, _ANSWER))]
+    stats = _added(tables[0], LARGEST_DISCOUNTED + 3)
+    factors = discounts(stats[2:])
+    left = 1 + (np.arange(1, LARGEST_DISCOUNTED + 1) * stats[2:-1] * (1 - factors[1:])).sum()
+    model = {"tokens": int(stats[0]), "types": int(stats[1]), "discounts": [factors.tolist()], "unknown": float(left / (stats[0] + 1)), "wide": []}
+    for length in range(2, order + 1):
+        count = int(1 + sizes[1] * (length - 1) // PER_PARTITION)
+        tables.append(_gram_table(blocks, tables, partitions, model, count, length < order))
+        partitions = [*partitions, count]
+        sums = [F.sum(F.get("w.followers", F.lit(k))) for k in range(LARGEST_DISCOUNTED + 1)]
+        wide = tables[-1].select(F.explode("wide").alias("w")).groupBy("w.history").agg(*sums).collect()  # fewer than partitions
+        wide = np.array(sorted(map(tuple, wide)), np.float64).reshape(-1, LARGEST_DISCOUNTED + 2)
+        model = model | {"discounts": [*model["discounts"], discounts(_added(tables[-1], LARGEST_DISCOUNTED + 1)).tolist()], "wide": [*model["wide"], wide]}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            block = _words_of(row, word_parts)
-            block.make_pairs()
-            yield _score_block(block, {x["part"]: x for x in row["answers1"]}, pair_parts, model)
+            yield _scores(_restored(row, partitions, model), model)
 
     kinds = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _answered(blocks, words, pairs).mapInArrow(score, kinds)
+    return _answered(blocks, *tables).mapInArrow(score, kinds)
+
+
+def _gram_table(blocks: DataFrame, tables: list[DataFrame], partitions: list[int], model: dict, count: int, numbered: bool) -> DataFrame:
+    """Look up the sequences that are one word longer than those of the last of ``tables``."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = _restored(row, partitions, model)
+            block.lengthen()
+            for part, columns in block.ask(count, model["tokens"]):
+                yield pa.RecordBatch.from_pydict({"part": [part], "block": [row["block"]]} | {c: [pack(x)] for c, x in zip("abcdef", columns, strict=True)})
+
+    factors = model["discounts"][-1]
+    asked = _answered(blocks, *tables).mapInArrow(ask, "part long, block long, " + ", ".join(f"{c} binary" for c in "abcdef"))
+    return cut_lineage(asked.groupBy("part").applyInArrow(lambda table: _count_grams(table, factors, count, numbered), _ANSWER))
 
 
 def _added(answers: DataFrame, size: int) -> np.ndarray:
@@ -277,35 +358,20 @@ def _added(answers: DataFrame, size: int) -> np.ndarray:
     return np.array(sums, np.float64)
 
 
-def _score_block(block: Block, answers: dict[int, dict], partitions: int, model: dict) -> pa.RecordBatch:
-    part = block.pair_partitions(partitions, model["tokens"])
-    counts = np.zeros(len(part), np.int64)
-    followers = np.zeros((len(block.vocabulary), LARGEST_DISCOUNTED + 1))
-    for p, own in split_by(part):
-        counts[own] = unpack(answers[p]["a"], np.int64)
-        unseen = block.history[own][counts[own] == 0]
-        ids, at = np.unique(block.word_id[unseen], return_index=True)
-        followers[unseen[at]] += unpack(answers[p]["b"], np.float64).reshape(len(ids), LARGEST_DISCOUNTED + 1)
-    wide = np.flatnonzero(block.spread(partitions, model["tokens"]) > 1)
-    wide = wide[np.isin(block.word_id[wide], model["spread"][:, 0])]
-    followers[wide] = model["spread"][np.searchsorted(model["spread"][:, 0], block.word_id[wide]), 1:]
-    return _scores(block, counts, followers, model)
-
-
-def _scores(block: Block, counts: np.ndarray, followers: np.ndarray, model: dict) -> pa.RecordBatch:
-    """Evaluate pairs, falling back to single words, and add up each text."""
-    single = word_probability(block.word_count, model)
-    factors = np.array(model["pair_discounts"])
-    freed = (1 + followers[:, :-1] @ (np.arange(1, LARGEST_DISCOUNTED + 1) * (1 - factors[1:]))) / (block.word_count + 1)
-    backoff = np.where(block.word_count > 0, freed / np.maximum(1e-12, 1 - followers[:, -1]), 1.0)
-    factor = np.where(counts <= LARGEST_DISCOUNTED, factors[np.minimum(counts, LARGEST_DISCOUNTED)], 1.0)
-    direct = factor * counts / (block.word_count[block.history] + 1)
-    chance = np.where(counts > 0, direct, backoff[block.history] * single[block.word])
+def _scores(block: Block, model: dict) -> pa.RecordBatch:
+    """Evaluate each token by its longest sequence, falling back to shorter ones, and add up each text."""
+    words = block.grams[0]
+    chance = word_probability(words.counts, model)
+    of_token = chance[words.of_token]
+    for histories, grams, factors in zip(block.grams, block.grams[1:], model["discounts"][1:], strict=False):
+        chance = gram_probability(grams, histories.counts, chance, factors)
+        has = grams.of_token >= 0
+        of_token[has] = chance[grams.of_token[has]]
     first = np.cumsum(block.sizes) - block.sizes
     added = lambda values: np.add.reduceat(values, first)
-    known = block.word_count[block.tokens]
+    known = words.counts[block.tokens]
     base = np.log10((known + 1) / (model["tokens"] + model["types"] + 1))
-    columns = [pa.array(block.doc_ids, mask=~block.has_id), *map(pa.array, (block.sizes, added((known > 0).astype(np.int64)), np.full(len(first), model["tokens"]), added(base), added(np.log10(np.maximum(chance, 1e-300))[block.pair])))]
+    columns = [pa.array(block.doc_ids, mask=~block.has_id), *map(pa.array, (block.sizes, added((known > 0).astype(np.int64)), np.full(len(first), model["tokens"]), added(base), added(np.log10(np.maximum(of_token, 1e-300)))))]
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
