@@ -161,10 +161,12 @@ class Block:
     def placed(self, partitions: int, total: int) -> Iterator[tuple[int, np.ndarray]]:
         """The longest sequences by partition of their table: that of the history or, where this is spread, by word.
 
-        Those with a history that training texts lack are left out, as nothing can be known of them.
+        Those of a partition are ordered by the history's number, so that the steps between numbers are small.  Those with
+        a history that training texts lack are left out, as nothing can be known of them.
         """
         grams, histories = self.grams[-1], self.grams[-2]
         known = np.flatnonzero(histories.counts[grams.history] > 0)
+        known = known[np.argsort(histories.ids[grams.history[known]], kind="stable")]
         history, spread = grams.history[known], self.spread(partitions, total).astype(np.uint64)
         part = mix(histories.ids[history].astype(np.uint64)) + mix(self.grams[0].ids[grams.word[known]].astype(np.uint64)) % spread[history]
         for p, own in split_by((part % np.uint64(partitions)).astype(np.int64)):
@@ -178,7 +180,7 @@ class Block:
         for p, own in self.placed(partitions, total):
             history, learned = grams.history[own], counts[own] > 0
             wide = np.unique(histories.ids[history[spread[history] > 1]])
-            yield p, [histories.ids[history], words.ids[grams.word[own]], counts[own], histories.counts[grams.shorter[own]] * learned, above[own] * learned, wide]
+            yield p, [np.diff(histories.ids[history], prepend=0), words.ids[grams.word[own]], counts[own], histories.counts[grams.shorter[own]] * learned, above[own] * learned, wide]
 
     def take(self, answers: dict[int, dict], partitions: int, total: int, wide: np.ndarray) -> None:
         """Number and count of each of the longest sequences, and the sums over the followers of their histories."""
@@ -272,7 +274,8 @@ def _count_grams(table: pa.Table, factors: list[float], partitions: int, numbere
     histories are given in ``wide``, to be added up.
     """
     rows = sorted(table.to_pylist(), key=lambda r: r["block"])
-    history, word, counts, shorter, above, wide = (np.concatenate([unpack(r[c], np.int64) for r in rows]) for c in "abcdef")
+    history = np.concatenate([np.cumsum(unpack(r["a"], np.int64)) for r in rows])
+    word, counts, shorter, above, wide = (np.concatenate([unpack(r[c], np.int64) for r in rows]) for c in "bcdef")
     order = np.lexsort((word, history))
     new = np.append(True, (np.diff(history[order]) != 0) | (np.diff(word[order]) != 0))[: len(order)]
     which = np.empty(len(order), np.int64)
