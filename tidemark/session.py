@@ -58,6 +58,7 @@ def new_run_root(spark: SparkSession, label: str) -> str:
     return f"{base}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders that this process staged rows in, by the DataFrame that reads them.
 _staged: WeakKeyDictionary = WeakKeyDictionary()
 
@@ -77,11 +78,17 @@ def cut_lineage(df):
     and to keep long streaming lineages short.  The rows are computed once
     and stored columnar on the shared folder named by ``spark.checkpoint.dir``,
     so they survive the loss of executors (unlike local checkpoints) and a
-    retried task reads the same rows.
+    retried task reads the same rows.  Nothing needs the write's shuffle files
+    once it has ended, so Spark removes them then.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
     rows = spark.read.schema(df.schema).parquet(path)
     _staged[rows] = path
     return rows
