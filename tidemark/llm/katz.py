@@ -161,12 +161,12 @@ class Block:
     def placed(self, partitions: int, total: int) -> Iterator[tuple[int, np.ndarray]]:
         """The longest sequences by partition of their table: that of the history or, where this is spread, by word.
 
-        Those of a partition are ordered by the history's number, so that the steps between numbers are small.  Those with
-        a history that training texts lack are left out, as nothing can be known of them.
+        Those of a partition are ordered as their table numbers them, so that the steps between numbers are small.  Those
+        with a history that training texts lack are left out, as nothing can be known of them.
         """
         grams, histories = self.grams[-1], self.grams[-2]
         known = np.flatnonzero(histories.counts[grams.history] > 0)
-        known = known[np.argsort(histories.ids[grams.history[known]], kind="stable")]
+        known = known[np.lexsort((self.grams[0].ids[grams.word[known]], histories.ids[grams.history[known]]))]
         history, spread = grams.history[known], self.spread(partitions, total).astype(np.uint64)
         part = mix(histories.ids[history].astype(np.uint64)) + mix(self.grams[0].ids[grams.word[known]].astype(np.uint64)) % spread[history]
         for p, own in split_by((part % np.uint64(partitions)).astype(np.int64)):
@@ -190,7 +190,7 @@ class Block:
         for p, own in self.placed(partitions, total):
             grams.counts[own] = unpack(answers[p]["b"], np.int64)
             if answers[p]["a"] is not None:
-                grams.ids[own] = unpack(answers[p]["a"], np.int64)
+                grams.ids[own] = np.cumsum(unpack(answers[p]["a"], np.int64)) * partitions + p
             unseen = grams.history[own][grams.counts[own] == 0]
             ids, at = np.unique(histories.ids[unseen], return_index=True)
             grams.followers[unseen[at]] = unpack(answers[p]["c"], np.float64).reshape(len(ids), LARGEST_DISCOUNTED + 1)
@@ -254,18 +254,19 @@ def _answers(rows: list[dict]) -> pa.Table:
 
 
 def _count_words(table: pa.Table) -> pa.Table:
-    """Number a partition's words and count them over all blocks."""
+    """Number a partition's words, frequent ones first, and count them over all blocks."""
     rows = sorted(table.to_pylist(), key=lambda r: r["block"])
     part, partitions = rows[0]["part"], rows[0]["partitions"]
     hashes, counts = [unpack(r["a"], np.uint64) for r in rows], np.concatenate([unpack(r["b"], np.int64) for r in rows])
     distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
     total = np.bincount(which, counts, len(distinct)).astype(np.int64)
+    place = np.argsort(np.argsort(-total, kind="stable"))
     cuts = np.cumsum([len(h) for h in hashes])[:-1]
     stats = [float(total.sum()), float((total > 0).sum()), *map(float, _counts_of_counts(total))]
-    return _answers([{"part": part, "block": r["block"], "a": pack(own * partitions + part), "b": pack(total[own]), "stats": stats if k == 0 else None} for k, (r, own) in enumerate(zip(rows, np.split(which, cuts), strict=True))])
+    return _answers([{"part": part, "block": r["block"], "a": pack(place[own] * partitions + part), "b": pack(total[own]), "stats": stats if k == 0 else None} for k, (r, own) in enumerate(zip(rows, np.split(which, cuts), strict=True))])
 
 
-def _count_grams(table: pa.Table, factors: list[float], partitions: int, numbered: bool) -> pa.Table:
+def _count_grams(table: pa.Table, factors: list[float], numbered: bool) -> pa.Table:
     """Count a partition's sequences over all blocks, and number them if longer ones are to follow.
 
     Answers each block with the counts and, for each of its histories here that unseen words follow, how many followers
@@ -293,7 +294,7 @@ def _count_grams(table: pa.Table, factors: list[float], partitions: int, numbere
     for k, r in enumerate(rows):
         own = slice(cuts[k], cuts[k + 1])
         mine = np.searchsorted(owners, np.unique(history[own][total[which[own]] == 0]))
-        ids = pack(which[own] * partitions + r["part"]) if numbered else None
+        ids = pack(np.diff(which[own], prepend=0)) if numbered else None
         first = {"stats": list(map(float, _counts_of_counts(total))), "wide": spread} if k == 0 else {}
         out.append({"part": r["part"], "block": r["block"], "a": ids, "b": pack(total[which[own]]), "c": pack(followers[mine].ravel())} | first)
     return _answers(out)
@@ -352,7 +353,7 @@ def _gram_table(blocks: DataFrame, tables: list[DataFrame], partitions: list[int
 
     factors = model["discounts"][-1]
     asked = _answered(blocks, *tables).mapInArrow(ask, "part long, block long, " + ", ".join(f"{c} binary" for c in "abcdef"))
-    return cut_lineage(asked.groupBy("part").applyInArrow(lambda table: _count_grams(table, factors, count, numbered), _ANSWER))
+    return cut_lineage(asked.groupBy("part").applyInArrow(lambda table: _count_grams(table, factors, numbered), _ANSWER))
 
 
 def _added(answers: DataFrame, size: int) -> np.ndarray:
