@@ -317,7 +317,8 @@ HAVING count(DISTINCT landing_id) >= 2
 def duplicate_landings(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Landings of ``bar_feed`` holding exact repeated rows."""
     feed = landed(spark, landed_dir).bar_feed
-    per_row = feed.groupBy(*feed.columns).count()
+    # Rows are dealt out before they are counted: most differ, so counting them where they are read would hold whole files.
+    per_row = feed.repartition(*feed.columns).groupBy(*feed.columns).count()
     per_landing = per_row.groupBy("landing_id").agg(
         F.sum("count").cast("bigint").alias("rows"), F.count("*").alias("distinct_rows")
     )
