@@ -14,7 +14,7 @@ from tidemark.llm.byte_classifier import read_training_labels, score_quality
 from tidemark.llm.decontamination import contaminated
 from tidemark.llm.documents import read_documents
 from tidemark.llm.line_templates import drop_boilerplate
-from tidemark.llm.packing import pack, token_pieces
+from tidemark.llm.packing import pack_texts
 from tidemark.llm.set_join import similar_groups
 from tidemark.llm.tokens import tokenizer_path
 from tidemark.session import cut_lineage
@@ -54,7 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' token ids into sequences of 1024."""
-    return pack(token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), 1024, end_id=0), 1024)
+    return pack_texts(docs, tokenizer_path("byte_bpe_50k.json"), 1024, end_id=0)
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,18 @@ def test_packing_places_every_id_once(spark):
     assert packing.pack(pieces.limit(0), 64).count() == 0
 
 
+def test_texts_are_cut_and_packed_by_one_worker(spark, monkeypatch):
+    """The plan has one Python step before rows are stored, and its pieces are those of the two steps."""
+    stored, keep = [], packing.cut_lineage
+    monkeypatch.setattr(packing, "cut_lineage", lambda df: stored.append(df) or keep(df))
+    docs, path = table(spark, odd_rows()), tokens.tokenizer_path("byte_bpe_50k.json")
+    packed = packing.pack_texts(docs, path, 1024, end_id=0)
+    assert len(re.findall("MapIn(?:Arrow|Pandas)", stored[0]._jdf.queryExecution().optimizedPlan().toString())) == 1
+    names = ["doc_id", "start", "length", "doc_tokens", "ids"]
+    expected = packing.token_pieces(docs, path, 1024, end_id=0)
+    assert Counter(map(tuple, packed.select(names).collect())) == Counter(map(tuple, expected.select(names).collect()))
+
+
 def test_record_files_round_trip(spark, tmp_path):
     path = tokens.tokenizer_path("word_bpe_49k.json")
     files = records.write_records(table(spark, odd_rows()), f"file://{tmp_path}", path, end_id=1)
