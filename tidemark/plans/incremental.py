@@ -28,7 +28,8 @@ from tidemark.tables import CRYPTO_BARS, EQUITY_BARS, LANDINGS, LEVELS, MARKS, T
 class Dataset:
     """A keyed table filled from landings.
 
-    ``clean`` turns new landed rows into stored rows, ``winners`` keeps one for each key, ``day`` is a stored row's date.
+    ``clean`` turns new landed rows into stored rows, ``winners`` keeps one for each key, ``day`` is a stored row's date
+    and ``newest`` the latest date of a group of them.
     The day of the mark itself is loaded again where ``again`` is set, as it may have been incomplete.
     """
 
@@ -39,6 +40,7 @@ class Dataset:
     clean: Callable[..., DataFrame]
     winners: Callable[[DataFrame], DataFrame]
     day: Column
+    newest: Column
     again: bool = False
 
 
@@ -51,10 +53,10 @@ def _equity(bar_feed: DataFrame, bar_fallback: DataFrame, calendar: DataFrame) -
 def datasets(calendar: DataFrame) -> list[Dataset]:
     with_year = lambda rows: rows.withColumn("year", F.year("date"))
     return [
-        Dataset("equity", ("bar_feed", "bar_fallback"), EQUITY_BARS, "symbol", lambda a, b: _equity(a, b, calendar), P.latest_landing, P.ny_trade_date("ts"), again=True),
-        Dataset("crypto", ("crypto_feed",), CRYPTO_BARS, "symbol", lambda a: with_year(P.crypto_bars(a)), P.latest_crypto, F.col("date")),
-        Dataset("level", ("level_feed",), LEVELS, "series_code", R.level_rows, lambda rows: with_year(R.latest_levels(rows)), F.col("date")),
-        Dataset("curve", ("curve_feed",), TREASURY_CMT, "curve_code", R.curve_rows, lambda rows: with_year(R.latest_rates(rows)), F.col("date")),
+        Dataset("equity", ("bar_feed", "bar_fallback"), EQUITY_BARS, "symbol", lambda a, b: _equity(a, b, calendar), P.latest_landing, P.ny_trade_date("ts"), P.ny_trade_date(F.max("ts")), again=True),
+        Dataset("crypto", ("crypto_feed",), CRYPTO_BARS, "symbol", lambda a: with_year(P.crypto_bars(a)), P.latest_crypto, F.col("date"), F.max("date")),
+        Dataset("level", ("level_feed",), LEVELS, "series_code", R.level_rows, lambda rows: with_year(R.latest_levels(rows)), F.col("date"), F.max("date")),
+        Dataset("curve", ("curve_feed",), TREASURY_CMT, "curve_code", R.curve_rows, lambda rows: with_year(R.latest_rates(rows)), F.col("date"), F.max("date")),
     ]
 
 
@@ -78,7 +80,7 @@ def marks(wh: Warehouse, data: Dataset) -> DataFrame:
     """The latest stored date of each series, from the record or, before it exists, from the table itself."""
     known = wh.read(MARKS).where(F.col("dataset") == data.name).select("series", "mark")
     if known.isEmpty():
-        return wh.read(data.table).groupBy(F.col(data.series).alias("series")).agg(F.max(data.day).alias("mark"))
+        return wh.read(data.table).groupBy(F.col(data.series).alias("series")).agg(data.newest.alias("mark"))
     return known
 
 
@@ -100,7 +102,7 @@ def load_dataset(wh: Warehouse, data: Dataset, feeds: list[DataFrame], start=Non
         wh.overwrite(data.table, stored.join(taken.select(*key), key, "left_anti").unionByName(taken.select(*stored.columns)))
     else:  # later dates than any stored ones: nothing is rewritten
         wh.append(data.table, taken.join(stored.select(*key), key, "left_anti"))
-    counts = taken.groupBy(F.col(data.series).alias("series")).agg(F.count("*").alias("taken"), F.max(data.day).alias("newest"))
+    counts = taken.groupBy(F.col(data.series).alias("series")).agg(F.count("*").alias("taken"), data.newest.alias("newest"))
     report = cut_lineage(before.join(counts, "series", "full").select("series", "mark", F.coalesce("taken", F.lit(0)).alias("taken"), F.greatest("mark", "newest").alias("newest")))
     wh.overwrite(MARKS, report.select(F.lit(data.name).alias("dataset"), "series", F.col("newest").alias("mark")))
     discard(taken, before)
@@ -126,7 +128,7 @@ def load_new_landings(spark: SparkSession, landed_dir: str, warehouse_root: str
         report = load_dataset(wh, data, feeds, start if data.name == "equity" else None)
         wh.append(LANDINGS, reduce(DataFrame.unionByName, [new.withColumn("feed", F.lit(name)) for name, new in found.items()]))
         discard(*found.values())
-        totals = wh.read(data.table).groupBy(F.col(data.series).alias("series")).agg(F.count("*").alias("stored_rows"), F.max(data.day).alias("last_date"))
+        totals = wh.read(data.table).groupBy(F.col(data.series).alias("series")).agg(F.count("*").alias("stored_rows"), data.newest.alias("last_date"))
         joined = totals.join(report, "series", "left")
         parts.append(joined.select(F.lit(data.name).alias("dataset"), "series", "mark", F.coalesce("taken", F.lit(0)).alias("taken"), "stored_rows", "last_date"))
     return reduce(DataFrame.unionByName, parts)
