@@ -259,6 +259,27 @@ def test_scores_equal_a_model_in_plain_python(spark, monkeypatch, order, per_par
     assert np.array([r[4:] for r in found]) == pytest.approx(np.array([r[4:] for r in expected]))
 
 
+def test_sequences_are_kept_in_the_order_of_their_table():
+    texts = [[3, 1, 2, 0], [2, 3, 1, 0], [0]]  # places in the vocabulary; 0 is the end
+    vocabulary, sizes = np.array([0, 70, 80, 90], np.uint64), np.array([len(t) for t in texts])
+    values = {"doc_ids": np.arange(3), "has_id": np.ones(3, bool), "training": np.ones(3, bool), "sizes": sizes, "tokens": np.concatenate(texts).astype(np.uint32), "vocabulary": vocabulary}
+    block = katz.Block({name: katz.pack(x) for name, x in values.items()})
+    block.take_words({0: {"a": katz.pack(np.array([5, 9, 2, 4])), "b": katz.pack(np.array([3, 2, 2, 2]))}}, 1)
+    assert block.grams[0].ids.tolist() == [2, 4, 5, 9]
+    assert block.vocabulary[block.tokens].tolist() == vocabulary[np.concatenate(texts)].tolist()
+
+    block.lengthen()
+    pairs = block.grams[1]
+    asked = dict(block.ask(1, 9))[0]
+    history, word = np.cumsum(asked[0]), asked[1]
+    assert list(zip(history, word)) == sorted(zip(history, word))
+    spelled = lambda: [(block.grams[0].ids[pairs.history[k]], block.grams[0].ids[pairs.word[k]]) for k in pairs.of_token]
+    before, ids = spelled(), np.arange(len(pairs.word))[::-1]
+    followers = katz.pack(np.zeros(0))
+    block.take({0: {"a": katz.pack(np.diff(ids, prepend=0)), "b": katz.pack(np.ones(len(ids), np.int64)), "c": followers}}, 1, 9, np.zeros((0, 7)))
+    assert (np.diff(pairs.ids) > 0).all() and spelled() == before
+
+
 def test_discounts_and_backoff_sum_to_one():
     """The evaluation of one history over all words and the unknown class."""
     model = {"tokens": 100, "discounts": [[0, 0.5, 0.7, 0.8, 0.9, 0.95]]}

@@ -102,7 +102,11 @@ def _blocks(docs: DataFrame, training: Column) -> DataFrame:
 
 @dataclass
 class Grams:
-    """The distinct word sequences of one length in a block, and what their table says of them."""
+    """The distinct word sequences of one length in a block, and what their table says of them.
+
+    They are ordered by history and word.  Once numbered by their table, words and sequences are put in the order of their
+    numbers, so that longer sequences come in the order of their own table without another sort.
+    """
 
     of_token: np.ndarray  # the sequence that ends with each token; -1 near the start of a text
     history: np.ndarray  # its sequence without the last word, as a place among the shorter ones
@@ -135,6 +139,9 @@ class Block:
         words.ids, words.counts = np.zeros(len(self.vocabulary), np.int64), np.zeros(len(self.vocabulary), np.int64)
         for p, own in split_by(mix(self.vocabulary) % np.uint64(partitions)):
             words.ids[own], words.counts[own] = unpack(answers[p]["a"], np.int64), unpack(answers[p]["b"], np.int64)
+        order = np.argsort(words.ids)
+        self.vocabulary, words.ids, words.counts = self.vocabulary[order], words.ids[order], words.counts[order]
+        self.tokens = words.of_token = np.argsort(order)[words.of_token]
 
     def count(self, grams: Grams) -> np.ndarray:
         """How often each sequence occurs in the training texts here."""
@@ -147,11 +154,11 @@ class Block:
         at = np.flatnonzero(place >= length - 2)
         history = shorter.of_token[at - 1]
         if length == 2:
-            history = np.where(place == 0, np.searchsorted(self.vocabulary, END), history)
-        both, example, which = np.unique(history.astype(np.uint64) << np.uint64(32) | self.tokens[at], return_index=True, return_inverse=True)
-        of_token = np.full(len(self.tokens), -1)
-        of_token[at] = which
-        self.grams.append(Grams(of_token, (both >> np.uint64(32)).astype(np.int64), shorter.of_token[at[example]], (both & np.uint64(0xFFFFFFFF)).astype(np.int64)))
+            history = np.where(place == 0, np.flatnonzero(self.vocabulary == END), history)
+        both, which = np.unique(history << 32 | self.tokens[at], return_inverse=True)
+        of_token, without_first = np.full(len(self.tokens), -1), np.empty(len(both), np.int64)
+        of_token[at], without_first[which] = which, shorter.of_token[at]
+        self.grams.append(Grams(of_token, both >> 32, without_first, both & 0xFFFFFFFF))
 
     def spread(self, partitions: int, total: int) -> np.ndarray:
         """Over how many partitions the followers of each history of the longest sequences lie: several if it has more than
@@ -161,15 +168,15 @@ class Block:
     def placed(self, partitions: int, total: int) -> Iterator[tuple[int, np.ndarray]]:
         """The longest sequences by partition of their table: that of the history or, where this is spread, by word.
 
-        Those of a partition are ordered as their table numbers them, so that the steps between numbers are small.  Those
-        with a history that training texts lack are left out, as nothing can be known of them.
+        Those of a partition are ordered as their table numbers them, which keeps the steps between numbers small and lets
+        the table merge them quickly.  Those with a history that training texts lack are left out, as nothing can be known
+        of them.
         """
         grams, histories = self.grams[-1], self.grams[-2]
         known = np.flatnonzero(histories.counts[grams.history] > 0)
-        known = known[np.lexsort((self.grams[0].ids[grams.word[known]], histories.ids[grams.history[known]]))]
         history, spread = grams.history[known], self.spread(partitions, total).astype(np.uint64)
         part = mix(histories.ids[history].astype(np.uint64)) + mix(self.grams[0].ids[grams.word[known]].astype(np.uint64)) % spread[history]
-        for p, own in split_by((part % np.uint64(partitions)).astype(np.int64)):
+        for p, own in split_by((part % np.uint64(partitions)).astype(np.min_scalar_type(partitions))):  # small types sort faster
             yield p, known[own]
 
     def ask(self, partitions: int, total: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -197,6 +204,10 @@ class Block:
         spread = np.flatnonzero(self.spread(partitions, total) > 1)
         spread = spread[np.isin(histories.ids[spread], wide[:, 0])]
         grams.followers[spread] = wide[np.searchsorted(wide[:, 0], histories.ids[spread]), 1:]
+        if grams.ids.any():  # numbered, as longer ones follow
+            order = np.argsort(grams.ids)
+            grams.of_token = np.append(np.argsort(order), -1)[grams.of_token]
+            grams.history, grams.shorter, grams.word, grams.ids, grams.counts = (x[order] for x in (grams.history, grams.shorter, grams.word, grams.ids, grams.counts))
 
 
 def discounted(counts: np.ndarray, factors: list[float]) -> np.ndarray:
@@ -275,14 +286,17 @@ def _count_grams(table: pa.Table, factors: list[float], numbered: bool) -> pa.Ta
     histories are given in ``wide``, to be added up.
     """
     rows = sorted(table.to_pylist(), key=lambda r: r["block"])
-    history = np.concatenate([np.cumsum(unpack(r["a"], np.int64)) for r in rows])
-    word, counts, shorter, above, wide = (np.concatenate([unpack(r[c], np.int64) for r in rows]) for c in "bcdef")
-    order = np.lexsort((word, history))
-    new = np.append(True, (np.diff(history[order]) != 0) | (np.diff(word[order]) != 0))[: len(order)]
-    which = np.empty(len(order), np.int64)
-    which[order] = np.cumsum(new) - 1
-    total = np.bincount(which, counts, int(new.sum())).astype(np.int64)
-    owners, owner = np.unique(history[order[new]], return_inverse=True)
+    column = lambda c: np.concatenate([unpack(r[c], np.int64) for r in rows])
+    # Each block's rows are in order.  With return_index, np.unique sorts stably, which merges such runs.
+    owners, _, owner_of = np.unique(np.concatenate([np.cumsum(unpack(r["a"], np.int64)) for r in rows]), return_index=True, return_inverse=True)
+    word = column("b")
+    span = word.max(initial=0) + 1
+    word += owner_of * span
+    distinct, _, which = np.unique(word, return_index=True, return_inverse=True)
+    owner = distinct // span
+    del word, distinct
+    counts, shorter, above, wide = map(column, "cdef")
+    total = np.bincount(which, counts, len(owner)).astype(np.int64)
     learned, weight = counts > 0, np.zeros(len(total))
     weight[which[learned]] = discounted(shorter[learned], factors) / (above[learned] + 1)
     followers = [np.bincount(owner[total == c], minlength=len(owners)) for c in range(1, LARGEST_DISCOUNTED + 1)]
@@ -293,7 +307,7 @@ def _count_grams(table: pa.Table, factors: list[float], numbered: bool) -> pa.Ta
     cuts = np.append(0, np.cumsum([int.from_bytes(r["a"][:8], "little") for r in rows]))
     for k, r in enumerate(rows):
         own = slice(cuts[k], cuts[k + 1])
-        mine = np.searchsorted(owners, np.unique(history[own][total[which[own]] == 0]))
+        mine = np.unique(owner_of[own][total[which[own]] == 0])
         ids = pack(np.diff(which[own], prepend=0)) if numbered else None
         first = {"stats": list(map(float, _counts_of_counts(total))), "wide": spread} if k == 0 else {}
         out.append({"part": r["part"], "block": r["block"], "a": ids, "b": pack(total[which[own]]), "c": pack(followers[mine].ravel())} | first)
