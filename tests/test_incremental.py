@@ -54,6 +54,17 @@ def test_loaded_landings_are_not_read_again_unless_history_is_restated(spark, tm
     assert {c for early, c in closes if not early} == {1.25, 7.5} and len({c for early, c in closes if early} - {1.25}) > 1
 
 
+def test_taken_rows_are_counted_once_and_a_first_load_replaces_nothing(spark, tmp_path, monkeypatch):
+    looked_up, replaced = {}, []
+    stored_in_partitions, overwrite = Warehouse.stored_in_partitions, Warehouse.overwrite
+    monkeypatch.setattr(Warehouse, "stored_in_partitions", lambda wh, spec, rows: looked_up.update({spec.name: rows.count()}) or stored_in_partitions(wh, spec, rows))
+    monkeypatch.setattr(Warehouse, "overwrite", lambda wh, spec, rows, **more: replaced.append(spec.name) or overwrite(wh, spec, rows, **more))
+    root = str(tmp_path / "wh")
+    I.load_new_landings(spark, data_dir("sf0.001"), root)
+    assert looked_up[EQUITY_BARS.name] == Warehouse(spark, root).read(EQUITY_BARS).select("symbol", "year").distinct().count()
+    assert EQUITY_BARS.name not in replaced
+
+
 def test_one_run_over_everything_equals_the_full_load(spark, tmp_path):
     folder, root = data_dir("sf0.01"), str(tmp_path / "wh")
     I.load_new_landings(spark, folder, root)

@@ -94,18 +94,23 @@ def load_dataset(wh: Warehouse, data: Dataset, feeds: list[DataFrame], start=Non
     since = F.lit(as_date(start)) if start else F.col("mark")
     past = data.day >= since if data.again or start else data.day > since
     taken = cut_lineage(data.winners(rows.where(since.isNull() | past).drop("mark")))
-    stored = wh.stored_in_partitions(data.table, taken)
+    # One pass over the taken rows counts them and tells which partitions they touch.
+    by_partition = taken.groupBy(F.col(data.series).alias("series"), *data.table.partition_by)
+    summary = cut_lineage(by_partition.agg(F.count("*").alias("taken"), data.newest.alias("newest")))
+    stored = wh.stored_in_partitions(data.table, summary)
     key = list(data.table.key)
-    if taken.isEmpty():
+    if summary.isEmpty():
         log.info("%s: nothing new", data.name)
+    elif not wh.exists(data.table):
+        wh.append(data.table, taken)
     elif data.again or start:
         wh.overwrite(data.table, stored.join(taken.select(*key), key, "left_anti").unionByName(taken.select(*stored.columns)))
     else:  # later dates than any stored ones: nothing is rewritten
         wh.append(data.table, taken.join(stored.select(*key), key, "left_anti"))
-    counts = taken.groupBy(F.col(data.series).alias("series")).agg(F.count("*").alias("taken"), data.newest.alias("newest"))
+    counts = summary.groupBy("series").agg(F.sum("taken").alias("taken"), F.max("newest").alias("newest"))
     report = cut_lineage(before.join(counts, "series", "full").select("series", "mark", F.coalesce("taken", F.lit(0)).alias("taken"), F.greatest("mark", "newest").alias("newest")))
     wh.overwrite(MARKS, report.select(F.lit(data.name).alias("dataset"), "series", F.col("newest").alias("mark")))
-    discard(taken, before)
+    discard(taken, summary, before)
     return report
 
 
