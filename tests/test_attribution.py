@@ -1,6 +1,10 @@
 """Sectors, releases and the security master against reference SQL on the landed tables."""
 
+import datetime as dt
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -27,6 +31,30 @@ def test_matches_reference_sql(spark, job, sql, sf):
     assert_same(found, data_dir(sf), sql)
 
 
+def test_directions_compare_figures_known_that_day_and_keep_only_dates_of_all_vintages(spark):
+    rows = [
+        ("a", "2020-01-01", "2020-02-10", "2020-03-09", 1.0),  # the first figure has none before it
+        ("a", "2020-01-01", "2020-03-10", "9999-12-31", 3.0),
+        ("a", "2020-02-01", "2020-03-10", "9999-12-31", 2.0),
+        ("a", "2020-03-01", "2020-04-10", "9999-12-31", None),  # unknown, and so is the change after it
+        ("a", "2020-04-01", "2020-05-10", "9999-12-31", 4.0),
+        ("a", "2020-04-01", "2020-06-01", "9999-12-31", 5.0),  # overlaps the vintage above and counts from its start
+        ("a", "2020-05-01", "2020-06-10", "9999-12-31", 5.0),
+        ("a", "2020-05-01", "2020-06-10", "9999-12-31", 5.0),
+        (None, "2020-01-01", "2020-02-10", "9999-12-31", 1.0),
+        (None, "2020-02-01", "2020-03-10", "9999-12-31", 2.0),
+    ]
+    dates = ["reference_date", "realtime_start", "realtime_end"]
+    vintages = spark.createDataFrame(rows, f"series_id string, {', '.join(f'{d} string' for d in dates)}, value double")
+    vintages = vintages.withColumns({d: F.to_date(d) for d in dates} | {"value_text": F.col("value").cast("string")})
+    days = vintages.select(F.col("realtime_start").alias("release_date")).distinct()
+    found = A.release_directions(vintages, days)
+    assert sorted(map(tuple, found.collect())) == [("a", dt.date(2020, 3, 10), "down"), ("a", dt.date(2020, 6, 10), "same")]
+    assert A.release_directions(vintages.limit(0), days).isEmpty()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[series_id#\d+, release_date#\d+, newest#\d+\], functions=\[(partial_)?max\(reference_date", plan)
+
+
 def test_every_stored_bar_finds_its_metadata(spark, warehouse_root):
     folder = data_dir("sf0.001")
     bars = refresh_equity_bars(spark, folder, warehouse_root)

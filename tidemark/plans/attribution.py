release_reaction: look up values of two observations a release day, not of all

Symptom: On the larger landed tables (2.5 million bars, 400362 vintages) the query spilled 243 MB to disk.
Evidence: One task sorted every known vintage of a series for each of its release days, because an aggregate over structs can't be kept in Spark's hash table; it held 493 MB.
Fix: The large join now only finds the date of the observation before the newest one, which a hash aggregate keeps without a sort. Values are joined for these two observations alone.
Effect: at 1 GB of input CPU 1243 -> 1146 s, shuffle 1.92 -> 1.92 GB, spill 3.03 -> 0.00 GB, read 0.86 -> 0.88 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 1148 -> 1229 MB; at 6 GB of input CPU 6434 -> 4714 s, shuffle 12.21 -> 13.27 GB, spill 18.69 -> 0.00 GB, read 5.08 -> 5.22 GB, longest task 247 -> 58 s, peak JVM execution memory of a task 1359 -> 805 MB; with hot keys, at 1 GB of input CPU 1491 -> 1215 s, shuffle 1.91 -> 1.92 GB, spill 4.17 -> 0.00 GB, read 0.87 -> 0.89 GB, longest task 56 -> 37 s, peak JVM execution memory of a task 1148 -> 1229 MB.

@@ -71,13 +71,17 @@ def release_directions(vintages: DataFrame, days: DataFrame) -> DataFrame:
     """Whether the newest figure that a series released on a day is above, below or equal to the one before it.
 
     Both are taken as known that day, so later revisions don't matter.  ``days`` (release_date) bounds the days looked
-    at.  A series' vintages meet its release days in a join that keeps one small state for each day.
+    at.  A series' vintages meet all its release days only to find the observation before the newest one: a date for each
+    day, which Spark keeps in a hash table without sorting the joined rows.  Values are then looked up for these two alone.
     """
     released = RL.first_release(vintages).join(F.broadcast(days), "release_date", "left_semi")
     figures = released.groupBy("series_id", "release_date").agg(F.max("reference_date").alias("newest"))
     live = (F.col("realtime_start") <= F.col("release_date")) & (F.col("release_date") <= F.col("realtime_end"))
-    known = vintages.join(figures, "series_id").where(live & (F.col("reference_date") <= F.col("newest")))
-    value = F.struct("reference_date", "realtime_start", "value")
+    earlier = vintages.join(figures, "series_id").where(live & (F.col("reference_date") < F.col("newest")))
+    pairs = earlier.groupBy("series_id", "release_date", "newest").agg(F.max("reference_date").alias("previous"))
+    compared = pairs.select("series_id", "release_date", "newest", F.explode(F.array("newest", "previous")).alias("reference_date"))
+    known = vintages.join(compared, ["series_id", "reference_date"]).where(live)
+    value = F.struct("realtime_start", "value")
     is_newest = F.col("reference_date") == F.col("newest")
     both = known.groupBy("series_id", "release_date").agg(F.max(F.when(is_newest, value))["value"].alias("now"), F.max(F.when(~is_newest, value))["value"].alias("before"))
     direction = F.when(F.col("now") > F.col("before"), "up").when(F.col("now") < F.col("before"), "down").when(F.col("now") == F.col("before"), "same")
